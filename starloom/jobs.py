@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators import fields_jobs, quality
+from starloom.operators import audit, fields_jobs, merge, quality
 from starloom.operators.records import topic_records
 from starloom.operators.star import Star, build_star, build_table, SPECS
 from starloom.plans import approx, reports
 from starloom.sources.topic import read_topic
+from starloom.workspace import new_run_dir
 
 
 def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,3 +223,48 @@ def approx_sale_total_quantiles(spark, tables_dir):
 
 def approx_top_products(spark, tables_dir):
     return approx.frequent_products(_fact(spark, tables_dir))
+
+
+# Rejects, counts and audits.
+def reject_bad_records(spark, tables_dir, quarantine_dir: str | None = None):
+    """Records that cannot be stored, with one reason each, written to a quarantine table."""
+    out = quarantine_dir or new_run_dir(spark, "quarantine")
+    quality.rejected_records(topic(spark, tables_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("msg_partition", "msg_offset", "reason")
+
+
+def star_table_counts(spark, tables_dir):
+    """Row counts of the seven loaded tables and of the rejected records."""
+    from functools import reduce
+    from pyspark.sql import functions as F
+
+    star = loaded_star(spark, tables_dir)
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+             for name, df in star.items()]
+    rejected = quality.rejected_records(topic(spark, tables_dir))
+    parts.append(rejected.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("rejected").alias("table_name"), "rows"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def undated_sales(spark, tables_dir):
+    return reports.undated_sales(topic_records(topic(spark, tables_dir)))
+
+
+def stored_star(spark: SparkSession, tables_dir: str) -> Star:
+    """The star an earlier load left, from the wh_ tables."""
+    return Star(**{name: table(spark, tables_dir, f"wh_{name}") for name, _ in _STAR_NAMES})
+
+
+_STAR_NAMES = [(s, None) for s in SPECS]
+
+
+def star_integrity_audit(spark, tables_dir):
+    return audit.integrity_audit(stored_star(spark, tables_dir))
+
+
+def star_merge_into_stored(spark, tables_dir, out_dir: str | None = None):
+    """Merge the topic's star into the stored one, write all seven merged tables, return the fact."""
+    out = out_dir or new_run_dir(spark, "merged-star")
+    merged = merge.merge_star(stored_star(spark, tables_dir), loaded_star(spark, tables_dir))
+    merge.write_star(merged, out)
+    return spark.read.parquet(f"{out}/fact_sales")

@@ -329,3 +329,17 @@ def star_wide_view(star: Star) -> DataFrame:
         "product_id", "product_name", "product_category", "store_key", "store_name", "store_country",
         "supplier_email", "supplier_name", "sale_quantity", "sale_total_price",
     )
+
+
+def undated_sales(records: DataFrame) -> DataFrame:
+    """Facts that fell back to 1970-01-01, with the raw date text of the winning record."""
+    from starloom.operators.star import TableSpec, build_table
+    from pyspark.sql import types as T
+
+    spec = TableSpec(
+        "fact_dates", ("sale_id",),
+        (("sale_id", "sale_id", T.LongType()), ("date_key", "date_key", T.IntegerType()),
+         ("raw_sale_date", "sale_date", T.StringType())),
+    )
+    winners = build_table(records, spec)
+    return winners.where(F.col("date_key") == F.lit(DEFAULT_DATE_KEY)).select("sale_id", "raw_sale_date")
