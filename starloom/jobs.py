@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators import audit, fields_jobs, merge, quality
+from starloom.operators import audit, clusters, fields_jobs, history, merge, quality
 from starloom.operators.records import topic_records
 from starloom.operators.star import Star, build_star, build_table, SPECS
 from starloom.plans import approx, reports
@@ -268,3 +268,18 @@ def star_merge_into_stored(spark, tables_dir, out_dir: str | None = None):
     merged = merge.merge_star(stored_star(spark, tables_dir), loaded_star(spark, tables_dir))
     merge.write_star(merged, out)
     return spark.read.parquet(f"{out}/fact_sales")
+
+
+def customer_history(spark, tables_dir):
+    return history.customer_history(topic(spark, tables_dir))
+
+
+def customer_email_clusters(spark, tables_dir):
+    records = quality.loaded_records(topic(spark, tables_dir), ["customer_id", "customer_email"])
+    return clusters.email_clusters(records)
+
+
+def late_messages(spark, tables_dir):
+    positions = topic(spark, tables_dir).select("msg_partition", "msg_offset", "msg_timestamp") \
+        .dropDuplicates(["msg_partition", "msg_offset"])
+    return history.late_messages(positions)
