@@ -283,3 +283,109 @@ def late_messages(spark, tables_dir):
     positions = topic(spark, tables_dir).select("msg_partition", "msg_offset", "msg_timestamp") \
         .dropDuplicates(["msg_partition", "msg_offset"])
     return history.late_messages(positions)
+
+
+# The CSV drop folder, given as a table of files (file_name, modified_at, body).
+def _drop_files(spark, tables_dir):
+    from starloom.sources import dropfolder
+    return dropfolder.require_files(dropfolder.select_files(table(spark, tables_dir, "mock_files")))
+
+
+def csv_fileset_scan(spark, tables_dir):
+    return _drop_files(spark, tables_dir).select("file_name", "file_index", "send_order")
+
+
+def csv_records(spark, tables_dir):
+    from starloom.sources import dropfolder
+    return dropfolder.csv_records(_drop_files(spark, tables_dir))
+
+
+def file_provenance(spark, tables_dir):
+    from starloom.sources import dropfolder
+    recs = dropfolder.message_records(_drop_files(spark, tables_dir))
+    return recs.select("file_name", "row_in_file", recs["stream_file_index"].alias("file_index"))
+
+
+def global_sale_id(spark, tables_dir):
+    from starloom.sources import dropfolder
+    return dropfolder.message_records(_drop_files(spark, tables_dir)).select(
+        "file_name", "row_in_file", "stream_sale_id")
+
+
+def json_encode(spark, tables_dir):
+    from starloom.sources import dropfolder
+    msgs = dropfolder.with_json_value(dropfolder.message_records(_drop_files(spark, tables_dir)))
+    return msgs.select("file_name", "row_in_file", "value")
+
+
+def csv_header_check(spark, tables_dir):
+    from starloom.sources import dropfolder
+    return dropfolder.header_check(_drop_files(spark, tables_dir))
+
+
+# Streams over the topic. Each run takes a fresh folder under the checkpoint folder.
+def _topic_stream(spark, tables_dir):
+    from starloom.sources.topic import read_topic_stream
+    return read_topic_stream(spark, tables_dir, file_glob="sale_messages.parquet")
+
+
+def _monitor(spark, tables_dir, outputs):
+    from starloom.streaming import topic_streams
+    run = new_run_dir(spark, "topic-monitor")
+    return topic_streams.monitor_topic(spark, _topic_stream(spark, tables_dir), f"{run}/out", f"{run}/checkpoint",
+                                       outputs)
+
+
+def topic_stream_source(spark, tables_dir):
+    """The topic landed as a stream through Spark's exactly-once file sink, read back."""
+    run = new_run_dir(spark, "topic-source")
+    query = (
+        _topic_stream(spark, tables_dir).writeStream.format("parquet")
+        .option("path", f"{run}/landed").option("checkpointLocation", f"{run}/checkpoint")
+        .trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/landed")
+
+
+def stream_topic_archive(spark, tables_dir):
+    from starloom.streaming import topic_streams
+    log = _monitor(spark, tables_dir, (topic_streams.ARCHIVE,))
+    return topic_streams.read_archive(log).select(
+        "msg_partition", "msg_offset", "msg_timestamp", "msg_value", "arrival_date")
+
+
+def stream_file_message_counts(spark, tables_dir):
+    from starloom.streaming import topic_streams
+    return topic_streams.read_file_counts(_monitor(spark, tables_dir, (topic_streams.FILE_COUNTS,)))
+
+
+def stream_hourly_message_rate(spark, tables_dir):
+    from starloom.streaming import topic_streams
+    return topic_streams.read_hourly(_monitor(spark, tables_dir, (topic_streams.HOURLY,)))
+
+
+def stream_late_messages(spark, tables_dir):
+    from starloom.streaming import topic_streams
+    return topic_streams.read_late(_monitor(spark, tables_dir, (topic_streams.LATE,)))
+
+
+def _star_stream(spark, tables_dir, with_daily: bool = False):
+    from starloom.streaming import star_stream
+
+    run = new_run_dir(spark, "star-stream")
+    return star_stream.load_topic_stream(spark, _topic_stream(spark, tables_dir), f"{run}/star",
+                                         f"{run}/checkpoint", with_daily_revenue=with_daily)
+
+
+def stream_star_load(spark, tables_dir):
+    return _star_stream(spark, tables_dir).table("fact_sales")
+
+
+def stream_reject_quarantine(spark, tables_dir):
+    return _star_stream(spark, tables_dir).quarantine()
+
+
+def stream_daily_revenue(spark, tables_dir):
+    from starloom.streaming import star_stream
+    return star_stream.current_daily_revenue(_star_stream(spark, tables_dir, with_daily=True))

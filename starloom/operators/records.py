@@ -97,16 +97,17 @@ def type_records(records: DataFrame, null_value: str | None = None, malformed: s
     return typed.selectExpr("*", *stage4)
 
 
-def topic_records(topic: DataFrame) -> DataFrame:
+def topic_records(topic: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decode and type every topic row; ``_reason`` says why a record is rejected, else null.
 
     Copies of a record stay; they are identical and so never change a
     last-write-wins result. ``_order`` is (msg_timestamp, msg_partition, msg_offset).
+    ``keep`` names extra input columns to carry along.
     """
     parsed = with_parsed(topic)
     order = "named_struct(" + ", ".join(f"'{c}', {c}" for c in ARRIVAL_ORDER) + ") AS _order"
     decoded = parsed.selectExpr(
-        "msg_partition", "msg_offset", "msg_timestamp", "msg_value",
+        "msg_partition", "msg_offset", "msg_timestamp", "msg_value", *keep,
         "_null_value", "_malformed", *decoded_field_sqls(), order,
     )
     return type_records(decoded, "_null_value", "_malformed")

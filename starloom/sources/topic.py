@@ -54,19 +54,22 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 
 def read_topic_stream(
     spark: SparkSession,
-    path: str | None = None,
+    folder: str | None = None,
     *,
+    file_glob: str | None = None,
     kafka_bootstrap_servers: str | None = None,
     topic: str | None = None,
     max_records_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read the topic as a stream from its earliest record.
 
     With ``kafka_bootstrap_servers`` the Kafka source is used (it needs the
-    Kafka connector on the classpath); otherwise ``path`` is a folder-backed
-    topic read by the file stream source. Either way the stream has the
-    columns msg_partition, msg_offset, msg_timestamp and msg_value; the key is
-    dropped because the producer sends none.
+    Kafka connector on the classpath); otherwise ``folder`` is a folder-backed
+    topic read by the file stream source, optionally only files matching
+    ``file_glob``. Either way the stream has the columns msg_partition,
+    msg_offset, msg_timestamp and msg_value; the key is dropped because the
+    producer sends none.
     """
     if kafka_bootstrap_servers:
         reader = (
@@ -85,9 +88,11 @@ def read_topic_stream(
             F.col("value").cast("string").alias("msg_value"),
         )
     reader = spark.readStream.schema(TOPIC_SCHEMA)
-    if max_records_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", "1")
-    return reader.parquet(path).select("msg_partition", "msg_offset", "msg_timestamp", "msg_value")
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder).select("msg_partition", "msg_offset", "msg_timestamp", "msg_value")
 
 
 def distinct_records(topic: DataFrame) -> DataFrame:
