@@ -389,3 +389,56 @@ def stream_reject_quarantine(spark, tables_dir):
 def stream_daily_revenue(spark, tables_dir):
     from starloom.streaming import star_stream
     return star_stream.current_daily_revenue(_star_stream(spark, tables_dir, with_daily=True))
+
+
+# Loading the star from the drop folder and in fixed-size batches.
+def batch_star_load(spark, tables_dir, out_dir: str | None = None):
+    """Load the selected CSV files into the seven tables in one batch; returns the fact table."""
+    from starloom.sources import dropfolder
+    from starloom.streaming.star_stream import StarStore
+
+    out = out_dir or new_run_dir(spark, "batch-star")
+    records = dropfolder.csv_typed_records(_drop_files(spark, tables_dir))
+    store = StarStore(spark, out, "batch")
+    store.write_batch(0, records, quarantine=dropfolder_quarantine(records))
+    store.commit(0)
+    return store.table("fact_sales")
+
+
+def dropfolder_quarantine(records):
+    from starloom.streaming.csv_stream import csv_quarantine
+    return csv_quarantine(records)
+
+
+def csv_to_topic(spark, tables_dir, topic_dir: str | None = None):
+    """Publish every selected CSV record as one JSON message to a folder-backed topic.
+
+    Returns the published messages: file, record, file index, global sale id and value.
+    """
+    from starloom.sinks.topic_sink import publish_to_folder
+    from starloom.sources import dropfolder
+
+    msgs = dropfolder.with_json_value(dropfolder.message_records(_drop_files(spark, tables_dir)))
+    publish_to_folder(spark, msgs, topic_dir or new_run_dir(spark, "topic"))
+    return msgs.select("file_name", "row_in_file", "stream_file_index", "stream_sale_id", "value")
+
+
+def topic_publish(spark, tables_dir, topic_dir: str | None = None):
+    """Publish the encoded CSV messages to a folder-backed topic; one row with the count sent."""
+    from starloom.sinks.topic_sink import publish_to_folder
+    from starloom.sources import dropfolder
+
+    msgs = dropfolder.with_json_value(dropfolder.message_records(_drop_files(spark, tables_dir)))
+    sent = publish_to_folder(spark, msgs, topic_dir or new_run_dir(spark, "topic"))
+    return spark.createDataFrame([(sent,)], "messages bigint")
+
+
+def incremental_star_batches(spark, tables_dir, batch_records: int = 10_000, out_dir: str | None = None):
+    """Load the topic in arrival-order batches, checking integrity after each; returns the fact table."""
+    from starloom.operators.incremental import load_in_batches
+    from starloom.streaming.star_stream import StarStore
+
+    out = out_dir or new_run_dir(spark, "incremental-star")
+    records = topic_records(topic(spark, tables_dir).dropDuplicates(["msg_partition", "msg_offset"]))
+    store = load_in_batches(spark, records, StarStore(spark, out, "batches"), batch_records)
+    return store.table("fact_sales")

@@ -78,6 +78,12 @@ def is_selected(file_name: Column) -> Column:
     return file_name.startswith(FILE_NAME_PREFIX) & file_name.endswith(".csv") & file_name.contains("(")
 
 
+def with_file_index(files: DataFrame) -> DataFrame:
+    """Selected files with the index written in their names (no send order needed)."""
+    chosen = files.where(is_selected(F.col("file_name")))
+    return chosen.withColumn("file_index", file_index_from_name(F.col("file_name")))
+
+
 def select_files(files: DataFrame) -> DataFrame:
     """The selected files with file_index and send_order (1-based, code-point name order).
 
@@ -223,3 +229,21 @@ def with_json_value(messages: DataFrame) -> DataFrame:
         F.concat(F.expr("substring(_cells_json, 1, length(_cells_json) - 1)"), F.lit(","), ids)
     )
     return encoded.withColumn("value", value).drop("_cells_json")
+
+
+def csv_typed_records(selected: DataFrame, order: tuple[str, ...] = ("send_order", "row_in_file")) -> DataFrame:
+    """Typed records of the selected files, as the loader types topic messages.
+
+    Each record is treated like a message whose arrival position is ``order``
+    (by default file send order, then record). Only the rules that apply to
+    file rows can reject one: a bad total and a U+0000 character.
+    """
+    from starloom.operators.records import type_records
+
+    msgs = message_records(selected)
+    text = msgs.withColumns({
+        "stream_file_index": F.col("stream_file_index").cast("string"),
+        "stream_sale_id": F.col("stream_sale_id").cast("string"),
+        "_order": F.struct(*[F.col(c) for c in order]),
+    }).drop("cells")
+    return type_records(text)
