@@ -10,10 +10,12 @@ foreign-key integrity is checked after every batch.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.audit import integrity_audit
+from starloom.operators.star import FACT_SALES, SALES_STAR, Star
 from starloom.streaming.star_stream import StarStore
 
 DEFAULT_BATCH_RECORDS = 10_000
@@ -35,10 +37,47 @@ class IntegrityError(RuntimeError):
     pass
 
 
+def star_violations(star: Star) -> dict[str, int]:
+    """Key and foreign-key violations of a star in two jobs.
+
+    Keys: the seven key columns, tagged with their table, in one grouped
+    count (a key that is null or repeated counts every row holding it).
+    Foreign keys: the fact left-joined once to each dimension's keys, with one
+    conditional count per reference.
+    """
+    tagged = reduce(DataFrame.unionByName, [
+        star.table(spec.name).select(F.lit(spec.name).alias("t"), F.col(spec.key[0]).cast("string").alias("k"))
+        for spec in SALES_STAR
+    ])
+    per_key = tagged.groupBy("t", "k").agg(F.count(F.lit(1)).alias("n"))
+    bad_keys = per_key.groupBy("t").agg(F.sum(F.when(F.col("k").isNull() | (F.col("n") > 1), F.col("n"))).alias("v"))
+    out = {f"{r.t}.primary_key": int(r.v or 0) for r in bad_keys.collect()}
+    joined = star.fact_sales
+    checks = []
+    for col, table, key in FACT_SALES.references:
+        marker = f"_has_{table}"
+        dim = star.table(table).select(F.col(key).alias(col), F.lit(True).alias(marker)).dropDuplicates([col])
+        joined = joined.join(dim, col, "left")
+        checks.append(F.count_if(F.col(col).isNotNull() & F.col(marker).isNull()).alias(f"fact_sales.fk_{table[4:]}"))
+    checks.append(F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c, _, _ in FACT_SALES.references]))
+                  .alias("fact_sales.not_null"))
+    row = joined.agg(*checks).first()
+    out.update({k: int(v) for k, v in row.asDict().items()})
+    return out
+
+
 def check_integrity(store: StarStore) -> None:
-    bad = integrity_audit(store.star()).where(F.col("violations") > 0).collect()
+    """Fail when a key is null or repeated, or a fact names a key missing from its dimension."""
+    star = store.star()
+    for _, df in star.items():
+        df.persist()
+    try:
+        bad = {k: v for k, v in star_violations(star).items() if v}
+    finally:
+        for _, df in star.items():
+            df.unpersist()
     if bad:
-        raise IntegrityError(f"star integrity violated: {[tuple(r) for r in bad]}")
+        raise IntegrityError(f"star integrity violated: {bad}")
 
 
 def load_in_batches(spark: SparkSession, records: DataFrame, store: StarStore,

@@ -45,16 +45,19 @@ class StarStore:
     def commit(self, batch_id: int) -> None:
         self.log.commit(batch_id)
 
-    def table(self, name: str, keep_order: bool = False, also: int | None = None) -> DataFrame:
+    def table(self, name: str, keep_order: bool = False, also: int | None = None,
+              committed: list[str] | None = None) -> DataFrame:
         """Current rows of a table; ``also`` includes the batch being written."""
         spec = SPECS[name]
-        rows = self.log.read(name, also=also)
+        rows = self.log.read(name, also=also, committed=committed)
         if rows is None:
             return self.spark.createDataFrame([], spec.schema())
         return latest(rows, spec, keep_order=keep_order)
 
     def star(self) -> Star:
-        return Star(**{s.name: self.table(s.name) for s in SALES_STAR})
+        """All seven tables as of one commit list, so they form one consistent star."""
+        committed = self.log.committed()
+        return Star(**{s.name: self.table(s.name, committed=committed) for s in SALES_STAR})
 
     def quarantine(self) -> DataFrame | None:
         rows = self.log.read(QUARANTINE)
