@@ -442,3 +442,15 @@ def incremental_star_batches(spark, tables_dir, batch_records: int = 10_000, out
     records = topic_records(topic(spark, tables_dir).dropDuplicates(["msg_partition", "msg_offset"]))
     store = load_in_batches(spark, records, StarStore(spark, out, "batches"), batch_records)
     return store.table("fact_sales")
+
+
+def jdbc_star_sink(spark, tables_dir, url: str, properties: dict[str, str], dialect: str = "postgresql"):
+    """Upsert the star loaded from the topic into a database over JDBC; returns the fact read back.
+
+    Needs a reachable database and its JDBC driver on the classpath.
+    """
+    from starloom.sinks import jdbc
+
+    jdbc.create_star_tables(spark, url, properties)
+    jdbc.upsert_batch(spark, loaded_star(spark, tables_dir), url, properties, dialect=dialect)
+    return jdbc.read_fact(spark, url, properties)
