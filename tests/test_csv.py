@@ -152,9 +152,10 @@ def test_incremental_batches_equal_one_shot(spark, data_root, tmp_path, batch_re
     topic = jobs.topic(spark, tables_dir)
     if limit:
         topic = topic.orderBy("msg_timestamp", "msg_partition", "msg_offset").limit(limit)
-    records = topic_records(topic.dropDuplicates(["msg_partition", "msg_offset"]))
+    distinct = topic.dropDuplicates(["msg_partition", "msg_offset"])
+    records = topic_records(distinct)
     store = load_in_batches(spark, records, StarStore(spark, str(tmp_path / "s"), "b"), batch_records)
-    assert len(store.log.committed()) == (1 if limit is None else -(-limit // batch_records))
+    assert len(store.log.committed()) == -(-distinct.count() // batch_records)
     for s in SALES_STAR:
         expected = model.norm_rows([tuple(r) for r in build_table(topic_records(topic), s).collect()])
         assert model.norm_rows([tuple(r) for r in store.table(s.name).collect()]) == expected, s.name
