@@ -28,10 +28,23 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def loaded_star(spark: SparkSession, tables_dir: str) -> Star:
-    """The star the topic loads into, built lazily from the topic's records (rejects take no part)."""
+    """The star the topic loads into, built lazily from the topic's records (rejects take no part).
+
+    Suits jobs that read one or two tables: each table decodes the topic itself.
+    """
     return build_star(topic_records(topic(spark, tables_dir)))
 
 
+def staged_star(spark: SparkSession, tables_dir: str) -> tuple[Star, DataFrame]:
+    """The star built from typed records staged once (for jobs reading three or more tables).
+
+    Returns the star and the staged records.
+    """
+    from starloom.operators.staging import staged_star_records
+    records = staged_star_records(spark, topic_records(topic(spark, tables_dir)))
+    return build_star(records), records
+
+
 def _one_table(name: str):
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
         return build_table(topic_records(topic(spark, tables_dir)), SPECS[name])
@@ -162,7 +175,7 @@ def supplier_revenue_share(spark, tables_dir):
 
 
 def pet_type_mix(spark, tables_dir):
-    return reports.pet_type_mix(loaded_star(spark, tables_dir))
+    return reports.pet_type_mix(staged_star(spark, tables_dir)[0])
 
 
 def customer_country_revenue(spark, tables_dir):
@@ -202,11 +215,11 @@ def total_price_mismatch(spark, tables_dir):
 
 
 def unreferenced_dimension_rows(spark, tables_dir):
-    return reports.unreferenced_dimension_rows(loaded_star(spark, tables_dir))
+    return reports.unreferenced_dimension_rows(staged_star(spark, tables_dir)[0])
 
 
 def star_wide_view(spark, tables_dir):
-    return reports.star_wide_view(loaded_star(spark, tables_dir))
+    return reports.star_wide_view(staged_star(spark, tables_dir)[0])
 
 
 def approx_distinct_customers_by_month(spark, tables_dir):
@@ -238,10 +251,10 @@ def star_table_counts(spark, tables_dir):
     from functools import reduce
     from pyspark.sql import functions as F
 
-    star = loaded_star(spark, tables_dir)
+    star, records = staged_star(spark, tables_dir)
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
              for name, df in star.items()]
-    rejected = quality.rejected_records(topic(spark, tables_dir))
+    rejected = records.where(F.col("_reason").isNotNull()).select("msg_partition", "msg_offset").distinct()
     parts.append(rejected.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("rejected").alias("table_name"), "rows"))
     return reduce(DataFrame.unionByName, parts)
 
@@ -265,7 +278,7 @@ def star_integrity_audit(spark, tables_dir):
 def star_merge_into_stored(spark, tables_dir, out_dir: str | None = None):
     """Merge the topic's star into the stored one, write all seven merged tables, return the fact."""
     out = out_dir or new_run_dir(spark, "merged-star")
-    merged = merge.merge_star(stored_star(spark, tables_dir), loaded_star(spark, tables_dir))
+    merged = merge.merge_star(stored_star(spark, tables_dir), staged_star(spark, tables_dir)[0])
     merge.write_star(merged, out)
     return spark.read.parquet(f"{out}/fact_sales")
 
@@ -397,8 +410,10 @@ def batch_star_load(spark, tables_dir, out_dir: str | None = None):
     from starloom.sources import dropfolder
     from starloom.streaming.star_stream import StarStore
 
+    from starloom.operators.staging import staged_star_records
+
     out = out_dir or new_run_dir(spark, "batch-star")
-    records = dropfolder.csv_typed_records(_drop_files(spark, tables_dir))
+    records = staged_star_records(spark, dropfolder.csv_typed_records(_drop_files(spark, tables_dir)))
     store = StarStore(spark, out, "batch")
     store.write_batch(0, records, quarantine=dropfolder_quarantine(records))
     store.commit(0)
@@ -452,5 +467,5 @@ def jdbc_star_sink(spark, tables_dir, url: str, properties: dict[str, str], dial
     from starloom.sinks import jdbc
 
     jdbc.create_star_tables(spark, url, properties)
-    jdbc.upsert_batch(spark, loaded_star(spark, tables_dir), url, properties, dialect=dialect)
+    jdbc.upsert_batch(spark, staged_star(spark, tables_dir)[0], url, properties, dialect=dialect)
     return jdbc.read_fact(spark, url, properties)
