@@ -469,3 +469,9 @@ def jdbc_star_sink(spark, tables_dir, url: str, properties: dict[str, str], dial
     jdbc.create_star_tables(spark, url, properties)
     jdbc.upsert_batch(spark, staged_star(spark, tables_dir)[0], url, properties, dialect=dialect)
     return jdbc.read_fact(spark, url, properties)
+
+
+def dimension_change_counts(spark, tables_dir):
+    """Keys, changed keys and versions per dimension over the topic's loadable records."""
+    _, records = staged_star(spark, tables_dir)
+    return quality.dimension_change_counts(records)

@@ -164,3 +164,29 @@ def customer_attribute_changes(topic: DataFrame) -> DataFrame:
         F.count_distinct(F.struct(F.col("_v.email"))).alias("email_versions"),
     )
     return grouped.where(F.col("versions") > 1)
+
+
+def dimension_change_counts(records: DataFrame) -> DataFrame:
+    """Per dimension table: keys seen, keys whose attributes changed between records, and versions.
+
+    A version is a distinct set of the table's attributes for one key (null
+    equal to null). The current-value dimensions keep only the latest
+    version; this report says how much history each of them hides.
+    """
+    from functools import reduce
+
+    from starloom.operators.star import DIMENSIONS
+
+    parts = []
+    for spec in DIMENSIONS:
+        key = spec.key[0]
+        src = {n: s for n, s, _ in spec.columns}
+        valid = loadable(records)
+        version = F.struct(*[F.col(src[a]).alias(a) for a in spec.attributes]) if spec.attributes else F.lit(0)
+        per_key = valid.select(F.col(src[key]).alias("_k"), version.alias("_v")).groupBy("_k").agg(
+            F.count_distinct("_v").alias("versions"))
+        parts.append(per_key.agg(
+            F.count(F.lit(1)).alias("keys"), F.count_if(F.col("versions") > 1).alias("changed_keys"),
+            F.sum("versions").cast("bigint").alias("versions"),
+        ).select(F.lit(spec.name).alias("table_name"), "keys", "changed_keys", "versions"))
+    return reduce(DataFrame.unionByName, parts)

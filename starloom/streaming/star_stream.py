@@ -139,3 +139,21 @@ def current_daily_revenue(store: StarStore) -> DataFrame:
     daily = store.log.read(DAILY_REVENUE, keep_batch=True)
     last = daily.agg(F.max("_batch")).scalar()
     return daily.where(F.col("_batch") == last).drop("_batch")
+
+
+def compact(store: StarStore, target_root: str) -> StarStore:
+    """Write the store's current tables as one committed batch of a new store at ``target_root``.
+
+    Reads of the new store no longer grow with the number of streamed batches.
+    The rows keep their order column, so later batches can still be upserted
+    onto the compacted store. The source store is left as it is.
+    """
+    target = StarStore(store.spark, target_root, "compacted")
+    committed = store.log.committed()
+    for spec in SALES_STAR:
+        target.log.write(spec.name, store.table(spec.name, keep_order=True, committed=committed), 0)
+    quarantine = store.log.read(QUARANTINE, committed=committed)
+    if quarantine is not None:
+        target.log.write(QUARANTINE, quarantine, 0)
+    target.commit(0)
+    return target

@@ -189,3 +189,15 @@ def test_late_and_resent(spark, data_root, which):
             by_text[hashlib.sha256(v.encode()).hexdigest()].append((ts, p, o))
     exp_resent = sorted((min(v)[1], min(v)[2], len(v)) for v in by_text.values() if len(v) > 1)
     assert sorted(got(spark, data_root, which, "resent_messages")) == exp_resent
+
+
+@pytest.mark.parametrize("which", SETS)
+def test_dimension_change_counts(spark, data_root, which):
+    versions = collections.defaultdict(lambda: collections.defaultdict(set))
+    for _, _, _, _, _, f, _ in loaded(data_root, which):
+        for name, key, row in model.rows_of(f, model.typed(f)):
+            if name != "fact_sales":
+                versions[name][key].add(row[1:])
+    expected = [(t, len(keys), sum(1 for v in keys.values() if len(v) > 1), sum(len(v) for v in keys.values()))
+                for t, keys in versions.items()]
+    assert sorted(got(spark, data_root, which, "dimension_change_counts")) == sorted(expected)
