@@ -17,7 +17,7 @@ from starloom.functions.numbers import lenient_bigint
 from starloom.operators.fields_jobs import POSITION
 from starloom.operators.records import decodable, first_per_position, loadable, topic_records
 from starloom.operators.star import DIM_CUSTOMER, FACT_SALES, ORDER_COL
-from starloom.sources.topic import ARRIVAL_ORDER, json_decode
+from starloom.sources.topic import ARRIVAL_ORDER, decoded_positions
 
 
 def rejected_records(topic: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def message_field_profile(topic: DataFrame) -> DataFrame:
     counters aggregate partially, and only distinct (field, value) pairs are
     shuffled for the exact distinct counts.
     """
-    decoded = json_decode(topic).dropDuplicates(list(POSITION))
+    decoded = decoded_positions(topic)
     stack = F.expr(
         "stack({n}, {pairs}) as (field, value)".format(
             n=len(MESSAGE_FIELDS), pairs=", ".join(f"'{f}', `{f}`" for f in MESSAGE_FIELDS)

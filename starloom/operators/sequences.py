@@ -47,7 +47,7 @@ def change_runs(df: DataFrame, key: str, order: str, time_col: str, value: str,
     # The previous row's value: inside the block, or the last value of the previous block.
     with_prev = rows.withColumn("_prev_in", F.lag(value).over(w_in)) \
         .withColumn("_first_in", F.row_number().over(w_in) == 1)
-    last = with_prev.groupBy(key, BLOCK).agg(F.max_by(value, order).alias("_last"))
+    last = rows.groupBy(key, BLOCK).agg(F.max_by(value, order).alias("_last"))
     prev_last = last.select(key, BLOCK, F.lag("_last").over(w_blocks).alias("_prev_block"))
     flagged = with_prev.join(prev_last, [key, BLOCK]).withColumn(
         "_prev", F.when(F.col("_first_in"), F.col("_prev_block")).otherwise(F.col("_prev_in"))
@@ -59,7 +59,7 @@ def change_runs(df: DataFrame, key: str, order: str, time_col: str, value: str,
         "_cum": F.sum(F.col("_start").cast("int")).over(w_in.rowsBetween(Window.unboundedPreceding, 0)),
         "_next_in": F.min(F.when(F.col("_start"), F.col(time_col))).over(following),
     })
-    per_block = numbered.groupBy(key, BLOCK).agg(
+    per_block = flagged.groupBy(key, BLOCK).agg(
         F.sum(F.col("_start").cast("int")).alias("_n"),
         F.min(F.when(F.col("_start"), F.col(time_col))).alias("_first_start"),
     )

@@ -146,3 +146,16 @@ def json_decode(topic: DataFrame) -> DataFrame:
 def nul_in_fields_sql(fields: tuple[str, ...] = SALE_FIELDS) -> str:
     """True when any of the given text columns contains the character U+0000."""
     return "(" + " OR ".join(f"coalesce(instr(`{f}`, char(0)) > 0, false)" for f in fields) + ")"
+
+
+def decoded_positions(topic: DataFrame) -> DataFrame:
+    """json_decode rows with each (msg_partition, msg_offset) once.
+
+    Copies are dropped before the decodable filter, so the filter sits above
+    the shuffle and the JSON is decoded once per row.
+    """
+    parsed = with_parsed(topic)
+    rows = parsed.selectExpr(
+        "msg_partition", "msg_offset", "msg_timestamp", "_null_value", "_malformed", *decoded_field_sqls()
+    ).dropDuplicates(["msg_partition", "msg_offset"])
+    return rows.where(~F.col("_null_value") & ~F.col("_malformed")).drop("_null_value", "_malformed")

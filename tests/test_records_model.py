@@ -201,3 +201,31 @@ def test_dimension_change_counts(spark, data_root, which):
     expected = [(t, len(keys), sum(1 for v in keys.values() if len(v) > 1), sum(len(v) for v in keys.values()))
                 for t, keys in versions.items()]
     assert sorted(got(spark, data_root, which, "dimension_change_counts")) == sorted(expected)
+
+
+@pytest.mark.parametrize("which", SETS)
+def test_field_profile_and_file_counts(spark, data_root, which):
+    decoded = [(p, o, ts, v, f) for p, o, ts, v, status, f, _ in records(data_root, which) if status is None]
+    expected = []
+    for field in model.MESSAGE_FIELDS:
+        vals = [f.get(field) for *_, f in decoded]
+        texts = [v for v in vals if v is not None]
+        expected.append((
+            field, len(vals), len(vals) - len(texts), sum(1 for v in texts if v == ""),
+            sum(1 for v in texts if v and (v[0] <= " " or v[-1] <= " ")),
+            sum(1 for v in texts if any(ord(ch) > 0x7F for ch in v)),
+            len(set(texts)), max((len(v) for v in texts), default=None),
+        ))
+    assert sorted(got(spark, data_root, which, "message_field_profile")) == sorted(expected)
+
+    groups_ = collections.defaultdict(list)
+    for p, o, ts, v, f in decoded:
+        groups_[model.lenient_integral(f.get("stream_file_index"), 64)].append(((ts, p, o), v, model.sale_id(f)))
+    exp = []
+    for idx, rs in groups_.items():
+        seen, resent = set(), 0
+        for _, v, _ in sorted(rs):
+            resent += v in seen
+            seen.add(v)
+        exp.append((idx, len(rs), len({s for *_, s in rs}), resent))
+    assert sorted(got(spark, data_root, which, "message_counts_per_file"), key=repr) == sorted(exp, key=repr)
