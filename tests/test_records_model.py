@@ -229,3 +229,52 @@ def test_field_profile_and_file_counts(spark, data_root, which):
             seen.add(v)
         exp.append((idx, len(rs), len({s for *_, s in rs}), resent))
     assert sorted(got(spark, data_root, which, "message_counts_per_file"), key=repr) == sorted(exp, key=repr)
+
+
+@pytest.mark.parametrize("which", SETS)
+def test_decode_clean_and_undated(spark, data_root, which):
+    df = pd.read_parquet(os.path.join(_dir(data_root, which), "sale_messages.parquet"))
+    expected = []
+    for r in df.itertuples(index=False):
+        value = r.msg_value if isinstance(r.msg_value, str) else None
+        status, f = model.decode(value)
+        if status is None:
+            ts = r.msg_timestamp.to_pydatetime().replace(tzinfo=None)
+            expected.append((int(r.msg_partition), int(r.msg_offset), ts, *[f.get(k) for k in model.MESSAGE_FIELDS]))
+    assert model.norm_rows(got(spark, data_root, which, "json_decode")) == model.norm_rows(expected)
+
+    decodable = [r for r in records(data_root, which) if r[4] is None]
+    text_fields = [c for c in jobs.clean_text_columns(spark, _dir(data_root, which)).columns[2:]]
+    exp_text = [(p, o, *[model.text(f.get(c)) for c in text_fields]) for p, o, _, _, _, f, _ in decodable]
+    assert model.norm_rows(got(spark, data_root, which, "clean_text_columns")) == model.norm_rows(exp_text)
+    exp_dates = []
+    for p, o, _, _, _, f, _ in decodable:
+        d = model.sale_date(f.get("sale_date"))
+        exp_dates.append((p, o, d.year * 10000 + d.month * 100 + d.day, d, d.year, d.month, d.day))
+    assert sorted(got(spark, data_root, which, "date_keys")) == sorted(exp_dates)
+
+    winners = {}
+    for p, o, ts, _, _, f, _ in sorted(loaded(data_root, which), key=lambda r: (r[2], r[0], r[1])):
+        winners[model.sale_id(f)] = f
+    exp_undated = [(sid, f.get("sale_date")) for sid, f in winners.items()
+                   if model.sale_date(f.get("sale_date")) == model.DEFAULT_DATE]
+    assert sorted(got(spark, data_root, which, "undated_sales"), key=repr) == sorted(exp_undated, key=repr)
+
+
+def test_merge_into_stored(spark, data_root, tmp_path):
+    tables_dir = _dir(data_root, "odd")
+    out = str(tmp_path / "merged")
+    jobs.star_merge_into_stored(spark, tables_dir, out_dir=out)
+    from starloom.operators.star import SPECS
+    for name, spec in SPECS.items():
+        key = spec.key[0]
+        stored = pd.read_parquet(os.path.join(tables_dir, f"wh_{name}.parquet"))
+        new = getattr(jobs, name)(spark, tables_dir).toPandas()
+        merged = spark.read.parquet(f"{out}/{name}").toPandas()
+        new_keys, stored_keys = set(new[key]), set(stored[key].dropna())
+        if spec.replace:
+            kept = stored[~stored[key].isin(new_keys)]
+            assert len(merged) == len(new) + len(kept), name
+        else:
+            assert len(merged) == len(stored) + len(new_keys - stored_keys), name
+        assert set(merged[key].dropna()) == new_keys | stored_keys, name
