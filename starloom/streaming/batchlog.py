@@ -63,7 +63,8 @@ class BatchLog:
         return self.batch_key(batch_id) in self.committed()
 
     def read(self, name: str, also: int | None = None, without: int | None = None,
-             keep_batch: bool = False, committed: list[str] | None = None) -> DataFrame | None:
+             keep_batch: bool = False, committed: list[str] | None = None,
+             only: int | None = None) -> DataFrame | None:
         """Rows of committed batches of ``name``; None when nothing was written yet.
 
         ``also`` adds one uncommitted batch of this writer (the batch being
@@ -71,7 +72,10 @@ class BatchLog:
         ``committed`` passes a commit list already read, to read several
         tables at one consistent point.
         """
-        keys = set(self.committed() if committed is None else committed)
+        if only is not None:
+            keys = {self.batch_key(only)}
+        else:
+            keys = set(self.committed() if committed is None else committed)
         if also is not None:
             keys.add(self.batch_key(also))
         if without is not None:

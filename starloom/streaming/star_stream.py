@@ -108,52 +108,68 @@ def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
+DAILY_DELTAS = "daily_revenue_deltas"
+
+
+def daily_revenue_delta(store: StarStore, batch_id: int) -> DataFrame:
+    """Change in revenue per sale date caused by one batch's facts.
+
+    Only the sale ids the batch names are looked at: their winners before the
+    batch are subtracted and their winners after it added, so a sale that
+    moves to another date leaves its old date, and a replayed record (which
+    changes no winner) adds nothing. Rows: date_key, sales, quantity and its
+    count of non-null values, revenue and its count of non-null values.
+    """
+    batch = store.log.read(FACT_SALES.name, only=batch_id)
+    before = store.log.read(FACT_SALES.name, without=batch_id)
+    cols = FACT_SALES.names + ["_order"]
+    touched = before.join(batch.select("sale_id"), "sale_id", "left_semi").select(*cols) \
+        if before is not None else None
+    after_rows = batch.select(*cols) if touched is None else touched.unionByName(batch.select(*cols))
+    new = latest(after_rows, FACT_SALES).withColumn("_sign", F.lit(1))
+    parts = new
+    if touched is not None:
+        parts = parts.unionByName(latest(touched, FACT_SALES).withColumn("_sign", F.lit(-1)))
+    sign = F.col("_sign")
+    return parts.groupBy("date_key").agg(
+        F.sum(sign).alias("sales"),
+        F.sum(sign * F.col("sale_quantity")).alias("quantity"),
+        F.sum(F.when(F.col("sale_quantity").isNotNull(), sign)).alias("quantity_n"),
+        F.sum(sign * F.col("sale_total_price")).alias("revenue"),
+        F.sum(F.when(F.col("sale_total_price").isNotNull(), sign)).alias("revenue_n"),
+    )
+
+
 def load_topic_stream(spark: SparkSession, stream: DataFrame, store_root: str, checkpoint: str,
                       with_daily_revenue: bool = False) -> StarStore:
     """Load a topic stream into the star store at ``store_root`` until it has no more data.
 
     Rejected records go to the store's quarantine and the stream keeps going.
-    With ``with_daily_revenue`` each batch also refreshes revenue per sale
-    date over the current facts, written with (and committed together with)
-    the batch's tables.
+    With ``with_daily_revenue`` each batch also writes its change to revenue
+    per sale date, committed together with the batch's tables.
     """
     from starloom.operators.records import topic_records
-    from starloom.plans.reports import daily_revenue
     from starloom.streaming.batchlog import writer_id
 
     store = StarStore(spark, store_root, writer_id(checkpoint))
     after = None
     if with_daily_revenue:
         def after(batch_id: int) -> None:
-            store.log.write(DAILY_REVENUE, daily_revenue(store.table("fact_sales", also=batch_id)), batch_id)
+            store.log.write(DAILY_DELTAS, daily_revenue_delta(store, batch_id), batch_id)
     loader = star_batch_loader(store, topic_records, topic_quarantine, after)
     run_available(stream, loader, checkpoint)
     return store
 
 
-DAILY_REVENUE = "daily_revenue"
-
-
 def current_daily_revenue(store: StarStore) -> DataFrame:
-    """The daily revenue written by the latest committed batch."""
-    daily = store.log.read(DAILY_REVENUE, keep_batch=True)
-    last = daily.agg(F.max("_batch")).scalar()
-    return daily.where(F.col("_batch") == last).drop("_batch")
-
-
-def compact(store: StarStore, target_root: str) -> StarStore:
-    """Write the store's current tables as one committed batch of a new store at ``target_root``.
-
-    Reads of the new store no longer grow with the number of streamed batches.
-    The rows keep their order column, so later batches can still be upserted
-    onto the compacted store. The source store is left as it is.
-    """
-    target = StarStore(store.spark, target_root, "compacted")
-    committed = store.log.committed()
-    for spec in SALES_STAR:
-        target.log.write(spec.name, store.table(spec.name, keep_order=True, committed=committed), 0)
-    quarantine = store.log.read(QUARANTINE, committed=committed)
-    if quarantine is not None:
-        target.log.write(QUARANTINE, quarantine, 0)
-    target.commit(0)
-    return target
+    """Revenue per sale date over the current facts: the sum of all committed batch deltas."""
+    from starloom.plans.reports import REVENUE, date_of
+
+    deltas = store.log.read(DAILY_DELTAS)
+    totals = deltas.groupBy("date_key").agg(*[F.sum(c).alias(c) for c in
+                                              ("sales", "quantity", "quantity_n", "revenue", "revenue_n")])
+    return totals.where(F.col("sales") > 0).select(
+        date_of(F.col("date_key")).alias("full_date"), F.col("sales").cast("bigint").alias("sales"),
+        F.when(F.col("quantity_n") > 0, F.col("quantity")).cast("bigint").alias("quantity"),
+        F.when(F.col("revenue_n") > 0, F.col("revenue")).cast(REVENUE).alias("revenue"),
+    )

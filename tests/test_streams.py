@@ -93,7 +93,11 @@ def test_stream_daily_revenue_equals_batch(spark, odd_dir, split_topic, tmp_path
     topic = os.path.join(split_topic, "all")
     store = star_stream.load_topic_stream(spark, read_topic_stream(spark, topic, max_files_per_trigger=1),
                                           str(tmp_path / "star"), str(tmp_path / "ckpt"), with_daily_revenue=True)
-    assert _table_rows(star_stream.current_daily_revenue(store)) == _table_rows(jobs.daily_revenue(spark, odd_dir))
+    expected = _table_rows(jobs.daily_revenue(spark, odd_dir))
+    assert _table_rows(star_stream.current_daily_revenue(store)) == expected
+    replayed = star_stream.load_topic_stream(spark, read_topic_stream(spark, topic), str(tmp_path / "star"),
+                                             str(tmp_path / "ckpt2"), with_daily_revenue=True)
+    assert _table_rows(star_stream.current_daily_revenue(replayed)) == expected
 
 
 def test_compacted_store_equals_source(spark, odd_dir, split_topic, tmp_path):
