@@ -3,8 +3,9 @@
 The graph is bipartite, customers on one side and normalised e-mails on the
 other. Every customer starts with its own id as label; each round gives every
 e-mail the smallest label of its customers and every customer the smallest
-label of its e-mails. Rounds repeat until no label changes, so each customer
-ends with the smallest id of its component. Every round is two grouped minima
+label of its e-mails, then the label of its label (pointer jumping, which
+halves long chains each round). Rounds repeat until no label changes, so each
+customer ends with the smallest id of its component. Every round is two grouped minima
 and two joins on the edge table; grouped minima aggregate partially, so an
 e-mail shared by many customers does not gather them in one task, and the
 labels are checkpointed each round to cut the lineage.
@@ -28,12 +29,18 @@ def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int
     for _ in range(max_rounds):
         link_labels = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("link_label"))
         offered = edges.join(link_labels, link).groupBy(node).agg(F.min("link_label").alias("offered"))
-        updated = labels.join(offered, node, "left").select(
+        stepped = labels.join(offered, node, "left").select(
             node, F.least(F.col("label"), F.coalesce(F.col("offered"), F.col("label"))).alias("label"),
-            (F.col("offered") < F.col("label")).alias("_changed"),
+            F.col("label").alias("_old"),
+        )
+        # Pointer jumping: a label is itself a node of the same component, so take its label too.
+        # Chains of shared e-mails then shrink by half each round instead of by one link.
+        hop = stepped.select(F.col(node).alias("label"), F.col("label").alias("_hop"))
+        updated = stepped.join(hop, "label", "left").select(
+            node, F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"), "_old",
         ).checkpoint()
         labels = updated.select(node, "label")
-        if updated.where(F.col("_changed")).isEmpty():
+        if updated.where(F.col("label") < F.col("_old")).isEmpty():
             return labels
     raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
 

@@ -278,3 +278,12 @@ def test_merge_into_stored(spark, data_root, tmp_path):
         else:
             assert len(merged) == len(stored) + len(new_keys - stored_keys), name
         assert set(merged[key].dropna()) == new_keys | stored_keys, name
+
+
+def test_components_of_a_long_chain(spark):
+    from starloom.operators.clusters import connected_components
+    # A made-up chain 0-1-2-...-63 linked through shared values, plus a separate pair.
+    edges = [(i, f"l{i}") for i in range(64)] + [(i + 1, f"l{i}") for i in range(63)] + [(100, "x"), (101, "x")]
+    df = spark.createDataFrame(edges, "node int, link string")
+    got_labels = dict(tuple(r) for r in connected_components(df, "node", "link").collect())
+    assert got_labels == {**{i: 0 for i in range(64)}, 100: 100, 101: 100}
