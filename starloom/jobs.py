@@ -265,10 +265,7 @@ def undated_sales(spark, tables_dir):
 
 def stored_star(spark: SparkSession, tables_dir: str) -> Star:
     """The star an earlier load left, from the wh_ tables."""
-    return Star(**{name: table(spark, tables_dir, f"wh_{name}") for name, _ in _STAR_NAMES})
-
-
-_STAR_NAMES = [(s, None) for s in SPECS]
+    return Star(**{name: table(spark, tables_dir, f"wh_{name}") for name in SPECS})
 
 
 def star_integrity_audit(spark, tables_dir):

@@ -95,11 +95,6 @@ def read_topic_stream(
     return reader.parquet(folder).select("msg_partition", "msg_offset", "msg_timestamp", "msg_value")
 
 
-def distinct_records(topic: DataFrame) -> DataFrame:
-    """Each (msg_partition, msg_offset) once; repeated rows of a record are identical copies."""
-    return topic.dropDuplicates(["msg_partition", "msg_offset"])
-
-
 def _parsed(value: Column) -> Column:
     return F.from_json(value, MESSAGE_SCHEMA, _JSON_OPTIONS)
 
