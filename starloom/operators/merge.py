@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_all
 from starloom.operators.star import SALES_STAR, Star, TableSpec
 
 
@@ -30,9 +31,8 @@ def merge_star(stored: Star, new: Star) -> Star:
 
 
 def write_star(star: Star, path: str, mode: str = "overwrite") -> None:
-    """Write each table to ``path/<table>`` as Parquet."""
-    for name, df in star.items():
-        df.write.mode(mode).parquet(f"{path}/{name}")
+    """Write each table to ``path/<table>`` as Parquet, the seven writes running concurrently."""
+    run_all([(lambda name=name, df=df: df.write.mode(mode).parquet(f"{path}/{name}")) for name, df in star.items()])
 
 
 def read_star(spark, path: str) -> Star:

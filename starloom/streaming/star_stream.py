@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_all
 from starloom.operators.star import DIMENSIONS, FACT_SALES, SALES_STAR, SPECS, Star, build_table, latest
 from starloom.streaming.batchlog import BatchLog
 
@@ -34,13 +35,17 @@ class StarStore:
     def write_batch(self, batch_id: int, records: DataFrame, quarantine: DataFrame | None = None) -> None:
         """Write one batch of typed records (with ``_order`` and ``_reason``), not yet committed.
 
-        Dimensions are written before the fact; ``commit`` makes the batch
-        visible, so a reader never sees a fact without its dimension rows.
+        The tables are written concurrently; ``commit`` makes the batch visible
+        only once all of them are written, so a reader never sees a fact
+        without its dimension rows.
         """
-        for spec in DIMENSIONS + (FACT_SALES,):
-            self.log.write(spec.name, build_table(records, spec, keep_order=True), batch_id)
+        writes = [
+            (lambda spec=spec: self.log.write(spec.name, build_table(records, spec, keep_order=True), batch_id))
+            for spec in DIMENSIONS + (FACT_SALES,)
+        ]
         if quarantine is not None:
-            self.log.write(QUARANTINE, quarantine, batch_id)
+            writes.append(lambda: self.log.write(QUARANTINE, quarantine, batch_id))
+        run_all(writes)
 
     def commit(self, batch_id: int) -> None:
         self.log.commit(batch_id)
