@@ -37,3 +37,17 @@ def write_star(star: Star, path: str, mode: str = "overwrite") -> None:
 
 def read_star(spark, path: str) -> Star:
     return Star(**{s.name: spark.read.parquet(f"{path}/{s.name}") for s in SALES_STAR})
+
+
+def create_star(spark, path: str) -> Star:
+    """Create the seven tables as empty typed Parquet tables under ``path`` if absent.
+
+    Existing tables are left as they are (write mode "ignore"); the schemas
+    come from the table specs, so keys are non-nullable and types match the
+    loaded star.
+    """
+    from starloom.operators.star import SPECS
+
+    for name, spec in SPECS.items():
+        spark.createDataFrame([], spec.schema()).write.mode("ignore").parquet(f"{path}/{name}")
+    return read_star(spark, path)
