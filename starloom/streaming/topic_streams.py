@@ -31,6 +31,16 @@ LATE = "late"
 ALL_OUTPUTS = (ARCHIVE, FILE_COUNTS, HOURLY, LATE)
 
 
+def utc_date(ts):
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_hour(ts):
+    """A timestamp cut to its UTC hour, whatever the session time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
+
+
 def new_positions(log: BatchLog, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
     """The batch's records not seen before, each position once, and the partition state so far.
 
@@ -58,7 +68,7 @@ def topic_monitor(log: BatchLog, outputs: tuple[str, ...] = ALL_OUTPUTS):
         fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if ARCHIVE in outputs:
-                log.write(ARCHIVE, fresh.withColumn("arrival_date", F.to_date("msg_timestamp")), batch_id,
+                log.write(ARCHIVE, fresh.withColumn("arrival_date", utc_date(F.col("msg_timestamp"))), batch_id,
                           partition_by=("arrival_date",))
             if FILE_COUNTS in outputs:
                 # Flags are aggregated, not filtered on, so the JSON decoding runs once per record.
@@ -78,7 +88,7 @@ def topic_monitor(log: BatchLog, outputs: tuple[str, ...] = ALL_OUTPUTS):
                                                 lateness.alias("lateness_seconds")), batch_id)
                 if HOURLY in outputs:
                     typed = topic_records(flagged.select(*POSITION, "msg_timestamp", "msg_value", "_late"), keep=("_late",))
-                    hourly = typed.groupBy(F.date_trunc("hour", "msg_timestamp").alias("hour_start")).agg(
+                    hourly = typed.groupBy(utc_hour(F.col("msg_timestamp")).alias("hour_start")).agg(
                         F.count(F.lit(1)).alias("records"),
                         F.count_if(F.col("_reason").isNotNull()).alias("rejected"),
                         F.count_if(F.col("_late")).alias("late"),
