@@ -287,3 +287,22 @@ def test_components_of_a_long_chain(spark):
     df = spark.createDataFrame(edges, "node int, link string")
     got_labels = dict(tuple(r) for r in connected_components(df, "node", "link").collect())
     assert got_labels == {**{i: 0 for i in range(64)}, 100: 100, 101: 100}
+
+
+def test_hourly_message_rate(spark, data_root):
+    recs = records(data_root, "odd")
+    late = set()
+    for part in {r[0] for r in recs}:
+        best = None
+        for o, ts in sorted((o, ts) for p, o, ts, *_ in recs if p == part):
+            if best is not None and ts < best:
+                late.add((part, o))
+            best = ts if best is None else max(best, ts)
+    per_hour = collections.defaultdict(lambda: [0, 0, 0])
+    for p, o, ts, _, _, _, reason in recs:
+        cell = per_hour[ts.replace(minute=0, second=0, microsecond=0)]
+        cell[0] += 1
+        cell[1] += reason is not None
+        cell[2] += (p, o) in late
+    expected = [(h, *c) for h, c in per_hour.items()]
+    assert model.norm_rows(got(spark, data_root, "odd", "stream_hourly_message_rate")) == model.norm_rows(expected)
