@@ -12,27 +12,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.sequences import arrival_numbers
 from starloom.operators.star import FACT_SALES, SALES_STAR, Star
 from starloom.streaming.star_stream import StarStore
 
 DEFAULT_BATCH_RECORDS = 10_000
 
 
-def arrival_numbers(df: DataFrame, order: list[str], partitions: int) -> DataFrame:
-    """Add ``_n``: the 0-based place of each row in ``order`` (which must be unique per row)."""
-    spread = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    tagged = spread.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}).checkpoint()
-    per_task = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    starts = per_task.select("_pid", "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_start"))
-    numbered = tagged.join(F.broadcast(starts), "_pid")
-    return numbered.withColumn("_n", F.col("_start") + F.col("_mid") - F.col("_first")) \
-        .drop("_pid", "_mid", "_first", "_start")
-
-
 class IntegrityError(RuntimeError):
     pass
 

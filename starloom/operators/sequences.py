@@ -77,3 +77,21 @@ def change_runs(df: DataFrame, key: str, order: str, time_col: str, value: str,
         F.col(time_col).alias("valid_from"),
         F.coalesce(F.col("_next_in"), F.col("_next_block")).alias("valid_to"),
     )
+
+
+def arrival_numbers(df: DataFrame, order: list[str], partitions: int) -> DataFrame:
+    """Add ``_n``: the 0-based place of each row in ``order`` (which must be unique per row).
+
+    No single task sees all rows: a range-partitioned sort spreads them, each
+    task counts its rows, and a running sum over one row per task (a size set
+    by ``partitions``, so it is broadcast) gives each task's first number. The
+    sorted rows are checkpointed so the numbering is computed once.
+    """
+    spread = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    tagged = spread.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}).checkpoint()
+    per_task = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_task.select("_pid", "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_start"))
+    numbered = tagged.join(F.broadcast(starts), "_pid")
+    return numbered.withColumn("_n", F.col("_start") + F.col("_mid") - F.col("_first")) \
+        .drop("_pid", "_mid", "_first", "_start")

@@ -7,7 +7,7 @@ partition they keep send order: files in order, records in order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -52,25 +52,27 @@ def publish_to_folder(spark: SparkSession, messages: DataFrame, folder: str,
                       partitions: int = DEFAULT_PARTITIONS) -> int:
     """Append (send_order, row_in_file, value) rows to a folder-backed topic; return the count.
 
-    Offsets continue after those already in the folder. A partition's offsets
-    are the running count of its files' records in send order (a window over
-    one row per file) plus the record's place in its file.
+    A message's offset is its place among its partition's messages in send
+    order, after the offsets already in the folder. Places come from one
+    distributed numbering of all messages in (partition, send order, record)
+    order, less the first number of each partition, so no task holds a whole
+    partition or the whole file list.
     """
+    from starloom.operators.sequences import arrival_numbers
+
     staged = _with_partition(messages, partitions)
-    per_file = staged.groupBy("msg_partition", "send_order").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("msg_partition").orderBy("send_order").rowsBetween(Window.unboundedPreceding, -1)
-    bases = per_file.withColumn("_base", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = arrival_numbers(staged, ["msg_partition", "send_order", "row_in_file"], tasks)
+    firsts = numbered.groupBy("msg_partition").agg(F.min("_n").alias("_first"))
     try:
         existing = spark.read.schema(TOPIC_SCHEMA).parquet(folder).groupBy("msg_partition").agg(
             (F.max("msg_offset") + 1).alias("_start"))
+        firsts = firsts.join(existing, "msg_partition", "left")
     except AnalysisException:
-        existing = None
-    placed = staged.join(bases, ["msg_partition", "send_order"])
-    if existing is not None:
-        placed = placed.join(F.broadcast(existing), "msg_partition", "left")
-    else:
-        placed = placed.withColumn("_start", F.lit(None).cast("bigint"))
-    offset = F.coalesce(F.col("_start"), F.lit(0)) + F.col("_base") + F.col("row_in_file") - 1
+        firsts = firsts.withColumn("_start", F.lit(None).cast("bigint"))
+    # One row per topic partition: a size set by the topic's configuration.
+    placed = numbered.join(F.broadcast(firsts), "msg_partition")
+    offset = F.coalesce(F.col("_start"), F.lit(0)) + F.col("_n") - F.col("_first")
     out = placed.select(
         "msg_partition", offset.cast("bigint").alias("msg_offset"), F.current_timestamp().alias("msg_timestamp"),
         F.lit(None).cast("string").alias("msg_key"), F.col("value").alias("msg_value"),

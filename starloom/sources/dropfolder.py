@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,13 +87,16 @@ def with_file_index(files: DataFrame) -> DataFrame:
 def select_files(files: DataFrame) -> DataFrame:
     """The selected files with file_index and send_order (1-based, code-point name order).
 
-    The order is numbered over the names alone, one row per file, and joined
-    back, so file bodies never gather in one task.
+    The order is numbered over the names alone, by a distributed sort, and
+    joined back, so neither the bodies nor the list of names gather in one task.
     """
+    from starloom.operators.sequences import arrival_numbers
+
     chosen = files.where(is_selected(F.col("file_name")))
-    order = chosen.select("file_name").distinct().withColumn(
-        "send_order", F.row_number().over(Window.orderBy("file_name")).cast("int")
-    )
+    names = chosen.select("file_name").distinct()
+    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = arrival_numbers(names, ["file_name"], partitions).select(
+        "file_name", (F.col("_n") + 1).cast("int").alias("send_order"))
     return chosen.join(order, "file_name").withColumn("file_index", file_index_from_name(F.col("file_name")))
 
 
