@@ -79,8 +79,10 @@ def change_runs(df: DataFrame, key: str, order: str, time_col: str, value: str,
     )
 
 
-def arrival_numbers(df: DataFrame, order: list[str], partitions: int) -> DataFrame:
-    """Add ``_n``: the 0-based place of each row in ``order`` (which must be unique per row).
+def arrival_numbers(df: DataFrame, order: list, partitions: int) -> DataFrame:
+    """Add ``_n``: the 0-based place of each row in ``order`` (column names or sort expressions).
+
+    Rows that tie on ``order`` get distinct, consecutive numbers in some order.
 
     No single task sees all rows: a range-partitioned sort spreads them, each
     task counts its rows, and a running sum over one row per task (a size set

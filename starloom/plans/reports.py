@@ -222,12 +222,28 @@ def category_month_growth(star: Star) -> DataFrame:
 
 
 def product_rank_in_category(star: Star) -> DataFrame:
-    """Products ranked by revenue within their category (ties share a rank; nulls rank last)."""
+    """Products ranked by revenue within their category (ties share a rank; nulls rank last).
+
+    A category may hold a large share of all products, so the rank is not a
+    window over the category: products are numbered by one distributed sort on
+    (category, revenue descending), and a product's rank is the first number of
+    its (category, revenue) group less the first number of its category, plus one.
+    """
+    from starloom.operators.sequences import arrival_numbers
+
     per_product = star.fact_sales.groupBy("product_id").agg(F.sum("sale_total_price").cast(REVENUE).alias("revenue"))
     products = star.dim_product.select("product_id", "product_category")
     joined = per_product.join(products, "product_id")
-    w = Window.partitionBy("product_category").orderBy(F.col("revenue").desc_nulls_last())
-    return joined.select("product_category", "product_id", "revenue", F.rank().over(w).cast("int").alias("rank"))
+    partitions = int(joined.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = arrival_numbers(
+        joined, [F.col("product_category").asc_nulls_first(), F.col("revenue").desc_nulls_last()], partitions)
+    ties = numbered.groupBy("product_category", "revenue").agg(F.min("_n").alias("_tie")).select(
+        F.col("product_category").alias("_tc"), F.col("revenue").alias("_tr"), "_tie")
+    starts = ties.groupBy("_tc").agg(F.min("_tie").alias("_cat")).withColumnRenamed("_tc", "_sc")
+    same_tie = F.col("product_category").eqNullSafe(F.col("_tc")) & F.col("revenue").eqNullSafe(F.col("_tr"))
+    ranked = numbered.join(ties, same_tie).join(starts, F.col("product_category").eqNullSafe(F.col("_sc")))
+    return ranked.select(
+        "product_category", "product_id", "revenue", (F.col("_tie") - F.col("_cat") + 1).cast("int").alias("rank"))
 
 
 def cohort_retention(fact: DataFrame) -> DataFrame:
