@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.workspace import reliable_checkpoint
+
 MAX_ROUNDS = 1000
 
 
@@ -24,8 +26,8 @@ def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int
 
     ``edges`` holds distinct (node, link) pairs. Returns (node, label).
     """
-    edges = edges.select(node, link).distinct().checkpoint()
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
+    edges = reliable_checkpoint(edges.select(node, link).distinct())
+    labels = reliable_checkpoint(edges.select(node).distinct().withColumn("label", F.col(node)))
     for _ in range(max_rounds):
         link_labels = edges.join(labels, node).groupBy(link).agg(F.min("label").alias("link_label"))
         offered = edges.join(link_labels, link).groupBy(node).agg(F.min("link_label").alias("offered"))
@@ -36,9 +38,9 @@ def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int
         # Pointer jumping: a label is itself a node of the same component, so take its label too.
         # Chains of shared e-mails then shrink by half each round instead of by one link.
         hop = stepped.select(F.col(node).alias("label"), F.col("label").alias("_hop"))
-        updated = stepped.join(hop, "label", "left").select(
+        updated = reliable_checkpoint(stepped.join(hop, "label", "left").select(
             node, F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"), "_old",
-        ).checkpoint()
+        ))
         labels = updated.select(node, "label")
         if updated.where(F.col("label") < F.col("_old")).isEmpty():
             return labels

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starloom.operators.sequences import arrival_numbers
 from starloom.operators.star import FACT_SALES, SALES_STAR, Star
 from starloom.streaming.star_stream import StarStore
+from starloom.workspace import reliable_checkpoint
 
 DEFAULT_BATCH_RECORDS = 10_000
 
@@ -78,7 +79,7 @@ def load_in_batches(spark: SparkSession, records: DataFrame, store: StarStore,
     order = [f"_order.{f}" for f in records.schema["_order"].dataType.fieldNames()]
     keyed = records.withColumns({f"_o{i}": F.col(c) for i, c in enumerate(order)})
     numbered = arrival_numbers(keyed, [f"_o{i}" for i in range(len(order))], partitions)
-    numbered = numbered.withColumn("_batch_no", F.floor(F.col("_n") / F.lit(batch_records))).checkpoint()
+    numbered = reliable_checkpoint(numbered.withColumn("_batch_no", F.floor(F.col("_n") / F.lit(batch_records))))
     batches = numbered.agg(F.max("_batch_no")).first()[0]
     for k in range(0 if batches is None else int(batches) + 1):
         if store.log.is_committed(k):

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.workspace import reliable_checkpoint
+
 BLOCK = "_blk"
 
 
@@ -90,7 +92,8 @@ def arrival_numbers(df: DataFrame, order: list, partitions: int) -> DataFrame:
     sorted rows are checkpointed so the numbering is computed once.
     """
     spread = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-    tagged = spread.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}).checkpoint()
+    tagged = reliable_checkpoint(
+        spread.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}))
     per_task = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     starts = per_task.select("_pid", "_first", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_start"))

@@ -26,3 +26,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/starloom/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the session's checkpoint folder.
+
+    ``DataFrame.checkpoint`` uses the SparkContext's folder; when only the
+    session option names one, the context is pointed at that same folder.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        sc.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint()
