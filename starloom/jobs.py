@@ -247,16 +247,25 @@ def reject_bad_records(spark, tables_dir, quarantine_dir: str | None = None):
 
 
 def star_table_counts(spark, tables_dir):
-    """Row counts of the seven loaded tables and of the rejected records."""
-    from functools import reduce
-    from pyspark.sql import functions as F
+    """Row counts of the seven loaded tables and of the rejected records.
 
-    star, records = staged_star(spark, tables_dir)
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-             for name, df in star.items()]
-    rejected = records.where(F.col("_reason").isNotNull()).select("msg_partition", "msg_offset").distinct()
-    parts.append(rejected.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("rejected").alias("table_name"), "rows"))
-    return reduce(DataFrame.unionByName, parts)
+    A table has one row per key that some loadable record names, so each count
+    is a distinct count of that key over loadable records; all eight come from
+    one aggregation over one decoding of the topic. Rejected records are
+    excluded by a condition inside each count, not by a filter.
+    """
+    from pyspark.sql import functions as F
+    from starloom.operators.star import SALES_STAR
+
+    records = topic_records(topic(spark, tables_dir))
+    ok = F.col("_reason").isNull()
+    counts = [F.count_distinct(F.when(ok, F.col(dict((n, src) for n, src, _ in spec.columns)[spec.key[0]])))
+              .alias(spec.name) for spec in SALES_STAR]
+    counts.append(F.count_distinct(F.when(~ok, F.struct("msg_partition", "msg_offset"))).alias("rejected"))
+    totals = records.agg(*counts)
+    names = [s.name for s in SALES_STAR] + ["rejected"]
+    pairs = ", ".join(f"'{n}', `{n}`" for n in names)
+    return totals.selectExpr(f"stack({len(names)}, {pairs}) AS (table_name, rows)")
 
 
 def undated_sales(spark, tables_dir):
