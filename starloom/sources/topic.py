@@ -132,10 +132,15 @@ def json_decode(topic: DataFrame) -> DataFrame:
     malformed JSON are left out (they are rejects). A repeated field name takes
     the last value; other fields are ignored; text is kept exactly.
     """
-    parsed = with_parsed(topic)
-    return parsed.where(~F.col("_null_value") & ~F.col("_malformed")).selectExpr(
-        "msg_partition", "msg_offset", "msg_timestamp", *decoded_field_sqls()
+    cols = ["msg_partition", "msg_offset", "msg_timestamp", "_null_value", "_malformed", *MESSAGE_FIELDS]
+    decoded = with_parsed(topic).selectExpr(
+        "msg_partition", "msg_offset", "msg_timestamp", "_null_value", "_malformed", *decoded_field_sqls()
     )
+    # A filter on decoded columns would be pushed under the decoding and decode again for
+    # every column it reads. Passing the row through a one-row generator keeps the filter
+    # above it, so each message is decoded once.
+    fenced = decoded.select(F.inline(F.array(F.struct(*cols))))
+    return fenced.where(~F.col("_null_value") & ~F.col("_malformed")).drop("_null_value", "_malformed")
 
 
 def nul_in_fields_sql(fields: tuple[str, ...] = SALE_FIELDS) -> str:
