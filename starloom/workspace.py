@@ -2,7 +2,8 @@
 
 Folders live under the session's ``spark.checkpoint.dir``, the shared folder a
 cluster names for reliable checkpoints, so every executor sees them and they
-survive the loss of any one machine. Each run takes a fresh sub-folder.
+survive the loss of any one machine. Where none is named, they live in the
+warehouse folder, which a cluster shares as well. Each run takes a fresh sub-folder.
 """
 
 from __future__ import annotations
@@ -13,13 +14,11 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; jobs that write need one to be configured."""
+    """The session's checkpoint folder, or one in its warehouse where none is configured."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jvm_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jvm_dir.get() if jvm_dir.isDefined() else None
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        root = jvm_dir.get() if jvm_dir.isDefined() else f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
     return root.rstrip("/")
 
 

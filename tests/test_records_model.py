@@ -280,13 +280,26 @@ def test_merge_into_stored(spark, data_root, tmp_path):
         assert set(merged[key].dropna()) == new_keys | stored_keys, name
 
 
-def test_components_of_a_long_chain(spark):
+def test_components_of_a_long_chain(spark, monkeypatch):
+    from starloom.operators import clusters
+    rounds = []
+    checkpoint = clusters.reliable_checkpoint
+    monkeypatch.setattr(clusters, "reliable_checkpoint", lambda df: rounds.append(1) or checkpoint(df))
+    # A made-up path 0, 1099, 1098, ... 1, a separate pair, links of a node to itself and links without an end.
+    path = [0, *range(1099, 0, -1)]
+    links = [*zip(path, path[1:]), (5001, 5000), (5001, 5001), (7, 7), (None, 3), (3, None)]
+    df = spark.createDataFrame(links, "x long, y long")
+    assert dict(map(tuple, clusters.component_labels(df).collect())) == {
+        **{i: 0 for i in range(1100)}, 5000: 5000, 5001: 5000}
+    assert len(rounds) <= 20
+
+
+def test_components_through_shared_values(spark):
     from starloom.operators.clusters import connected_components
-    # A made-up chain 0-1-2-...-63 linked through shared values, plus a separate pair.
-    edges = [(i, f"l{i}") for i in range(64)] + [(i + 1, f"l{i}") for i in range(63)] + [(100, "x"), (101, "x")]
+    edges = [(i, f"l{i}") for i in range(9)] + [(i + 1, f"l{i}") for i in range(8)] + [(100, "x"), (101, "x"), (7, None), (200, "y")]
     df = spark.createDataFrame(edges, "node int, link string")
-    got_labels = dict(tuple(r) for r in connected_components(df, "node", "link").collect())
-    assert got_labels == {**{i: 0 for i in range(64)}, 100: 100, 101: 100}
+    labels = dict(map(tuple, connected_components(df, "node", "link").collect()))
+    assert labels == {**{i: 0 for i in range(9)}, 100: 100, 101: 100, 200: 200}
 
 
 def test_hourly_message_rate(spark, data_root):
