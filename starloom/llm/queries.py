@@ -9,13 +9,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontamination, mixing, quality_rules, secret_scan, simhash
+from starloom.llm import decontamination, language_id, line_quality, mixing, quality_rules, secret_scan, simhash, token_counts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _held_out() -> Column:
+    """One document in five, by a checksum of its id: nothing is learnt from these."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document would be labelled good, learnt from the labels of the documents not held out."""
+    docs = _table(spark, tables_dir, "documents")
+    model = line_quality.learn(docs, _table(spark, tables_dir, "labels").where(~_held_out()))
+    return docs.select("doc_id", _held_out().alias("held_out"), line_quality.quality_score(F.col("text"), model).alias("score")).select(
+        "*", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learnt from the labelled texts of the documents not held out."""
+    docs = _table(spark, tables_dir, "documents")
+    profiles = language_id.learn_profiles(docs.where(~_held_out()).select("doc_id", "text", "lang"))
+    return docs.select("doc_id", _held_out().alias("held_out"), language_id.language(F.col("text"), profiles).alias("_l")).select(
+        "doc_id", "held_out", "_l.*")
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens each document has under the unigram model of a public vocabulary."""
+    return token_counts.count_tokens(_table(spark, tables_dir, "documents"), token_counts.read_ranks())
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint over three-word shingles and the smallest doc_id of its near-duplicate group."""
     return simhash.near_duplicate_groups(_table(spark, tables_dir, "documents"), shingle_words=3, max_bits=3)
