@@ -52,6 +52,10 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.leaked_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
 
 
+def _of_kinds(spans: Column, *kinds: str) -> Column:
+    return F.filter(spans, lambda span: span["kind"].isin(*kinds))
+
+
 def _span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -62,8 +66,8 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = F.col("secrets")
     return secret_scan.find_secrets(_table(spark, tables_dir, "documents")).select(
         "doc_id",
-        *[F.size(F.filter(found, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in kinds],
-        F.sha2(_span_text(F.filter(found, lambda s: s["kind"].isin(*kinds))).cast("binary"), 256).alias("base_sha256"),
+        *[F.size(_of_kinds(found, kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(_span_text(_of_kinds(found, *kinds)).cast("binary"), 256).alias("base_sha256"),
         _span_text(found).alias("spans"))
 
 
