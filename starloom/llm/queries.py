@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontamination, language_id, line_quality, mixing, quality_rules, secret_scan, simhash, token_counts
+from starloom.llm import decontamination, language_id, line_quality, main_text, mixing, quality_rules, secret_scan, simhash, token_counts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,6 +52,11 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.leaked_items(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page and its length in code points."""
+    return main_text.main_texts(_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def _of_kinds(spans: Column, *kinds: str) -> Column:
     return F.filter(spans, lambda span: span["kind"].isin(*kinds))
 
