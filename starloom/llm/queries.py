@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontamination, language_id, line_quality, main_text, mixing, quality_rules, secret_scan, simhash, token_counts
+from starloom.llm import decontamination, language_id, line_quality, main_text, mixing, quality_rules, repeated_text, secret_scan, simhash, token_counts
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,6 +37,12 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "held_out", "_l.*")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and a digest of what remains."""
+    return repeated_text.remove_repeated_text(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many tokens each document has under the unigram model of a public vocabulary."""
     return token_counts.count_tokens(_table(spark, tables_dir, "documents"), token_counts.read_ranks())
