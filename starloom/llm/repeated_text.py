@@ -31,7 +31,7 @@ from xxhash import xxh64_intdigest
 from starloom.operators.staging import stage
 
 MATCH_BYTES = 50
-GRAM_BYTES = 12
+GRAM_BYTES = 24  # long enough that few grams are common by chance, short enough that few are smallest
 BUCKET_BYTES = 2 << 20
 _CHUNK = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15
@@ -40,10 +40,11 @@ _FACTOR = 0x9E3779B97F4A7C15
 def _smallest_grams(text: np.ndarray) -> np.ndarray:
     """For each window of MATCH_BYTES the smallest hash of its grams."""
     one, two_on, four_on = (np.uint64(pow(_FACTOR, n, 1 << 64)) for n in (1, 2, 4))
+    eight_on = np.uint64(pow(_FACTOR, 8, 1 << 64))
     two = text[:-1] * one + text[1:]
     four = two[:-2] * two_on + two[2:]
     eight = four[:-4] * four_on + four[4:]
-    hashes = eight[:-4] * four_on + four[8:]  # of GRAM_BYTES bytes
+    hashes = (eight[:-16] * eight_on + eight[8:-8]) * eight_on + eight[16:]  # of GRAM_BYTES bytes
     hashes ^= hashes >> np.uint64(31)
     hashes *= one
     hashes ^= hashes >> np.uint64(29)
