@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import col_of, ident, strip_controls_sql
 
 # month '/' day '/' year: month and day are digit runs (leading zeros allowed), the year four digits.
-MDY = r"^([0-9]{1,19})/([0-9]{1,19})/([0-9]{4})\z"
+MDY = r"^0*([0-9]{1,2})/0*([0-9]{1,2})/([0-9]{4})\z"
 DEFAULT_DATE_SQL = "DATE'1970-01-01'"
 
 
@@ -19,9 +19,9 @@ def date_part_sqls(stripped: str) -> tuple[str, str, str]:
 
 def sale_date_sql(m: str, d: str, y: str) -> str:
     """Date from month, day and year; days past the month's end clamp to its last day.
-    Anything invalid (no match, month 13, day 32, year 0) gives 1970-01-01."""
+    Anything invalid (no match, month 13, day 32) gives 1970-01-01."""
     return (
-        f"CASE WHEN {m} BETWEEN 1 AND 12 AND {d} BETWEEN 1 AND 31 AND {y} >= 1 "
+        f"CASE WHEN {m} BETWEEN 1 AND 12 AND {d} BETWEEN 1 AND 31 "
         f"THEN make_date({y}, {m}, least({d}, day(last_day(make_date({y}, {m}, 1))))) "
         f"ELSE {DEFAULT_DATE_SQL} END"
     )

@@ -66,5 +66,6 @@ def strict_record_id(c: Column | str) -> Column:
 
 
 def global_sale_id(file_index: Column | str, record_id: Column | str) -> Column:
-    """file_index * 1,000,000 + the strict record id: per-file ids made global."""
-    return col_of(file_index).cast("bigint") * F.lit(FILE_ID_STRIDE) + strict_record_id(record_id)
+    """file_index * 1,000,000 + the strict record id: per-file ids made global. A sum past the greatest bigint stays there."""
+    total = F.try_add(col_of(file_index).cast("bigint") * F.lit(FILE_ID_STRIDE), strict_record_id(record_id))
+    return F.coalesce(total, F.lit(2**63 - 1))

@@ -381,12 +381,12 @@ def stream_file_message_counts(spark, tables_dir):
 
 def stream_hourly_message_rate(spark, tables_dir):
     from starloom.streaming import topic_streams
-    return topic_streams.read_hourly(_monitor(spark, tables_dir, (topic_streams.HOURLY,)))
+    return topic_streams.read_hourly(_monitor(spark, tables_dir, (topic_streams.RATES,)))
 
 
 def stream_late_messages(spark, tables_dir):
     from starloom.streaming import topic_streams
-    return topic_streams.read_late(_monitor(spark, tables_dir, (topic_streams.LATE,)))
+    return topic_streams.read_late(_monitor(spark, tables_dir, ()))
 
 
 def _star_stream(spark, tables_dir, with_daily: bool = False):

@@ -292,7 +292,8 @@ def age_band_order_value(star: Star) -> DataFrame:
 def rating_band_sales(star: Star) -> DataFrame:
     per_product = product_revenue(star.fact_sales)
     rating = F.col("product_rating")
-    band = F.when(~F.isnan(rating) & (F.abs(rating) != F.lit(float("inf"))), F.floor(rating).cast("int"))
+    floor = F.greatest(F.lit(-2**31), F.least(F.lit(2**31 - 1), F.floor(rating)))  # saturates, as integer fields do
+    band = F.when(~F.isnan(rating) & (F.abs(rating) != F.lit(float("inf"))), floor.cast("int"))
     products = star.dim_product.select("product_id", band.alias("band"))
     return per_product.join(products, "product_id").groupBy("band").agg(*combined_measures())
 

@@ -45,7 +45,7 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str,
         .option("kafka.enable.idempotence", "true")
         .save()
     )
-    return messages.count()
+    return sent
 
 
 def publish_to_folder(spark: SparkSession, messages: DataFrame, folder: str,
@@ -63,6 +63,8 @@ def publish_to_folder(spark: SparkSession, messages: DataFrame, folder: str,
     staged = _with_partition(messages, partitions)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbered = arrival_numbers(staged, ["msg_partition", "send_order", "row_in_file"], tasks)
+    # Times grow with the send order over all partitions, so whoever orders by time sees the messages as sent.
+    sent, rows = numbered.agg(F.count(F.lit(1)), F.max("row_in_file") + 1).first()
     firsts = numbered.groupBy("msg_partition").agg(F.min("_n").alias("_first"))
     try:
         existing = spark.read.schema(TOPIC_SCHEMA).parquet(folder).groupBy("msg_partition").agg(
@@ -74,7 +76,9 @@ def publish_to_folder(spark: SparkSession, messages: DataFrame, folder: str,
     placed = numbered.join(F.broadcast(firsts), "msg_partition")
     offset = F.coalesce(F.col("_start"), F.lit(0)) + F.col("_n") - F.col("_first")
     out = placed.select(
-        "msg_partition", offset.cast("bigint").alias("msg_offset"), F.current_timestamp().alias("msg_timestamp"),
+        "msg_partition", offset.cast("bigint").alias("msg_offset"), F.timestamp_micros(
+            F.unix_micros(F.current_timestamp()) + F.col("send_order").cast("bigint") * F.lit(rows or 1) + F.col("row_in_file")
+        ).alias("msg_timestamp"),
         F.lit(None).cast("string").alias("msg_key"), F.col("value").alias("msg_value"),
     )
     out.write.mode("append").parquet(folder)

@@ -110,6 +110,7 @@ def require_files(selected: DataFrame) -> DataFrame:
 def _rows(body: str) -> Iterator[list[str]]:
     if body.startswith(BOM):
         body = body[1:]
+    csv.field_size_limit(2**31 - 1)  # a cell may be as long as its file
     for row in csv.reader(io.StringIO(body, newline="")):
         if row:
             yield row

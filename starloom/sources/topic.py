@@ -99,6 +99,17 @@ def _parsed(value: Column) -> Column:
     return F.from_json(value, MESSAGE_SCHEMA, _JSON_OPTIONS)
 
 
+def _is_array_sql(value: str) -> str:
+    """Whether text that is no object is one whole JSON array, repeated names inside it allowed.
+
+    The text is read as the value of a field and as the only item of an array: nothing but a single value fits both.
+    """
+    options = "map('mode', 'PERMISSIVE', 'columnNameOfCorruptRecord', '_bad')"
+    field = f"from_json(concat('{{\"v\":', {value}, '}}'), 'v STRING, _bad STRING', {options})"
+    item = f"from_json(concat('[', {value}, ']'), 'ARRAY<STRING>')"
+    return f"(ltrim({value}) LIKE '[%' AND {field}._bad IS NULL AND coalesce(size({item}) = 1, false))"
+
+
 def with_parsed(topic: DataFrame) -> DataFrame:
     """Add the decoded message struct ``_msg`` and the reject-relevant flags.
 
@@ -106,13 +117,14 @@ def with_parsed(topic: DataFrame) -> DataFrame:
     JSON text. Blank text and valid non-objects (null, 42, [1]) are not
     malformed; they decode as an object with no fields. A value is malformed
     when the strict JSON reader flags it and it is not a valid JSON value at
-    all (``try_parse_json``, which on its own would reject repeated names).
+    all (``try_parse_json``, which on its own would reject repeated names, or an array that holds some).
     """
     parsed = topic.withColumn("_msg", _parsed(F.col("msg_value")))
     return parsed.selectExpr(
         "*",
         "msg_value IS NULL AS _null_value",
-        f"msg_value IS NOT NULL AND _msg.{_CORRUPT} IS NOT NULL AND try_parse_json(msg_value) IS NULL AS _malformed",
+        f"msg_value IS NOT NULL AND _msg.{_CORRUPT} IS NOT NULL AND try_parse_json(msg_value) IS NULL "
+        f"AND NOT {_is_array_sql('msg_value')} AS _malformed",
     )
 
 

@@ -64,8 +64,9 @@ class BatchLog:
 
     def read(self, name: str, also: int | None = None, without: int | None = None,
              keep_batch: bool = False, committed: list[str] | None = None,
-             only: int | None = None) -> DataFrame | None:
-        """Rows of committed batches of ``name``; None when nothing was written yet.
+             only: int | None = None, empty: str | None = None) -> DataFrame | None:
+        """Rows of committed batches of ``name``; where none was written yet, no rows with the
+        columns that ``empty`` names, or None without it.
 
         ``also`` adds one uncommitted batch of this writer (the batch being
         written); ``without`` leaves one batch out (the batch being replayed);
@@ -83,6 +84,6 @@ class BatchLog:
         try:
             df = self.spark.read.parquet(f"{self.root}/{name}")
         except AnalysisException:
-            return None
+            return None if empty is None else self.spark.createDataFrame([], empty)
         df = df.where(F.col(BATCH_COL).isin(sorted(keys)))
         return df if keep_batch else df.drop(BATCH_COL)

@@ -22,6 +22,7 @@ from starloom.operators.star import DIMENSIONS, FACT_SALES, SALES_STAR, SPECS, S
 from starloom.streaming.batchlog import BatchLog
 
 QUARANTINE = "quarantine"
+TOPIC_REJECTS = "msg_partition int, msg_offset bigint, msg_timestamp timestamp, reason string, msg_value string"
 QUARANTINE_COLUMNS = ("msg_partition", "msg_offset", "msg_timestamp", "reason", "msg_value")
 
 
@@ -64,9 +65,10 @@ class StarStore:
         committed = self.log.committed()
         return Star(**{s.name: self.table(s.name, committed=committed) for s in SALES_STAR})
 
-    def quarantine(self) -> DataFrame | None:
-        rows = self.log.read(QUARANTINE)
-        return None if rows is None else rows.dropDuplicates(["msg_partition", "msg_offset"])
+    def quarantine(self) -> DataFrame:
+        """The rejected records, each once: by position if they came from a topic, else by file and row."""
+        rows = self.log.read(QUARANTINE, empty=TOPIC_REJECTS)
+        return rows.dropDuplicates([c for c in ("msg_partition", "msg_offset", "file_name", "row_in_file") if c in rows.columns])
 
 
 def star_batch_loader(store: StarStore, to_records: Callable[[DataFrame], DataFrame],
@@ -81,6 +83,8 @@ def star_batch_loader(store: StarStore, to_records: Callable[[DataFrame], DataFr
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        if store.log.is_committed(batch_id):
+            return  # stopped between this store's commit and the stream's own: the tables are complete and visible
         records = to_records(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejects = quarantine(records) if quarantine is not None else None

@@ -1,12 +1,11 @@
 """Streams over the raw topic: archive, running counts per file, hourly rates and late records.
 
-All of them see each (msg_partition, msg_offset) once. Within a micro-batch,
-copies are dropped by position; across batches, each partition's highest
-committed offset is kept as a small state table (one row per topic partition
-and batch) and records at or below it are skipped, relying on the topic
-delivering each partition in offset order. The same state carries each
-partition's latest timestamp so far, from which later batches tell late
-records. No watermark applies: late records are never dropped.
+All of them see each (msg_partition, msg_offset) once, in whatever order the
+topic's files bring them. The positions seen are kept as a narrow table, and a
+micro-batch is checked against those of its own offset range only: none, where
+a partition arrives in order. Whether a record is late depends on all records
+with lower offsets, some of which may come in a later batch, so lateness is derived
+from the positions when it is read. No watermark applies: late records are never dropped.
 """
 
 from __future__ import annotations
@@ -22,13 +21,14 @@ from starloom.operators.sequences import prior_running_max
 from starloom.streaming.batchlog import BatchLog
 
 POSITION = ["msg_partition", "msg_offset"]
-OFFSETS = "_offsets"
+POSITIONS = "positions"
 ARCHIVE = "archive"
 FILE_COUNTS = "file_counts"
 FILE_SALE_IDS = "file_sale_ids"
-HOURLY = "hourly"
-LATE = "late"
-ALL_OUTPUTS = (ARCHIVE, FILE_COUNTS, HOURLY, LATE)
+RATES = "rates"
+ALL_OUTPUTS = (ARCHIVE, FILE_COUNTS, RATES)
+ARCHIVE_COLUMNS = "msg_partition int, msg_offset bigint, msg_timestamp timestamp, msg_value string, arrival_date date"
+POSITION_COLUMNS = "msg_partition int, msg_offset bigint, msg_timestamp timestamp, rejected boolean"
 
 
 def utc_date(ts):
@@ -41,31 +41,23 @@ def utc_hour(ts):
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
 
 
-def new_positions(log: BatchLog, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame | None]:
-    """The batch's records not seen before, each position once, and the partition state so far.
-
-    The state has one row per topic partition, a number bounded by the
-    topic's configuration, so it is broadcast to the batch.
-    """
+def new_positions(log: BatchLog, batch: DataFrame, batch_id: int) -> DataFrame:
+    """The batch's records at positions not seen before, each position once."""
     positions = batch.dropDuplicates(POSITION)
-    state = log.read(OFFSETS, without=batch_id)
-    if state is None:
-        return positions, None
-    seen = state.groupBy("msg_partition").agg(
-        F.max("max_offset").alias("_seen_offset"), F.max("max_timestamp").alias("_seen_ts")
-    )
-    fresh = positions.join(F.broadcast(seen), "msg_partition", "left").where(
-        F.col("_seen_offset").isNull() | (F.col("msg_offset") > F.col("_seen_offset"))
-    )
-    return fresh.drop("_seen_offset", "_seen_ts"), seen
+    seen = log.read(POSITIONS, without=batch_id)
+    low, high = batch.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    if seen is None or low is None:
+        return positions
+    return positions.join(seen.where(F.col("msg_offset").between(low, high)).select(*POSITION), POSITION, "left_anti")
 
 
 def topic_monitor(log: BatchLog, outputs: tuple[str, ...] = ALL_OUTPUTS):
     """A ``foreachBatch`` function that writes the chosen monitor outputs for each micro-batch."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh, seen = new_positions(log, batch, batch_id)
-        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        if log.is_committed(batch_id):
+            return
+        fresh = new_positions(log, batch, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if ARCHIVE in outputs:
                 log.write(ARCHIVE, fresh.withColumn("arrival_date", utc_date(F.col("msg_timestamp"))), batch_id,
@@ -79,26 +71,11 @@ def topic_monitor(log: BatchLog, outputs: tuple[str, ...] = ALL_OUTPUTS):
                 counts = recs.groupBy("stream_file_index").agg(F.count_if("_ok").alias("records"))
                 log.write(FILE_COUNTS, counts.where(F.col("records") > 0), batch_id)
                 log.write(FILE_SALE_IDS, recs.distinct().where("_ok").drop("_ok"), batch_id)
-            if HOURLY in outputs or LATE in outputs:
-                flagged = _late_flags(fresh, seen).persist(StorageLevel.MEMORY_AND_DISK)
-                if LATE in outputs:
-                    late = flagged.where(F.col("_late"))
-                    lateness = (F.unix_micros("_prior") - F.unix_micros("msg_timestamp")) / F.lit(1_000_000.0)
-                    log.write(LATE, late.select("msg_partition", "msg_offset", "msg_timestamp",
-                                                lateness.alias("lateness_seconds")), batch_id)
-                if HOURLY in outputs:
-                    typed = topic_records(flagged.select(*POSITION, "msg_timestamp", "msg_value", "_late"), keep=("_late",))
-                    hourly = typed.groupBy(utc_hour(F.col("msg_timestamp")).alias("hour_start")).agg(
-                        F.count(F.lit(1)).alias("records"),
-                        F.count_if(F.col("_reason").isNotNull()).alias("rejected"),
-                        F.count_if(F.col("_late")).alias("late"),
-                    )
-                    log.write(HOURLY, hourly, batch_id)
-                flagged.unpersist()
-            state = fresh.groupBy("msg_partition").agg(
-                F.max("msg_offset").alias("max_offset"), F.max("msg_timestamp").alias("max_timestamp")
-            )
-            log.write(OFFSETS, state, batch_id)
+            if RATES in outputs:
+                checked = topic_records(fresh).withColumn("rejected", F.col("_reason").isNotNull())
+            else:
+                checked = fresh.withColumn("rejected", F.lit(None).cast("boolean"))
+            log.write(POSITIONS, checked.select(*POSITION, "msg_timestamp", "rejected"), batch_id)
             log.commit(batch_id)
         finally:
             fresh.unpersist()
@@ -106,36 +83,37 @@ def topic_monitor(log: BatchLog, outputs: tuple[str, ...] = ALL_OUTPUTS):
     return process
 
 
-def _late_flags(fresh: DataFrame, seen: DataFrame | None) -> DataFrame:
+def with_latest_before(positions: DataFrame) -> DataFrame:
     """Add ``_prior`` (latest timestamp at lower offsets of the partition) and ``_late``."""
     block = F.floor(F.col("msg_offset") / F.lit(OFFSET_BLOCK))
-    scanned = prior_running_max(fresh, ["msg_partition"], "msg_offset", "msg_timestamp", block, out="_prior")
-    if seen is not None:
-        scanned = scanned.join(F.broadcast(seen.select("msg_partition", "_seen_ts")), "msg_partition", "left") \
-            .withColumn("_prior", F.greatest("_prior", "_seen_ts")).drop("_seen_ts")
+    scanned = prior_running_max(positions, ["msg_partition"], "msg_offset", "msg_timestamp", block, out="_prior")
     return scanned.withColumn("_late", F.coalesce(F.col("msg_timestamp") < F.col("_prior"), F.lit(False)))
 
 
 def read_archive(log: BatchLog) -> DataFrame:
-    return log.read(ARCHIVE)
+    return log.read(ARCHIVE, empty=ARCHIVE_COLUMNS)
 
 
 def read_file_counts(log: BatchLog) -> DataFrame:
-    counts = log.read(FILE_COUNTS).groupBy("stream_file_index").agg(F.sum("records").cast("bigint").alias("records"))
-    ids = log.read(FILE_SALE_IDS).groupBy("stream_file_index").agg(F.count_distinct("sale_id").alias("sale_ids"))
+    counts = log.read(FILE_COUNTS, empty="stream_file_index bigint, records bigint").groupBy("stream_file_index").agg(F.sum("records").cast("bigint").alias("records"))
+    ids = log.read(FILE_SALE_IDS, empty="stream_file_index bigint, sale_id bigint").groupBy("stream_file_index").agg(F.count_distinct("sale_id").alias("sale_ids"))
     return counts.join(ids, counts["stream_file_index"].eqNullSafe(ids["stream_file_index"]), "left").select(
         counts["stream_file_index"], "records", F.coalesce(F.col("sale_ids"), F.lit(0)).cast("bigint").alias("sale_ids")
     )
 
 
 def read_hourly(log: BatchLog) -> DataFrame:
-    return log.read(HOURLY).groupBy("hour_start").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("records", "rejected", "late")]
-    )
+    """Records, rejected and late records by UTC hour of record time."""
+    flagged = with_latest_before(log.read(POSITIONS, empty=POSITION_COLUMNS))
+    return flagged.groupBy(utc_hour(F.col("msg_timestamp")).alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_if("rejected").alias("rejected"), F.count_if("_late").alias("late"))
 
 
 def read_late(log: BatchLog) -> DataFrame:
-    return log.read(LATE)
+    """Late records and by how many seconds."""
+    lateness = (F.unix_micros("_prior") - F.unix_micros("msg_timestamp")) / F.lit(1_000_000.0)
+    return with_latest_before(log.read(POSITIONS, empty=POSITION_COLUMNS)).where("_late").select(
+        *POSITION, "msg_timestamp", lateness.alias("lateness_seconds"))
 
 
 def monitor_topic(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,

@@ -94,3 +94,24 @@ def test_global_sale_id(spark):
     df = spark.createDataFrame(rows, "f int, i string")
     got = [r[0] for r in df.select(global_sale_id(F.col("f"), F.col("i"))).collect()]
     assert got == [3000007, 3000007, 3000000, 3000000, 3000000, 4000007, 7, 3000000, 3000000]
+
+
+def test_values_at_the_edges(spark):
+    from pyspark.sql import functions as F
+
+    from starloom.functions.dates import parse_sale_date
+    from starloom.functions.keys import global_sale_id
+    from starloom.sources.dropfolder import _rows
+    from starloom.sources.topic import with_parsed
+
+    zeros = "0" * 30
+    dates = spark.createDataFrame([(f"{zeros}5/{zeros}14/2021",), ("2/30/0000",), ("123/1/2021",)], "d string")
+    assert [r[0] for r in dates.select(F.date_format(parse_sale_date("d"), "yyyy-MM-dd")).collect()][::2] == ["2021-05-14", "1970-01-01"]
+    assert dates.where(F.year(parse_sale_date("d")) == 0).count() == 1
+    ids = spark.createDataFrame([(7, str(2**63 - 1)), (7, "5")], "f int, i string")
+    assert [r[0] for r in ids.select(global_sale_id("f", "i")).collect()] == [2**63 - 1, 7_000_005]
+    assert next(_rows("x" * 200_000)) == ["x" * 200_000]
+    values = {'[{"a":1,"a":2}]': False, '[1]': False, '[{"a":1,"a":2}] x': True, '[{"a":1,"a":2}], [3]': True, "[{'a'": True,
+              '{"a":1,"a":2}': False, '[{"a":1,"a":2}]]': True}
+    topic = spark.createDataFrame([(v,) for v in values], "msg_value string")
+    assert dict(map(tuple, with_parsed(topic).select("msg_value", "_malformed").collect())) == values

@@ -108,3 +108,31 @@ def test_compacted_store_equals_source(spark, odd_dir, split_topic, tmp_path):
     assert len(compacted.log.committed()) == 1
     for s in SALES_STAR:
         assert _table_rows(compacted.table(s.name)) == _table_rows(store.table(s.name)), s.name
+
+
+def test_topic_monitor_with_offsets_out_of_order_and_a_restart(spark, odd_dir, tmp_path):
+    """Files whose offsets go down, and a stop between them, give what one batch gives."""
+    rows = jobs.topic(spark, odd_dir).toPandas().sort_values(["msg_offset", "msg_partition"], ascending=False)
+    size = len(rows) // 3 + 1
+    one, many, first = tmp_path / "one", tmp_path / "many", tmp_path / "first"
+    for folder in (one, many):
+        folder.mkdir()
+    rows.to_parquet(one / "all.parquet", coerce_timestamps="us")
+    logs = []
+    for k in range(3):
+        rows[k * size:(k + 1) * size].to_parquet(many / f"{k}.parquet", coerce_timestamps="us")
+        log = topic_streams.monitor_topic(spark, read_topic_stream(spark, str(many)), str(first / "out"), str(first / "ckpt"))
+    logs = [log, topic_streams.monitor_topic(spark, read_topic_stream(spark, str(one)), str(tmp_path / "out"), str(tmp_path / "ckpt"))]
+    for read in (topic_streams.read_archive, topic_streams.read_file_counts, topic_streams.read_hourly, topic_streams.read_late):
+        several, single = (_table_rows(read(log)) for log in logs)
+        assert several == single and several
+
+
+def test_streams_without_rows_keep_their_columns(spark, tmp_path):
+    from starloom.streaming.batchlog import BatchLog
+    log = BatchLog(spark, str(tmp_path / "none"), "w")
+    assert topic_streams.read_late(log).columns == ["msg_partition", "msg_offset", "msg_timestamp", "lateness_seconds"]
+    for read in (topic_streams.read_archive, topic_streams.read_file_counts, topic_streams.read_hourly):
+        assert read(log).count() == 0
+    store = star_stream.StarStore(spark, str(tmp_path / "star"), "w")
+    assert store.quarantine().columns == ["msg_partition", "msg_offset", "msg_timestamp", "reason", "msg_value"]
