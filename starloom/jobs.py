@@ -9,6 +9,8 @@ the session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators import audit, clusters, fields_jobs, history, merge, quality
@@ -18,6 +20,8 @@ from starloom.plans import approx, reports
 from starloom.sources.topic import read_topic
 from starloom.workspace import new_run_dir
 
+log = logging.getLogger(__name__)
+
 
 def topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_topic(spark, f"{tables_dir}/sale_messages.parquet")
@@ -440,10 +444,31 @@ def csv_to_topic(spark, tables_dir, topic_dir: str | None = None):
     from starloom.sources import dropfolder
 
     msgs = dropfolder.with_json_value(dropfolder.message_records(_drop_files(spark, tables_dir)))
-    publish_to_folder(spark, msgs, topic_dir or new_run_dir(spark, "topic"))
+    log.info("%d messages sent", publish_to_folder(spark, msgs, topic_dir or new_run_dir(spark, "topic")))
     return msgs.select("file_name", "row_in_file", "stream_file_index", "stream_sale_id", "value")
 
 
+def load_star_through_topic(spark, tables_dir, root: str):
+    """Publish the drop folder's records to a new topic under ``root`` and load the star from that topic alone.
+
+    Returns the star's store. Run again with the same ``root``, it publishes the whole folder once more and loads on from
+    where the stream stopped.
+    """
+    from starloom.sinks.topic_sink import publish_to_folder
+    from starloom.sources import dropfolder
+    from starloom.sources.topic import read_topic_stream
+    from starloom.streaming.star_stream import load_topic_stream
+
+    messages = dropfolder.with_json_value(dropfolder.message_records(_drop_files(spark, tables_dir)))
+    log.info("%d messages sent", publish_to_folder(spark, messages, f"{root}/topic"))
+    return load_topic_stream(spark, read_topic_stream(spark, f"{root}/topic"), f"{root}/star", f"{root}/checkpoint")
+
+
+def csv_topic_star_load(spark, tables_dir):
+    """The whole path, from CSV files over the topic to the star; returns the fact table."""
+    return load_star_through_topic(spark, tables_dir, new_run_dir(spark, "csv-topic-star")).table("fact_sales")
+
+
 def topic_publish(spark, tables_dir, topic_dir: str | None = None):
     """Publish the encoded CSV messages to a folder-backed topic; one row with the count sent."""
     from starloom.sinks.topic_sink import publish_to_folder

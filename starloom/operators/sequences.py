@@ -56,7 +56,9 @@ def change_runs(df: DataFrame, key: str, order: str, time_col: str, value: str,
     ).withColumn("_start", F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col(value)))
 
     # Run numbers and the next run's start, again inside the block and then across blocks.
-    following = w_in.rowsBetween(1, Window.unboundedFollowing)
+    # What follows is read backward, so that every frame only grows and each row is added to it once.
+    following = Window.partitionBy(key, BLOCK).orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later_blocks = Window.partitionBy(key).orderBy(F.col(BLOCK).desc()).rowsBetween(Window.unboundedPreceding, -1)
     numbered = flagged.withColumns({
         "_cum": F.sum(F.col("_start").cast("int")).over(w_in.rowsBetween(Window.unboundedPreceding, 0)),
         "_next_in": F.min(F.when(F.col("_start"), F.col(time_col))).over(following),
@@ -68,8 +70,7 @@ def change_runs(df: DataFrame, key: str, order: str, time_col: str, value: str,
     stitched = per_block.select(
         key, BLOCK,
         F.coalesce(F.sum("_n").over(w_blocks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        F.first("_first_start", ignorenulls=True).over(w_blocks.rowsBetween(1, Window.unboundedFollowing))
-        .alias("_next_block"),
+        F.last("_first_start", ignorenulls=True).over(later_blocks).alias("_next_block"),
     )
     starts = numbered.where(F.col("_start")).join(stitched, [key, BLOCK])
     return starts.select(

@@ -159,3 +159,18 @@ def test_incremental_batches_equal_one_shot(spark, data_root, tmp_path, batch_re
     for s in SALES_STAR:
         expected = model.norm_rows([tuple(r) for r in build_table(topic_records(topic), s).collect()])
         assert model.norm_rows([tuple(r) for r in store.table(s.name).collect()]) == expected, s.name
+
+
+def test_star_through_the_topic_equals_the_batch_load(spark, small_dir, tmp_path):
+    """All seven tables agree, also after the whole folder is published and loaded once more."""
+    from starloom import jobs
+    from starloom.operators.star import SALES_STAR
+    from starloom.streaming.star_stream import StarStore
+
+    jobs.batch_star_load(spark, small_dir, str(tmp_path / "batch"))
+    batch = StarStore(spark, str(tmp_path / "batch"), "batch")
+    for _ in range(2):
+        streamed = jobs.load_star_through_topic(spark, small_dir, str(tmp_path / "path"))
+        for spec in SALES_STAR:
+            one, other = streamed.table(spec.name), batch.table(spec.name)
+            assert one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty(), spec.name
