@@ -5,7 +5,7 @@ could sort the suffixes of a whole corpus, so texts are first cut where equal st
 ``MATCH_BYTES`` bytes are grouped into pieces by the smallest hash of the short grams inside them. Equal windows have the
 same smallest gram, so
 
-1. only pieces whose gram occurs in two documents or more can repeat, which is a count of grams by document;
+1. only pieces whose gram occurs in two documents or more can repeat; to find those, grams travel as packed numbers;
 2. equal windows meet in one bucket of pieces, whose size is bounded because equal pieces are one row.
 
 A bucket is transformed as a whole. Starting from single bytes, each round extends all intervals of the transform backward by a byte;
@@ -28,11 +28,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from starloom.llm.joins import join_measured
+from starloom.llm.words import repeated
 from starloom.operators.staging import stage
 
 MATCH_BYTES = 50
 GRAM_BYTES = 24  # long enough that few grams are common by chance, short enough that few are smallest
 BUCKET_BYTES = 2 << 20
+SHARE_BYTES = 16 << 20  # of text, whose grams are compared by one task
+HELD_GRAMS = 1 << 20  # collected in a task before they are dealt out
+CODE_BYTES = 5  # tells the grams of a share apart; a mix-up would only compare more pieces
 _CHUNK = 1 << 20
 _FACTOR = 0x9E3779B97F4A7C15
 
@@ -89,12 +94,15 @@ def repeated_intervals(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     transform = text[order - 1]  # the byte before each suffix; the first suffix has the last byte
     back = np.argsort(transform, kind="stable")  # from a suffix to the one a byte shorter
     first = transform[back]
-    new_byte = np.r_[True, first[1:] != first[:-1]]
-    interval = np.cumsum(new_byte, dtype=np.int32)
+    boundary = np.r_[True, first[1:] != first[:-1]]
+    undecided = np.flatnonzero(~boundary)  # a boundary stays one, so only the others are looked at again
+    shorter, before = back[undecided], back[undecided - 1]
     for _ in range(MATCH_BYTES - 1):
-        shorter = interval[back]
-        interval = np.cumsum(new_byte | np.r_[True, shorter[1:] != shorter[:-1]], dtype=np.int32)
-    return order, interval
+        interval = np.cumsum(boundary, dtype=np.int32)
+        same = interval[shorter] == interval[before]
+        boundary[undecided[~same]] = True
+        undecided, shorter, before = undecided[same], shorter[same], before[same]
+    return order, np.cumsum(boundary, dtype=np.int32)
 
 
 def window_owners(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
@@ -111,50 +119,140 @@ def window_owners(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
 
 
 def _owned_runs(bucket: pd.DataFrame) -> pd.DataFrame:
-    """(gram, piece, start, end, owner): runs of windows with one owner, for each distinct piece of a bucket."""
+    """(gram, piece, start, end, owner): runs of windows with one owner, for each distinct piece that a later document holds."""
     alone = ~bucket["gram"].duplicated(keep=False)
-    rows = [(g, p, 0, len(t) - MATCH_BYTES + 1, o) for g, p, t, o in bucket.loc[alone, ["gram", "piece", "text", "owner"]].itertuples(index=False)]
+    rows = [(g, p, 0, len(t) - MATCH_BYTES + 1, o)
+            for g, p, t, o, last in bucket.loc[alone, ["gram", "piece", "text", "owner", "last"]].itertuples(index=False) if o < last]
     shared = bucket[~alone]
     if len(shared):
         found = window_owners(shared["text"].tolist(), shared["owner"].to_numpy(np.int64))
-        for gram, piece, owners in zip(shared["gram"], shared["piece"], found):
+        for gram, piece, last, owners in zip(shared["gram"], shared["piece"], shared["last"], found):
             starts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
-            rows += [(gram, piece, a, b, o) for a, b, o in zip(starts.tolist(), [*starts[1:].tolist(), len(owners)], owners[starts].tolist())]
+            rows += [(gram, piece, a, b, o) for a, b, o in zip(starts.tolist(), [*starts[1:].tolist(), len(owners)], owners[starts].tolist()) if o < last]
     return pd.DataFrame(rows, columns=["gram", "piece", "start", "end", "owner"])
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
-    """(doc_id, spans): where windows start that an earlier document of ``texts`` (doc_id long, text binary) holds."""
+def _stage(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` and free its shuffle files at once: they hold whole texts, and the stored table replaces them."""
+    conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return stage(df.sparkSession, df, name)
+    finally:
+        conf.set(key, before)
+
+
+def _codes(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A gram's hash as two independent numbers: one to deal it out by, and one of CODE_BYTES bytes to know it by."""
+    mixed = grams.view(np.uint64) * np.uint64(_FACTOR)
+    return (mixed >> np.uint64(8 * CODE_BYTES)).astype(np.int64), (mixed & np.uint64((1 << 8 * CODE_BYTES) - 1)).view(np.int64)
+
+
+def _packed(codes: np.ndarray) -> bytes:
+    return codes.view(np.uint8).reshape(-1, 8)[:, :CODE_BYTES].tobytes()  # the low bytes come first
+
+
+def _unpacked(codes: bytes) -> np.ndarray:
+    wide = np.zeros((len(codes) // CODE_BYTES, 8), np.uint8)
+    wide[:, :CODE_BYTES] = np.frombuffer(codes, np.uint8).reshape(-1, CODE_BYTES)
+    return wide.view(np.int64).ravel()
+
+
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+
+
+def _dealt(ids: list[int], grams: list[np.ndarray], n_shares: int) -> pa.RecordBatch:
+    """(share, ids, codes): the grams of some documents, packed by the share of all grams they belong to.
+
+    Of each gram only two documents go to its share, which is enough to tell there that it is common. Further documents go
+    to shares of their own, numbered below zero, so that no share grows with the number of documents that hold one gram.
+    """
+    doc = np.repeat(np.array(ids, np.int64), [len(g) for g in grams])
+    gram = np.concatenate(grams)
+    order = np.argsort(gram, kind="stable")
+    doc, gram = doc[order], gram[order]
+    further = np.r_[False, False, gram[2:] == gram[:-2]][:len(gram)]
+    spread, code = _codes(gram)
+    share = np.where(further, -1 - doc % n_shares, spread % n_shares)
+    order = np.lexsort((doc, share))
+    doc, code, share = doc[order], code[order], share[order]
+    cuts = [*_starts(share).tolist(), len(share)]
+    return pa.RecordBatch.from_arrays([
+        pa.array(share[cuts[:-1]]), pa.array([doc[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
+        pa.array([_packed(code[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())], ["share", "ids", "codes"])
+
+
+def _common(share: pd.DataFrame) -> pd.DataFrame:
+    """(doc_id, code): which grams of a share each document has in common with another."""
+    doc, code = np.frombuffer(b"".join(share["ids"]), np.int64), _unpacked(b"".join(share["codes"]))
+    if share["share"].iloc[0] >= 0:
+        again = repeated(code)
+        doc, code = doc[again], code[again]
+    return pd.DataFrame({"doc_id": doc, "code": code})
+
+
+def repeated_spans(texts: DataFrame, n_bytes: int) -> DataFrame:
+    """(doc_id, spans): where windows start that an earlier document of ``texts`` (doc_id long, text binary) holds.
+
+    ``n_bytes`` is about how long the texts are together; it sets into how many shares the grams are dealt.
+    """
+    n_shares = n_bytes // SHARE_BYTES + 1
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, found, held = [], [], 0
         for batch in batches:
-            found = [np.unique(pieces(text.as_py())[0]) for text in batch["text"]]
-            ids = np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(found))], ["doc_id", "gram"])
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                ids.append(doc_id)
+                found.append(np.unique(pieces(text.as_py())[0]))
+                held += len(found[-1])
+                if held >= HELD_GRAMS:
+                    yield _dealt(ids, found, n_shares)
+                    ids, found, held = [], [], 0
+        if held:
+            yield _dealt(ids, found, n_shares)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The pieces of common grams; equal ones of a batch carry their text once, with the smallest and largest doc_id."""
         for batch in batches:
-            for doc_id, text, wanted in zip(batch["doc_id"], batch["text"], batch["grams"]):
+            places, parts, owners, lasts, hashes, known = [], [], [], [], [], {}
+            for doc_id, text, codes in zip(batch["doc_id"].to_pylist(), batch["text"], batch["codes"]):
+                text = text.as_py()
                 low, starts, ends = pieces(text)
-                kept = np.isin(low, wanted)
-                parts = [text[a:b + MATCH_BYTES - 1] for a, b in zip(starts[kept].tolist(), ends[kept].tolist())]
-                yield pd.DataFrame({"doc_id": doc_id, "at": starts[kept], "gram": low[kept], "text": parts,
-                                    "piece": np.array([xxh64_intdigest(p) for p in parts], np.uint64).astype(np.int64)})
-
-    spark = texts.sparkSession
-    seen = texts.mapInArrow(grams, "doc_id long, gram long")
-    shared = seen.groupBy("gram").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last")).where("_first < _last").select("gram")
-    wanted = seen.join(shared, "gram", "left_semi").groupBy("doc_id").agg(F.collect_list("gram").alias("grams"))
-    found = stage(spark, texts.join(wanted, "doc_id").select("doc_id", "text", "grams").mapInPandas(
-        cut, "doc_id long, at long, gram long, text binary, piece long"), "text-pieces")
+                kept = np.isin(_codes(low)[1], codes.values.to_numpy())
+                low, starts, ends = low[kept], starts[kept], ends[kept]
+                places.append((np.full(len(low), doc_id), starts, low))
+                for gram, a, b in zip(low.tolist(), starts.tolist(), ends.tolist()):
+                    part = text[a:b + MATCH_BYTES - 1]
+                    hashes.append(xxh64_intdigest(part))
+                    at = known.setdefault((gram, hashes[-1]), len(parts))
+                    new = at == len(parts)
+                    parts.append(part if new else None)
+                    owners.append(doc_id if new else None)
+                    lasts.append(doc_id if new else None)
+                    owners[at], lasts[at] = min(owners[at], doc_id), max(lasts[at], doc_id)
+            if parts:
+                doc, at, gram = map(np.concatenate, zip(*places))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(doc), pa.array(at), pa.array(gram), pa.array(np.array(hashes, np.uint64).view(np.int64)),
+                    pa.array(owners, pa.int64()), pa.array(lasts, pa.int64()), pa.array(parts, pa.binary())],
+                    ["doc_id", "at", "gram", "piece", "owner", "last", "text"])
+
+    wanted = texts.mapInArrow(grams, "share long, ids binary, codes binary").groupBy("share").applyInPandas(
+        _common, "doc_id long, code long").groupBy("doc_id").agg(F.collect_list("code").alias("codes"))
+    found = _stage(texts.join(wanted, "doc_id").select("doc_id", "text", "codes").mapInArrow(
+        cut, "doc_id long, at long, gram long, piece long, owner long, last long, text binary"), "text-pieces")
     # Equal pieces are one row: the gram's and the piece's hashes together name a piece.
-    distinct = found.groupBy("gram", "piece").agg(F.min("doc_id").alias("owner"), F.first("text").alias("text"))
-    size = found.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    carried = found.where(F.col("text").isNotNull())
+    distinct = carried.groupBy("gram", "piece").agg(F.min("owner").alias("owner"), F.max("last").alias("last"), F.first("text").alias("text"))
+    size = carried.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = distinct.withColumn("_bucket", F.pmod(F.xxhash64("gram"), F.lit(size // BUCKET_BYTES + 1)))
     runs = buckets.groupBy("_bucket").applyInPandas(
         _owned_runs, "gram long, piece long, start long, end long, owner long")
-    return found.select("doc_id", "at", "gram", "piece").join(runs, ["gram", "piece"]).where(F.col("owner") < F.col("doc_id")).groupBy(
-        "doc_id").agg(F.collect_list(F.struct((F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))).alias("spans"))
+    repeats = found.select("doc_id", "at", "gram", "piece").join(runs, ["gram", "piece"]).where(F.col("owner") < F.col("doc_id"))
+    span = F.struct((F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))
+    return _stage(repeats.groupBy("doc_id").agg(F.collect_list(span).alias("spans")), "text-spans")
 
 
 def _removed(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -173,10 +271,13 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every document; ``kept`` is what remains of its text, in bytes."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     # Whole copies are settled by a digest, so that their text is not searched.
-    digests = stage(docs.sparkSession, texts.select("doc_id", F.sha2("text", 256).alias("_digest")), "text-digests")
+    digests = _stage(texts.select(
+        "doc_id", F.unhex(F.sha2("text", 256)).alias("_digest"), F.octet_length("text").alias("_size")), "text-digests")
     firsts = digests.groupBy("_digest").agg(F.min("doc_id").alias("_first"))
-    copies = digests.join(firsts, "_digest").where(F.col("doc_id") > F.col("_first")).select("doc_id", F.lit(True).alias("_copy"))
-    spans = repeated_spans(texts.join(copies, "doc_id", "left_anti").where(F.octet_length("text") >= MATCH_BYTES))
+    copies = _stage(digests.join(firsts, "_digest").where(F.col("doc_id") > F.col("_first")).select(
+        "doc_id", F.lit(True).alias("_copy")), "text-copies")
+    n_bytes = digests.agg(F.sum("_size")).first()[0] or 0
+    spans = repeated_spans(join_measured(texts.where(F.octet_length("text") >= MATCH_BYTES), copies, "doc_id", "left_anti"), n_bytes)
 
     def remove(text: bytes, copy: bool, spans) -> tuple[int, int, int, bytes]:
         if copy:
