@@ -92,26 +92,32 @@ def upsert_batch(spark: SparkSession, star: Star, url: str, properties: dict[str
                  dialect: str = "postgresql", partitions: int | None = None) -> None:
     """Stage each table in parallel, then apply all seven upserts in one transaction."""
     specs = DIMENSIONS + (FACT_SALES,)
-    for spec in specs:
-        rows = star.table(spec.name).select(*spec.names)
-        if partitions:
-            rows = rows.repartition(partitions)
-        rows.write.mode("overwrite").option("batchsize", "10000").jdbc(url, stage_name(spec, batch_id),
-                                                                      properties=properties)
+    staged = []
+    try:
+        for spec in specs:
+            rows = star.table(spec.name).select(*spec.names)
+            if partitions:
+                rows = rows.repartition(partitions)
+            staged.append(stage_name(spec, batch_id))
+            rows.write.mode("overwrite").option("batchsize", "10000").jdbc(url, staged[-1], properties=properties)
+        _in_transaction(spark, url, properties, [upsert_sql(spec, stage_name(spec, batch_id), dialect) for spec in specs])
+    finally:
+        _in_transaction(spark, url, properties, [f"DROP TABLE IF EXISTS {name}" for name in staged])
+
+
+def _in_transaction(spark: SparkSession, url: str, properties: dict[str, str], statements: list[str]) -> None:
+    """Run all statements, or none if one fails."""
     conn = _connection(spark, url, properties)
     try:
         conn.setAutoCommit(False)
         stmt = conn.createStatement()
         try:
-            for spec in specs:
-                stmt.execute(upsert_sql(spec, stage_name(spec, batch_id), dialect))
+            for statement in statements:
+                stmt.execute(statement)
             conn.commit()
         except Exception:
             conn.rollback()
             raise
-        conn.setAutoCommit(True)
-        for spec in specs:
-            stmt.execute(f"DROP TABLE {stage_name(spec, batch_id)}")
     finally:
         conn.close()
 
