@@ -3,13 +3,12 @@
 Parquet enforces no constraint, so the audit is a job: one row per
 (table_name, constraint_name) with the number of violating rows, zeros
 included. Key checks are grouped counts (partial aggregation handles hot
-keys); foreign-key checks are anti-joins of the fact's keys against each
-dimension's distinct keys.
+keys); foreign-key checks count the facts of each key first and anti-join those
+counts against the dimension, so that a hot key is one row in the join.
 """
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -19,9 +18,6 @@ from starloom.operators.star import FACT_SALES, SPECS, Star
 
 MAX_KEY_WIDTH = 512
 
-with open(os.path.join(os.path.dirname(__file__), "integrity_audit.sql"), encoding="utf-8") as _f:
-    INTEGRITY_AUDIT_SQL = _f.read()
-
 
 def _row(table: str, constraint: str, violations: DataFrame) -> DataFrame:
     return violations.select(
@@ -63,7 +59,7 @@ def integrity_audit(star: Star) -> DataFrame:
     rows.append(_row("fact_sales", "key_width", _count_where(
         f, (F.length("store_key") > MAX_KEY_WIDTH) | (F.length("supplier_email") > MAX_KEY_WIDTH))))
     for col, table, key in FACT_SALES.references:
-        keys = star.table(table).select(F.col(key).alias(col)).where(F.col(col).isNotNull()).distinct()
-        orphans = f.select(col).where(F.col(col).isNotNull()).join(keys, col, "left_anti")
-        rows.append(_row("fact_sales", "fk_" + table[len("dim_"):], orphans.agg(F.count(F.lit(1)).alias("v"))))
+        facts = f.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+        orphans = facts.join(star.table(table).select(F.col(key).alias(col)), col, "left_anti")
+        rows.append(_row("fact_sales", "fk_" + table[len("dim_"):], orphans.agg(F.sum("n").alias("v"))))
     return reduce(DataFrame.unionByName, rows)

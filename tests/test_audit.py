@@ -6,8 +6,8 @@ import duckdb
 import pytest
 
 from starloom import jobs
-from starloom.operators.audit import INTEGRITY_AUDIT_SQL
 from starloom.operators.star import SPECS
+from starloom.sql import reference_sql
 
 
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
@@ -16,7 +16,7 @@ def test_audit_matches_sql(spark, data_root, odd_dir, which):
     con = duckdb.connect()
     for name in SPECS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/wh_{name}.parquet')")
-    expected = sorted(tuple(r) for r in con.execute(INTEGRITY_AUDIT_SQL).fetchall())
+    expected = sorted(tuple(r) for r in con.execute(reference_sql("star_integrity_audit")).fetchall())
     got = sorted(tuple(r) for r in jobs.star_integrity_audit(spark, tables_dir).collect())
     assert got == expected
     assert len(got) == 19
