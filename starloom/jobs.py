@@ -315,7 +315,18 @@ def _drop_files(spark, tables_dir):
 
 
 def csv_fileset_scan(spark, tables_dir):
-    return _drop_files(spark, tables_dir).select("file_name", "file_index", "send_order")
+    from starloom.sources import dropfolder
+    files = _drop_files(spark, tables_dir).select("file_name", "file_index")
+    return dropfolder.with_send_order(files, files)
+
+
+def _messages_to_send(spark, tables_dir):
+    """The drop folder's records as messages with their send order, encoded once and stored."""
+    from starloom.operators.staging import stage
+    from starloom.sources import dropfolder
+
+    files = _drop_files(spark, tables_dir)
+    return stage(spark, dropfolder.with_send_order(dropfolder.json_messages(files), files), "messages")
 
 
 def csv_records(spark, tables_dir):
@@ -337,8 +348,7 @@ def global_sale_id(spark, tables_dir):
 
 def json_encode(spark, tables_dir):
     from starloom.sources import dropfolder
-    msgs = dropfolder.with_json_value(dropfolder.message_records(_drop_files(spark, tables_dir)))
-    return msgs.select("file_name", "row_in_file", "value")
+    return dropfolder.json_messages(_drop_files(spark, tables_dir)).select("file_name", "row_in_file", "value")
 
 
 def csv_header_check(spark, tables_dir):
@@ -430,6 +440,15 @@ def batch_star_load(spark, tables_dir, out_dir: str | None = None):
     return store.table("fact_sales")
 
 
+def csv_stream_star_load(spark, tables_dir):
+    """Load the drop folder's files as a stream, the latest modified file winning; returns the fact table."""
+    from starloom.streaming import csv_stream
+
+    run = new_run_dir(spark, "csv-stream")
+    files = csv_stream.file_table_stream(spark, tables_dir, "mock_files")
+    return csv_stream.load_drop_folder_stream(spark, files, f"{run}/star", f"{run}/checkpoint").table("fact_sales")
+
+
 def dropfolder_quarantine(records):
     from starloom.streaming.csv_stream import csv_quarantine
     return csv_quarantine(records)
@@ -441,9 +460,8 @@ def csv_to_topic(spark, tables_dir, topic_dir: str | None = None):
     Returns the published messages: file, record, file index, global sale id and value.
     """
     from starloom.sinks.topic_sink import publish_to_folder
-    from starloom.sources import dropfolder
 
-    msgs = dropfolder.with_json_value(dropfolder.message_records(_drop_files(spark, tables_dir)))
+    msgs = _messages_to_send(spark, tables_dir)
     log.info("%d messages sent", publish_to_folder(spark, msgs, topic_dir or new_run_dir(spark, "topic")))
     return msgs.select("file_name", "row_in_file", "stream_file_index", "stream_sale_id", "value")
 
@@ -455,12 +473,10 @@ def load_star_through_topic(spark, tables_dir, root: str):
     where the stream stopped.
     """
     from starloom.sinks.topic_sink import publish_to_folder
-    from starloom.sources import dropfolder
     from starloom.sources.topic import read_topic_stream
     from starloom.streaming.star_stream import load_topic_stream
 
-    messages = dropfolder.with_json_value(dropfolder.message_records(_drop_files(spark, tables_dir)))
-    log.info("%d messages sent", publish_to_folder(spark, messages, f"{root}/topic"))
+    log.info("%d messages sent", publish_to_folder(spark, _messages_to_send(spark, tables_dir), f"{root}/topic"))
     return load_topic_stream(spark, read_topic_stream(spark, f"{root}/topic"), f"{root}/star", f"{root}/checkpoint")
 
 
@@ -472,9 +488,8 @@ def csv_topic_star_load(spark, tables_dir):
 def topic_publish(spark, tables_dir, topic_dir: str | None = None):
     """Publish the encoded CSV messages to a folder-backed topic; one row with the count sent."""
     from starloom.sinks.topic_sink import publish_to_folder
-    from starloom.sources import dropfolder
 
-    msgs = dropfolder.with_json_value(dropfolder.message_records(_drop_files(spark, tables_dir)))
+    msgs = _messages_to_send(spark, tables_dir)
     sent = publish_to_folder(spark, msgs, topic_dir or new_run_dir(spark, "topic"))
     return spark.createDataFrame([(sent,)], "messages bigint")
 

@@ -3,9 +3,9 @@
 Records are numbered in arrival order without a single-task window: a range
 partitioned sort spreads them over tasks, each task counts its rows, and a
 running sum over one row per task gives each task's first number. The
-numbered records are checkpointed, then batch k (records kB to (k+1)B - 1) is
-upserted onto the tables the earlier batches left, and the star's key and
-foreign-key integrity is checked after every batch.
+numbered records are stored in one folder per batch, so that batch k (records kB
+to (k+1)B - 1) reads only its own. It is upserted onto the tables the earlier batches
+left, and its keys and foreign keys are checked.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.sequences import arrival_numbers
+from starloom.operators.staging import star_columns
 from starloom.operators.star import FACT_SALES, SALES_STAR, Star
 from starloom.streaming.star_stream import StarStore
-from starloom.workspace import reliable_checkpoint
+from starloom.workspace import new_run_dir
 
 DEFAULT_BATCH_RECORDS = 10_000
 
@@ -56,16 +57,14 @@ def star_violations(star: Star) -> dict[str, int]:
     return out
 
 
-def check_integrity(store: StarStore) -> None:
-    """Fail when a key is null or repeated, or a fact names a key missing from its dimension."""
-    star = store.star()
-    for _, df in star.items():
-        df.persist()
-    try:
-        bad = {k: v for k, v in star_violations(star).items() if v}
-    finally:
-        for _, df in star.items():
-            df.unpersist()
+def check_integrity(store: StarStore, batch_id: int) -> None:
+    """Fail when a batch's rows repeat a key or lack one, or a fact names a key missing from its dimension.
+
+    A batch brings the dimension rows of all its facts, and a table's current rows are one per key. So the whole star
+    is sound when every batch is, and no check reads more than its batch.
+    """
+    bad = {k: v for k, v in star_violations(
+        Star(**{spec.name: store.log.read(spec.name, only=batch_id) for spec in SALES_STAR})).items() if v}
     if bad:
         raise IntegrityError(f"star integrity violated: {bad}")
 
@@ -77,9 +76,11 @@ def load_in_batches(spark: SparkSession, records: DataFrame, store: StarStore,
         raise ValueError("batch_records must be at least 1")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [f"_order.{f}" for f in records.schema["_order"].dataType.fieldNames()]
-    keyed = records.withColumns({f"_o{i}": F.col(c) for i, c in enumerate(order)})
+    keyed = records.select(*star_columns(records)).withColumns({f"_o{i}": F.col(c) for i, c in enumerate(order)})
     numbered = arrival_numbers(keyed, [f"_o{i}" for i in range(len(order))], partitions)
-    numbered = reliable_checkpoint(numbered.withColumn("_batch_no", F.floor(F.col("_n") / F.lit(batch_records))))
+    path = new_run_dir(spark, "numbered-records")
+    numbered.withColumn("_batch_no", F.floor(F.col("_n") / F.lit(batch_records))).write.partitionBy("_batch_no").parquet(path)
+    numbered = spark.read.schema(f"{numbered.schema.toDDL()}, _batch_no bigint").parquet(path)
     batches = numbered.agg(F.max("_batch_no")).first()[0]
     for k in range(0 if batches is None else int(batches) + 1):
         if store.log.is_committed(k):
@@ -87,5 +88,5 @@ def load_in_batches(spark: SparkSession, records: DataFrame, store: StarStore,
         store.write_batch(k, numbered.where(F.col("_batch_no") == F.lit(k)))
         store.commit(k)
         if check:
-            check_integrity(store)
+            check_integrity(store, k)
     return store

@@ -7,7 +7,7 @@ partition they keep send order: files in order, records in order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -35,8 +35,9 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str,
         .sortWithinPartitions("send_order", "row_in_file")
         .select(F.lit(None).cast("string").alias("key"), "value", F.col("msg_partition").alias("partition"))
     )
+    sent = Observation()
     (
-        ordered.write.format("kafka")
+        ordered.observe(sent, F.count(F.lit(1)).alias("messages")).write.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("topic", topic)
         .option("kafka.acks", "all")
@@ -45,7 +46,7 @@ def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str,
         .option("kafka.enable.idempotence", "true")
         .save()
     )
-    return sent
+    return sent.get["messages"]
 
 
 def publish_to_folder(spark: SparkSession, messages: DataFrame, folder: str,
@@ -82,4 +83,4 @@ def publish_to_folder(spark: SparkSession, messages: DataFrame, folder: str,
         F.lit(None).cast("string").alias("msg_key"), F.col("value").alias("msg_value"),
     )
     out.write.mode("append").parquet(folder)
-    return messages.count()
+    return sent

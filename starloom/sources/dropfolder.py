@@ -8,8 +8,9 @@ ordinary character; LF or CRLF; blank lines give no record; a leading
 byte-order mark is dropped). That split is the one step Spark's CSV reader
 cannot do here, because it binds cells by position while files may order
 their headers differently; it runs as a small per-file helper in
-``mapInPandas`` with Python's standard ``csv`` module, and each file is
-split where it lies, with no shuffle.
+``mapInPandas`` with Python's standard ``csv`` module. Each file is split where
+it lies: no shuffle carries a body, and what a record needs to know of its
+file follows from the file's name.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import csv
 import io
 import sys
 from collections.abc import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -34,6 +36,7 @@ BOM = "﻿"
 RECORD_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("row_in_file", T.IntegerType()),
+    T.StructField("modified", T.LongType()),
     T.StructField("names", T.ArrayType(T.StringType())),
     T.StructField("cells", T.ArrayType(T.StringType())),
     T.StructField("n_cells", T.IntegerType()),
@@ -78,26 +81,25 @@ def is_selected(file_name: Column) -> Column:
     return file_name.startswith(FILE_NAME_PREFIX) & file_name.endswith(".csv") & file_name.contains("(")
 
 
-def with_file_index(files: DataFrame) -> DataFrame:
-    """Selected files with the index written in their names (no send order needed)."""
+def select_files(files: DataFrame) -> DataFrame:
+    """The selected files with the index written in their names."""
     chosen = files.where(is_selected(F.col("file_name")))
     return chosen.withColumn("file_index", file_index_from_name(F.col("file_name")))
 
 
-def select_files(files: DataFrame) -> DataFrame:
-    """The selected files with file_index and send_order (1-based, code-point name order).
+def with_send_order(rows: DataFrame, selected: DataFrame) -> DataFrame:
+    """``rows`` with send_order: the place of their file among the selected ones (1-based, code-point name order).
 
     The order is numbered over the names alone, by a distributed sort, and
-    joined back, so neither the bodies nor the list of names gather in one task.
+    joined to ``rows``, so the list of names never gathers in one task.
     """
     from starloom.operators.sequences import arrival_numbers
 
-    chosen = files.where(is_selected(F.col("file_name")))
-    names = chosen.select("file_name").distinct()
-    partitions = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = selected.select("file_name").distinct()
+    partitions = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = arrival_numbers(names, ["file_name"], partitions).select(
         "file_name", (F.col("_n") + 1).cast("int").alias("send_order"))
-    return chosen.join(order, "file_name").withColumn("file_index", file_index_from_name(F.col("file_name")))
+    return rows.join(order, "file_name")
 
 
 def require_files(selected: DataFrame) -> DataFrame:
@@ -116,20 +118,20 @@ def _rows(body: str) -> Iterator[list[str]]:
             yield row
 
 
-def _split_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _split_files(batches: Iterator[pd.DataFrame], fields: tuple[str, ...] | None) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for name, body in zip(batch["file_name"], batch["body"]):
+        for name, modified, body in zip(batch["file_name"], batch["modified"], batch["body"]):
             rows = _rows(body or "")
             header = next(rows, None)
             if header is None:
                 continue
             last = {h: i for i, h in enumerate(header)}
-            names = list(last)
-            idx = list(last.values())
+            names = list(last) if fields is None else None
+            places = [last.get(f, sys.maxsize) for f in fields or last]
             out = []
             for n, row in enumerate(rows, start=1):
-                cells = [row[i] if i < len(row) else None for i in idx]
-                out.append((name, n, names, cells, len(row), len(header)))
+                cells = [row[i] if i < len(row) else None for i in places]
+                out.append((name, n, modified, names, cells, len(row), len(header)))
                 if len(out) >= _CHUNK:
                     yield pd.DataFrame(out, columns=RECORD_SCHEMA.names)
                     out = []
@@ -151,14 +153,15 @@ def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=HEADER_SCHEMA.names)
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """Header-bound records of each file: (file_name, row_in_file, names, cells, n_cells, n_header).
+def split_records(files: DataFrame, fields: tuple[str, ...] | None = SALE_FIELDS) -> DataFrame:
+    """Header-bound records of each file: (file_name, row_in_file, modified, names, cells, n_cells, n_header).
 
-    ``names`` are the file's header names (a repeated name keeps its last
-    column) and ``cells`` the record's texts aligned to them, null where a
-    short record lacks the cell; extra cells are dropped.
+    ``cells`` holds the texts of ``fields`` in that order, null where the header or a short record lacks one. With
+    None it holds all cells the header names, and ``names`` those names (a repeated name keeps its last column). ``modified``
+    is the file's modification time in microseconds.
     """
-    return files.select("file_name", "body").mapInPandas(_split_files, RECORD_SCHEMA)
+    modified = F.unix_micros("modified_at") if "modified_at" in files.columns else F.lit(None).cast("bigint")
+    return files.select("file_name", modified.alias("modified"), "body").mapInPandas(partial(_split_files, fields=fields), RECORD_SCHEMA)
 
 
 def file_headers(files: DataFrame) -> DataFrame:
@@ -166,19 +169,17 @@ def file_headers(files: DataFrame) -> DataFrame:
 
 
 def field_columns(empty_as_null: bool) -> list[Column]:
-    """The 50 sale fields looked up by name in each record's header-bound cells."""
-    cells = F.map_from_arrays(F.col("names"), F.col("cells"))
+    """The 50 sale fields from each record's cells."""
     out = []
-    for f in SALE_FIELDS:
-        v = F.element_at(cells, F.lit(f))
-        out.append((F.when(v != F.lit(""), v) if empty_as_null else v).alias(f))
+    for place, name in enumerate(SALE_FIELDS):
+        cell = F.get("cells", F.lit(place))
+        out.append((F.nullif(cell, F.lit("")) if empty_as_null else cell).alias(name))
     return out
 
 
 def csv_records(selected: DataFrame) -> DataFrame:
     """Every record of the selected files with the 50 sale fields as text ('' as null)."""
-    recs = split_records(selected)
-    return recs.select("file_name", "row_in_file", *field_columns(empty_as_null=True))
+    return split_records(selected).select("file_name", "row_in_file", *field_columns(empty_as_null=True))
 
 
 def header_check(selected: DataFrame) -> DataFrame:
@@ -202,44 +203,41 @@ def header_check(selected: DataFrame) -> DataFrame:
     )
 
 
+def _stream_fields(record_id: Column) -> list[Column]:
+    """What the producer adds to a record: its file's index and a sale id that is unique over all files."""
+    index = file_index_from_name(F.col("file_name"))
+    return [index.alias("stream_file_index"), global_sale_id(index, record_id).alias("stream_sale_id")]
+
+
 def message_records(selected: DataFrame) -> DataFrame:
-    """Records as the producer sends them: header-bound cells plus file index and global sale id.
+    """Records as the producer sends them: file_name, row_in_file, modified_at, stream_file_index,
+    stream_sale_id and the 50 sale fields as text ('' kept)."""
+    return split_records(selected).select(
+        "file_name", "row_in_file", F.timestamp_micros("modified").alias("modified_at"),
+        *_stream_fields(F.get("cells", F.lit(SALE_FIELDS.index("id")))), *field_columns(empty_as_null=False))
 
-    Columns: file_name, row_in_file, send_order, modified_at (if present),
-    stream_file_index, stream_sale_id, the 50 sale fields as text ('' kept) and
-    ``cells`` (the header-bound map) for encoding.
-    """
-    recs = split_records(selected)
-    keep = [c for c in ("send_order", "file_index", "modified_at") if c in selected.columns]
-    with_file = recs.join(selected.select("file_name", *keep), "file_name")
-    cells = F.map_from_arrays(F.col("names"), F.col("cells"))
-    sale_id = global_sale_id(F.col("file_index"), F.element_at(cells, F.lit("id")))
-    return with_file.select(
-        "file_name", "row_in_file", *[c for c in ("send_order", "modified_at") if c in keep],
-        F.col("file_index").alias("stream_file_index"), sale_id.alias("stream_sale_id"),
-        *field_columns(empty_as_null=False), cells.alias("cells"),
-    )
 
+def json_messages(selected: DataFrame) -> DataFrame:
+    """(file_name, row_in_file, stream_file_index, stream_sale_id, value) for every record.
 
-def with_json_value(messages: DataFrame) -> DataFrame:
-    """Add ``value``: one flat JSON object of each header name and its cell text (null for a
+    ``value`` is one flat JSON object of each header name and its cell text (null for a
     missing cell), then stream_file_index and stream_sale_id as JSON integers. Non-ASCII
-    text is written as itself."""
-    encoded = messages.withColumn("_cells_json", F.to_json(F.col("cells"), {"ignoreNullFields": "false"}))
-    ids = F.format_string('"stream_file_index":%d,"stream_sale_id":%d}',
-                          F.col("stream_file_index"), F.col("stream_sale_id"))
-    body = F.col("_cells_json")
-    value = F.when(body == F.lit("{}"), F.concat(F.lit("{"), ids)).otherwise(
-        F.concat(F.expr("substring(_cells_json, 1, length(_cells_json) - 1)"), F.lit(","), ids)
-    )
-    return encoded.withColumn("value", value).drop("_cells_json")
+    text is written as itself.
+    """
+    cells = F.map_from_arrays("names", "cells")
+    encoded = split_records(selected, fields=None).select(
+        "file_name", "row_in_file", *_stream_fields(F.element_at(cells, F.lit("id"))),
+        F.to_json(cells, {"ignoreNullFields": "false"}).alias("_cells"))
+    ids = F.format_string('"stream_file_index":%d,"stream_sale_id":%d}', "stream_file_index", "stream_sale_id")
+    opened = F.when(F.col("_cells") == "{}", F.lit("{")).otherwise(F.expr("concat(substring(_cells, 1, length(_cells) - 1), ',')"))
+    return encoded.withColumn("value", F.concat(opened, ids)).drop("_cells")
 
 
-def csv_typed_records(selected: DataFrame, order: tuple[str, ...] = ("send_order", "row_in_file")) -> DataFrame:
+def csv_typed_records(selected: DataFrame, order: tuple[str, ...] = ("file_name", "row_in_file")) -> DataFrame:
     """Typed records of the selected files, as the loader types topic messages.
 
     Each record is treated like a message whose arrival position is ``order``
-    (by default file send order, then record). Only the rules that apply to
+    (by default file name, which is the send order, then record). Only the rules that apply to
     file rows can reject one: a bad total and a U+0000 character.
     """
     from starloom.operators.records import type_records
@@ -249,5 +247,5 @@ def csv_typed_records(selected: DataFrame, order: tuple[str, ...] = ("send_order
         "stream_file_index": F.col("stream_file_index").cast("string"),
         "stream_sale_id": F.col("stream_sale_id").cast("string"),
         "_order": F.struct(*[F.col(c) for c in order]),
-    }).drop("cells")
+    })
     return type_records(text)

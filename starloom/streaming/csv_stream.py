@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.sources.dropfolder import csv_typed_records, decoded_file_name, with_file_index
+from starloom.sources.dropfolder import csv_typed_records, decoded_file_name, select_files
 from starloom.streaming.batchlog import writer_id
 from starloom.streaming.star_stream import StarStore, run_available, star_batch_loader
 
@@ -28,6 +28,12 @@ def drop_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger:
                      F.col("value").alias("body"))
 
 
+def file_table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stream of (file_name, modified_at, body) rows from a Parquet table of files in ``tables_dir``."""
+    return spark.readStream.schema("file_name string, modified_at timestamp, body string").option(
+        "pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
 def csv_quarantine(records: DataFrame) -> DataFrame:
     return records.select("file_name", "row_in_file", F.col("_reason").alias("reason")) \
         .dropDuplicates(["file_name", "row_in_file"]).where(F.col("reason").isNotNull())
@@ -38,7 +44,7 @@ def load_drop_folder_stream(spark: SparkSession, stream: DataFrame, store_root:
     store = StarStore(spark, store_root, writer_id(checkpoint))
 
     def to_records(files: DataFrame) -> DataFrame:
-        return csv_typed_records(with_file_index(files), order=ARRIVAL_ORDER)
+        return csv_typed_records(select_files(files), order=ARRIVAL_ORDER)
 
     run_available(stream, star_batch_loader(store, to_records, csv_quarantine), checkpoint)
     return store

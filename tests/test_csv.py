@@ -37,7 +37,8 @@ def test_selection_order_and_failure(spark):
     files = _files_df(spark, [(n, HEADER + "\n") for n in (
         "MOCK_DATA (2).csv", "MOCK_DATA (10).csv", "MOCK_DATA (1).csv", "MOCK_DATA (copy).csv",
         "MOCK_DATA.csv", "notes.txt", "mock_data (3).csv", "MOCK_DATA (4).csv)")])
-    got = sorted(tuple(r) for r in dropfolder.select_files(files).select("file_name", "file_index", "send_order").collect())
+    selected = dropfolder.select_files(files)
+    got = sorted(tuple(r) for r in dropfolder.with_send_order(selected, selected).select("file_name", "file_index", "send_order").collect())
     assert got == [("MOCK_DATA (1).csv", 1, 1), ("MOCK_DATA (10).csv", 10, 2), ("MOCK_DATA (2).csv", 2, 3),
                    ("MOCK_DATA (copy).csv", 0, 4)]
     none = _files_df(spark, [("MOCK_DATA.csv", HEADER + "\n"), ("notes.txt", "x")])
@@ -80,7 +81,7 @@ def test_record_splitting_and_binding(spark):
     assert (b.missing, b.extra, b.has_bom, b.crlf, b.records) == ([], ["loyalty_note"], True, False, 1)
 
     values = {(r.file_name, r.row_in_file): json.loads(r.value) for r in
-              dropfolder.with_json_value(dropfolder.message_records(sel)).collect()}
+              dropfolder.json_messages(sel).collect()}
     v = values[("MOCK_DATA (1).csv", 3)]
     assert v["id"] == "3" and v["sale_customer_id"] is None
     assert v["stream_file_index"] == 1 and v["stream_sale_id"] == 1000003
@@ -140,7 +141,8 @@ def test_publish_round_trip(spark, data_root, tmp_path):
     for part in {r.msg_partition for r in back}:
         offsets = sorted(r.msg_offset for r in back if r.msg_partition == part)
         assert offsets == list(range(len(offsets)))
-    more = dropfolder.with_json_value(dropfolder.message_records(jobs._drop_files(spark, tables_dir)))
+    files = jobs._drop_files(spark, tables_dir)
+    more = dropfolder.with_send_order(dropfolder.json_messages(files), files)
     assert publish_to_folder(spark, more, topic) == len(sent)
     again = read_topic(spark, topic).groupBy("msg_partition").agg(F.count("*").alias("n"), F.max("msg_offset").alias("m"))
     assert all(r.m == r.n - 1 for r in again.collect())
@@ -174,3 +176,35 @@ def test_star_through_the_topic_equals_the_batch_load(spark, small_dir, tmp_path
         for spec in SALES_STAR:
             one, other = streamed.table(spec.name), batch.table(spec.name)
             assert one.exceptAll(other).isEmpty() and other.exceptAll(one).isEmpty(), spec.name
+
+
+def test_no_shuffle_carries_a_file(spark, small_dir):
+    """Not even where Spark may broadcast nothing."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for job in (jobs.csv_records, jobs.json_encode, jobs.file_provenance, jobs.global_sale_id):
+            assert "Exchange" not in job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_latest_modified_file_wins_the_stream(spark, tmp_path):
+    """Files are made up for the test. The first by name is the last modified, by a microsecond."""
+    from starloom.streaming.csv_stream import file_table_stream, load_drop_folder_stream
+
+    at = datetime.datetime(2026, 6, 1)
+    rows = [("MOCK_DATA (1).csv", at + datetime.timedelta(microseconds=1), f"{HEADER}\n{_row(id='1000007', sale_quantity='5')}\n"),
+            ("MOCK_DATA (2).csv", at, f"{HEADER}\n{_row(id='7', sale_quantity='6')}\n")]
+    spark.createDataFrame(rows, "file_name string, modified_at timestamp, body string").write.parquet(str(tmp_path / "in" / "files.parquet"))
+
+    def load():
+        stream = file_table_stream(spark, str(tmp_path / "in" / "files.parquet"), "*")
+        store = load_drop_folder_stream(spark, stream, str(tmp_path / "star"), str(tmp_path / "checkpoint"))
+        return store, [(r.sale_id, r.sale_quantity) for r in store.table("fact_sales").collect()]
+
+    store, facts = load()
+    assert facts == [(2000007, 5)]
+    batches = store.log.committed()
+    store, facts = load()
+    assert facts == [(2000007, 5)] and store.log.committed() == batches
