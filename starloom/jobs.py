@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators import audit, clusters, fields_jobs, history, merge, quality
+from starloom.operators import audit, change_feed, clusters, fields_jobs, history, merge, quality, repair
 from starloom.operators.records import topic_records
 from starloom.operators.star import Star, build_star, build_table, SPECS
 from starloom.plans import approx, reports
@@ -293,6 +293,17 @@ def star_merge_into_stored(spark, tables_dir, out_dir: str | None = None):
     return spark.read.parquet(f"{out}/fact_sales")
 
 
+def star_change_feed(spark, tables_dir, out_dir: str | None = None):
+    """What merging the topic would change in the stored star; the changed rows are written whole, a folder for each table."""
+    out = out_dir or new_run_dir(spark, "change-feed")
+    return change_feed.write_change_feed(stored_star(spark, tables_dir), staged_star(spark, tables_dir)[0], out)
+
+
+def stored_star_repair(spark, tables_dir, out_dir: str | None = None):
+    """Write a repaired copy of the stored star that breaks no constraint; returns the log of repairs."""
+    return repair.repair_star(stored_star(spark, tables_dir), out_dir or new_run_dir(spark, "repaired-star"))
+
+
 def customer_history(spark, tables_dir):
     return history.customer_history(topic(spark, tables_dir))
 
@@ -440,6 +451,17 @@ def batch_star_load(spark, tables_dir, out_dir: str | None = None):
     return store.table("fact_sales")
 
 
+def load_reconciliation(spark, tables_dir):
+    """How many records of each CSV file the loaded star holds, lost to later ones or rejected."""
+    from starloom.operators.reconciliation import reconcile_files
+    from starloom.operators.staging import stage
+    from starloom.sources import dropfolder
+
+    files = _drop_files(spark, tables_dir)
+    records = dropfolder.csv_typed_records(files).select("file_name", "sale_id", "t_sale_total_money", "_order", "_reason")
+    return reconcile_files(files, stage(spark, records, "reconciliation"))
+
+
 def csv_stream_star_load(spark, tables_dir):
     """Load the drop folder's files as a stream, the latest modified file winning; returns the fact table."""
     from starloom.streaming import csv_stream
