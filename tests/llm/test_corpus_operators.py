@@ -72,7 +72,10 @@ def test_near_links_lose_none(spark, max_bits):
         (min(a, b), max(a, b)) for a, b in combinations(prints, 2) if ((a ^ b) & mask).bit_count() <= max_bits}
 
 
-def test_repeated_text_against_brute_force(docs, rows, empty):
+@pytest.mark.parametrize("full_bucket", [repeated_text.FULL_BUCKET_BYTES, 0])
+def test_repeated_text_against_brute_force(docs, rows, empty, monkeypatch, full_bucket):
+    """Also where every bucket counts as too full to be transformed."""
+    monkeypatch.setattr(repeated_text, "FULL_BUCKET_BYTES", full_bucket)
     size, first, expected = repeated_text.MATCH_BYTES, {}, {}
     for i, text, *_ in rows:
         data = (text or "").encode()
