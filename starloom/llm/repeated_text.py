@@ -6,9 +6,8 @@ could sort the suffixes of a whole corpus, so texts are first cut where equal st
 same smallest gram, so
 
 1. only pieces whose gram occurs in two documents or more can repeat; to find those, grams travel as packed numbers;
-2. equal windows meet in one bucket of pieces, where equal pieces are one row. A gram that is common in many different
-   surroundings can still fill a bucket; the pieces of such a bucket are compared window by window instead, spread by the
-   windows themselves.
+2. equal windows meet in one bucket of pieces. A gram that is common in many documents or surroundings can fill its
+   bucket; the pieces of such a bucket are compared window by window instead, spread by the windows themselves.
 
 A bucket is transformed as a whole. Starting from single bytes, each round extends all intervals of the transform backward by a byte;
 a boundary that appears in round n separates neighbours whose common prefix is n bytes. The rounds stop at the
@@ -37,7 +36,7 @@ from starloom.operators.staging import stage
 MATCH_BYTES = 50
 GRAM_BYTES = 24  # long enough that few grams are common by chance, short enough that few are smallest
 BUCKET_BYTES = 2 << 20
-FULL_BUCKET_BYTES = 4 * BUCKET_BYTES  # more than this is never transformed in one task
+FULL_BUCKET_BYTES = 2 * BUCKET_BYTES  # more than this is never transformed in one task
 SHARE_BYTES = 16 << 20  # of text, whose grams are compared by one task
 HELD_GRAMS = 1 << 20  # collected in a task before they are dealt out
 CODE_BYTES = 5  # tells the grams of a share apart; a mix-up would only compare more pieces
@@ -123,6 +122,7 @@ def window_owners(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
 
 def _owned_runs(bucket: pd.DataFrame) -> pd.DataFrame:
     """(gram, piece, start, end, owner): runs of windows with one owner, for each distinct piece that a later document holds."""
+    bucket = bucket.groupby(["gram", "piece"], as_index=False).agg({"owner": "min", "last": "max", "text": "first"})
     alone = ~bucket["gram"].duplicated(keep=False)
     rows = [(g, p, 0, len(t) - MATCH_BYTES + 1, o)
             for g, p, t, o, last in bucket.loc[alone, ["gram", "piece", "text", "owner", "last"]].itertuples(index=False) if o < last]
@@ -196,14 +196,9 @@ def _common(share: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": doc, "code": code})
 
 
-def _distinct_pieces(carried: DataFrame) -> DataFrame:
-    """One row for equal pieces, which the hashes of the gram and of the piece name together."""
-    return carried.groupBy("gram", "piece").agg(
-        F.first("_bucket").alias("_bucket"), F.min("owner").alias("owner"), F.max("last").alias("last"), F.first("text").alias("text"))
-
-
 def _owned_windows(pieces: DataFrame) -> DataFrame:
     """What ``_owned_runs`` finds, a window at a time, by grouping the windows of all pieces."""
+    pieces = pieces.groupBy("gram", "piece").agg(F.min("owner").alias("owner"), F.max("last").alias("last"), F.first("text").alias("text"))
     starts = F.explode(F.sequence(F.lit(0), F.octet_length("text") - MATCH_BYTES)).alias("at")
     windows = pieces.select("gram", "piece", "last", F.col("owner").alias("holder"), "text", starts).withColumn(
         "window", F.substring("text", F.col("at") + 1, F.lit(MATCH_BYTES))).drop("text")
@@ -262,16 +257,16 @@ def repeated_spans(texts: DataFrame, n_bytes: int) -> DataFrame:
         _common, "doc_id long, code long").groupBy("doc_id").agg(F.collect_list("code").alias("codes"))
     found = _stage(texts.join(wanted, "doc_id").select("doc_id", "text", "codes").mapInArrow(
         cut, "doc_id long, at long, gram long, piece long, owner long, last long, text binary"), "text-pieces")
-    carried = found.where(F.col("text").isNotNull())
+    carried = found.where(F.col("text").isNotNull()).select("gram", "piece", "owner", "last", "text")
     size = carried.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     carried = carried.withColumn("_bucket", F.pmod(F.xxhash64("gram"), F.lit(size // BUCKET_BYTES + 1)))
     full = _stage(carried.groupBy("_bucket").agg(F.sum(F.octet_length("text")).alias("_bytes")).where(
         F.col("_bytes") > FULL_BUCKET_BYTES).select("_bucket"), "full-buckets")
     crowded = not full.isEmpty()
-    runs = _distinct_pieces(join_measured(carried, full, "_bucket", "left_anti") if crowded else carried).groupBy("_bucket").applyInPandas(
+    runs = (join_measured(carried, full, "_bucket", "left_anti") if crowded else carried).groupBy("_bucket").applyInPandas(
         _owned_runs, "gram long, piece long, start long, end long, owner long")
     if crowded:
-        runs = runs.unionByName(_owned_windows(_distinct_pieces(join_measured(carried, full, "_bucket", "left_semi"))))
+        runs = runs.unionByName(_owned_windows(join_measured(carried, full, "_bucket", "left_semi")))
     repeats = found.select("doc_id", "at", "gram", "piece").join(runs, ["gram", "piece"]).where(F.col("owner") < F.col("doc_id"))
     span = F.struct((F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))
     return _stage(repeats.groupBy("doc_id").agg(F.collect_list(span).alias("spans")), "text-spans")
