@@ -369,8 +369,10 @@ def csv_header_check(spark, tables_dir):
 
 # Streams over the topic. Each run takes a fresh folder under the checkpoint folder.
 def _topic_stream(spark, tables_dir):
+    from starloom.sources.tables import stream_place
     from starloom.sources.topic import read_topic_stream
-    return read_topic_stream(spark, tables_dir, file_glob="sale_messages.parquet")
+    folder, file_name = stream_place(spark, f"{tables_dir}/sale_messages.parquet")
+    return read_topic_stream(spark, folder, file_glob=file_name)
 
 
 def _monitor(spark, tables_dir, outputs):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.dropfolder import csv_typed_records, decoded_file_name, select_files
+from starloom.sources.tables import stream_place
 from starloom.streaming.batchlog import writer_id
 from starloom.streaming.star_stream import StarStore, run_available, star_batch_loader
 
@@ -30,8 +31,9 @@ def drop_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 
 def file_table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A stream of (file_name, modified_at, body) rows from a Parquet table of files in ``tables_dir``."""
-    return spark.readStream.schema("file_name string, modified_at timestamp, body string").option(
-        "pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    folder, file_name = stream_place(spark, f"{tables_dir}/{name}.parquet")
+    reader = spark.readStream.schema("file_name string, modified_at timestamp, body string")
+    return (reader.option("pathGlobFilter", file_name) if file_name else reader).parquet(folder)
 
 
 def csv_quarantine(records: DataFrame) -> DataFrame:

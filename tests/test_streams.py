@@ -136,3 +136,17 @@ def test_streams_without_rows_keep_their_columns(spark, tmp_path):
         assert read(log).count() == 0
     store = star_stream.StarStore(spark, str(tmp_path / "star"), "w")
     assert store.quarantine().columns == ["msg_partition", "msg_offset", "msg_timestamp", "reason", "msg_value"]
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_streams_read_tables_of_one_file_or_many(spark, small_dir, tmp_path, parts):
+    """Parts of 1 is a single file; otherwise each table is a folder of part files."""
+    tables = small_dir
+    if parts > 1:
+        tables = str(tmp_path)
+        for name in ("sale_messages", "mock_files"):
+            spark.read.parquet(f"{small_dir}/{name}.parquet").repartition(parts).write.parquet(f"{tables}/{name}.parquet")
+    sent = spark.read.parquet(f"{small_dir}/sale_messages.parquet").count()
+    assert jobs.topic_stream_source(spark, tables).count() == sent > 0
+    loaded = jobs.csv_stream_star_load(spark, tables)
+    assert loaded.count() == jobs.batch_star_load(spark, small_dir).count() > 0
