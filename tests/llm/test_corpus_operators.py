@@ -137,6 +137,23 @@ def test_secrets(spark):
     assert clean[1] == "é [secret]\" token:short [secret] [secret] [secret]' AKIASHORT" and clean[2] is None and clean[4] == "nothing"
 
 
+def test_redaction_leaves_no_key_material(spark):
+    """The keys are random letters made up for the test."""
+    draw = random.Random(5)
+    lines = ["".join(draw.choices("ABCDefgh0123+/", k=n)) for n in (64, 64, 64, 10)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", ""]
+    texts = {
+        "a [secret] z.": f"a {chr(10).join([begin, *fields, *lines, end])} z.",
+        "b [secret]": "b " + "\n".join([begin, *fields, *lines]),
+        "d [secret]\n\nNext. [secret]": "d " + "\n".join([begin, *lines]) + "=\n\nNext. " + "\r\n".join([begin, *lines, end]),
+        "e '[secret]'": "e '" + "\\n".join([begin, *lines, end]) + "'",
+        "f [secret] is how it starts.": f"f {begin} is how it starts.",
+    }
+    table = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert all(r.doc_id == r.text for r in secret_scan.redact_secrets(table).collect())
+
+
 def test_mix(docs, empty):
     got = mixing.mix(docs).toPandas()
     assert len(got) == docs.count() and (got["taken"] <= 2 * got["size"]).all()
