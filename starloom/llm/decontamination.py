@@ -1,22 +1,25 @@
 """Documents that contain passages of a benchmark, by greedy string tiling.
 
-Texts are compared as words, without letter case and ASCII punctuation. Seeds are runs of
-``SEED_WORDS`` words. The Karp-Rabin hash of every run of every document is looked up in a
+Texts are compared as words, without letter case and ASCII punctuation. In scripts that put no spaces between words, such as
+Chinese, Japanese and Thai, each character counts as a word. Seeds are runs of ``SEED_WORDS`` words; an item of fewer words is
+itself a seed, so it is found where it stands whole. The Karp-Rabin hash of every run of every document is looked up in a
 bitmap of the benchmark's hashes, whose size is fixed however large the benchmark is; what
 passes is joined with the benchmark's seeds on the words themselves, so a shared hash never
 counts as a match. For each document and item that share seeds, the longest match of words
-not yet used is marked as a tile, again and again, until none as long as a seed is left.
+not yet used is marked as a tile, again and again, until none as long as a seed is left (``TILE_CHARACTERS`` for an item
+mostly in characters, since five of those are often shared by chance).
 An item counts as leaked when tiles cover enough of it. Since tiles may lie in any order, passages that
 were rearranged are found as well.
 
-Defined cases: null and empty texts match nothing, and neither does an item of fewer words than a
-seed; an item_id that occurs more than once stands for each of its texts; of repeated documents each is reported once;
+Defined cases: null and empty texts match nothing; an item of one or a few words leaks into every document that
+holds these words in a row; an item_id that occurs more than once stands for each of its texts; of repeated documents each is reported once;
 other columns are ignored.
 """
 
 from __future__ import annotations
 
 import heapq
+import re
 import string
 from collections.abc import Iterator
 
@@ -30,6 +33,7 @@ from starloom.llm.words import run_hashes, word_hashes
 from starloom.operators.staging import stage
 
 SEED_WORDS = 5
+TILE_CHARACTERS = 12  # about as much text as the words of a seed
 MIN_COVERAGE = 0.5
 BITMAP_BITS = 22
 
@@ -37,17 +41,36 @@ _PLAIN = bytes.maketrans((string.ascii_uppercase + string.punctuation).encode(),
                          (string.ascii_lowercase + " " * len(string.punctuation)).encode())
 
 
+#: Thai, Lao, Tibetan, Myanmar, Khmer, kana, bopomofo and Chinese characters.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u2e80-\u2fdf\u3005-\u3007\u3040-\u312f\u31a0-\u31bf\u31f0-\u31ff\u3400-\u4dbf"
+                       "\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+_UNSPACED_MARKS = re.compile("[\u3000-\u3004\u3008-\u303f\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+
+
 def plain_words(text: bytes | None) -> list[bytes]:
-    return (text or b"").translate(_PLAIN).split()
+    plain = (text or b"").translate(_PLAIN)
+    if not plain.isascii():
+        characters = plain.decode("utf-8", "surrogateescape")
+        if _UNSPACED.search(characters):
+            characters = _UNSPACED.sub(r" \g<0> ", _UNSPACED_MARKS.sub(" ", characters))
+            plain = characters.encode("utf-8", "surrogateescape")
+    return plain.split()
+
 
+def _least_tile(words: list[bytes]) -> int:
+    """The fewest words that a tile of an item must have."""
+    characters = sum(_UNSPACED.match(word.decode("utf-8", "replace")) is not None for word in words)
+    return min(len(words), TILE_CHARACTERS if 2 * characters > len(words) else SEED_WORDS)
 
-def _slots(words: list[bytes]) -> np.ndarray:
-    """Each run's place in the bitmap."""
-    return (run_hashes(word_hashes(words), SEED_WORDS) >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+
+def _slots(hashes: np.ndarray, length: int) -> np.ndarray:
+    """The place in the bitmap of each run of ``length`` words."""
+    return (run_hashes(hashes, length) >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
 
 
 def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
-    """One row per item text and distinct seed: item_id, item (a number for the text), item_words, seed, slot, places."""
+    """One row per item text and distinct seed: item_id, item (a number for the text), item_words,
+    least_tile, seed_words, seed, slot, places."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -55,32 +78,42 @@ def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
             for item_id, item, text in zip(batch["item_id"], batch["item"], batch["text"]):
                 words = plain_words(text)
                 places: dict[bytes, list[int]] = {}
-                slots = _slots(words)
+                length = min(SEED_WORDS, len(words))
+                slots = _slots(word_hashes(words), length) if words else []
                 for at in range(len(slots)):
-                    places.setdefault(b" ".join(words[at:at + SEED_WORDS]), []).append(at)
-                rows += [(item_id, item, len(words), seed, slots[at[0]], at) for seed, at in places.items()]
-            yield pd.DataFrame(rows, columns=["item_id", "item", "item_words", "seed", "slot", "places"])
+                    places.setdefault(b" ".join(words[at:at + length]), []).append(at)
+                least = _least_tile(words)
+                rows += [(item_id, item, len(words), least, length, seed, slots[at[0]], at) for seed, at in places.items()]
+            yield pd.DataFrame(rows, columns=["item_id", "item", "item_words", "least_tile", "seed_words", "seed", "slot", "places"])
 
     items = benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item"), F.col("text").cast("binary").alias("text"))
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     return items.distinct().mapInPandas(
-        cut, f"item_id {id_type}, item long, item_words int, seed binary, slot long, places array<int>")
+        cut, f"item_id {id_type}, item long, item_words int, least_tile int, seed_words int, seed binary, slot long, places array<int>")
+
 
+def document_seeds(docs: DataFrame, bitmaps: dict[int, bytes]) -> DataFrame:
+    """(doc_id, place, seed) of the documents' runs whose hash is in the bitmap for their number of words.
 
-def document_seeds(docs: DataFrame, bitmap: bytes) -> DataFrame:
-    """(doc_id, place, seed) of the documents' runs whose hash is in the bitmap."""
+    Runs shorter than ``SEED_WORDS`` are whole items, of which a document's first is enough.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = np.frombuffer(bitmap, np.uint8)
+        known = {length: np.frombuffer(bitmap, np.uint8) for length, bitmap in bitmaps.items()}
         for batch in batches:
             ids, places, seeds = [], [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = plain_words(text)
-                slots = _slots(words)
-                for at in np.flatnonzero(known[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).tolist():
-                    ids.append(doc_id)
-                    places.append(at)
-                    seeds.append(b" ".join(words[at:at + SEED_WORDS]))
+                hashes = word_hashes(words)
+                for length, bits in known.items():
+                    slots = _slots(hashes, length)
+                    found = [(at, b" ".join(words[at:at + length]))
+                             for at in np.flatnonzero(bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).tolist()]
+                    if length < SEED_WORDS:
+                        found = [(at, seed) for seed, at in {seed: at for at, seed in reversed(found)}.items()]
+                    ids += [doc_id] * len(found)
+                    places += [at for at, _ in found]
+                    seeds += [seed for _, seed in found]
             yield pd.DataFrame({"doc_id": ids, "place": places, "seed": seeds})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -88,8 +121,8 @@ def document_seeds(docs: DataFrame, bitmap: bytes) -> DataFrame:
         cut, f"doc_id {id_type}, place int, seed binary")
 
 
-def tiles(matches: list[tuple[int, list[int]]]) -> list[tuple[int, int, int]]:
-    """Greedy tiles (place in the document, place in the item, words) from the seeds two texts share.
+def tiles(matches: list[tuple[int, list[int]]], seed_words: int = SEED_WORDS, least: int = SEED_WORDS) -> list[tuple[int, int, int]]:
+    """Greedy tiles (place in the document, place in the item, words) of ``least`` words or more from the seeds two texts share.
 
     ``matches`` has each place of the document where a shared seed starts, in order, with its places in the item.
     """
@@ -98,7 +131,8 @@ def tiles(matches: list[tuple[int, list[int]]]) -> list[tuple[int, int, int]]:
         before, growing = growing, {}
         if last is not None and place == last + 1:
             growing = {other: before.pop(other - 1) for other in others if other - 1 in before}
-        runs += [(-(last - start + SEED_WORDS), start, end - (last - start)) for end, start in before.items()]
+        runs += [(-(last - start + seed_words), start, end - (last - start)) for end, start in before.items()
+                 if last - start + seed_words >= least]
         growing |= {other: place for other in others if other not in growing}
         last = place
     heapq.heapify(runs)
@@ -114,35 +148,38 @@ def tiles(matches: list[tuple[int, list[int]]]) -> list[tuple[int, int, int]]:
         start = 0
         for k, open_ in enumerate([*free, False]):  # what is left of a match that a longer one has cut
             if not open_:
-                if k - start >= SEED_WORDS:
+                if k - start >= least:
                     heapq.heappush(runs, (start - k, here + start, there + start))
                 start = k + 1
     return found
 
 
-def _tiled(matches: Column) -> Column:
+def _tiled(matches: Column, seed_words: Column, least: Column) -> Column:
     """The number of tiles and the words they cover, from an array of (place, places)."""
 
     @F.pandas_udf("n_tiles int, covered_words int")
-    def tiled(pairs: pd.Series) -> pd.DataFrame:
-        found = [tiles(sorted((m["place"], list(m["places"])) for m in pair)) for pair in pairs]
+    def tiled(pairs: pd.Series, seed_words: pd.Series, least: pd.Series) -> pd.DataFrame:
+        found = [tiles(sorted((m["place"], list(m["places"])) for m in pair), *sizes) for pair, *sizes in zip(pairs, seed_words, least)]
         return pd.DataFrame({"n_tiles": [len(f) for f in found], "covered_words": [sum(size for *_, size in f) for f in found]})
 
-    return tiled.asNondeterministic()(matches)
+    return tiled.asNondeterministic()(matches, seed_words, least)
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """(doc_id, item_id, item_words, n_tiles, covered_words, coverage) where tiles cover ``min_coverage`` of the item."""
     spark = docs.sparkSession
     seeds = stage(spark, benchmark_seeds(benchmark), "benchmark-seeds")
-    bits = np.zeros(1 << BITMAP_BITS, bool)
-    bits[seeds.select("slot").distinct().toPandas()["slot"].to_numpy(np.int64)] = True  # at most one row per bit
-    shared = document_seeds(docs, np.packbits(bits, bitorder="little").tobytes()).distinct().join(seeds, "seed")
-    pairs = shared.groupBy("doc_id", "item_id", "item", "item_words").agg(
+    bitmaps = {}
+    for length, slots in seeds.select("seed_words", "slot").distinct().toPandas().groupby("seed_words")["slot"]:  # at most one row per bit
+        bits = np.zeros(1 << BITMAP_BITS, bool)
+        bits[slots.to_numpy(np.int64)] = True
+        bitmaps[int(length)] = np.packbits(bits, bitorder="little").tobytes()
+    shared = document_seeds(docs, bitmaps).distinct().join(seeds, "seed")
+    pairs = shared.groupBy("doc_id", "item_id", "item", "item_words", "least_tile", "seed_words").agg(
         F.collect_list(F.struct("place", "places")).alias("matches"))
     # Seeds cover at most SEED_WORDS words each, so pairs with too few of them need no tiling.
     likely = pairs.where(F.size("matches") * SEED_WORDS >= min_coverage * F.col("item_words"))
-    return likely.select("doc_id", "item_id", "item_words", _tiled(F.col("matches")).alias("_t")).select(
+    return likely.select("doc_id", "item_id", "item_words", _tiled(F.col("matches"), F.col("seed_words"), F.col("least_tile")).alias("_t")).select(
         "doc_id", "item_id", "item_words", "_t.*", (F.col("_t.covered_words") / F.col("item_words")).alias("coverage")
     ).where(F.col("coverage") >= min_coverage)
 

@@ -124,6 +124,17 @@ def test_decontamination_finds_reordered_passages(spark, docs, empty):
     assert decontamination.leaked_items(empty, benchmark).count() == decontamination.leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_decontamination_finds_short_items_and_unspaced_scripts(spark):
+    """The items are made up for the test."""
+    chinese, thai = "水在标准大气压下加热到一百摄氏度时会沸腾。", "น้ำเดือดที่อุณหภูมิหนึ่งร้อยองศาเซลเซียส"
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, chinese), (3, thai), (4, "沸腾"), (5, "?!"), (6, None)], "item_id int, text string")
+    docs = spark.createDataFrame([
+        (1, "who wrote hamlet"), (2, "Q: Who wrote “x”? Who wrote Hamlet? Who wrote Hamlet?"), (3, "Hamlet, who wrote"), (4, f"问题:{chinese}答案"),
+        (5, f"ก {thai} ข"), (6, "今天天气很好,我们去公园散步"), (7, "")], "doc_id int, text string")
+    found = {(r.doc_id, r.item_id, r.n_tiles, r.coverage) for r in decontamination.leaked_items(docs, benchmark).collect()}
+    assert found == {(1, 1, 1, 1.0), (2, 1, 1, 1.0), (4, 2, 1, 1.0), (4, 4, 1, 1.0), (5, 3, 1, 1.0)}
+
+
 def test_secrets(spark):
     # Made-up credentials.
     key, digits = "AKIA" + "Q" * 16, "0123456789abcdef" * 2
