@@ -1,7 +1,8 @@
 """The main text of web pages, by the style trees of their hosts.
 
 A page is read into blocks of text and into elements, each a run of blocks. Elements that are furniture by
-their tag or by a word in their class or id (menus, footers, adverts, forms and so on) are left out at once. What
+their tag or by a word in their class or id (menus, footers, adverts, forms and so on) are left out at once. Such a word does not
+count where it would cost the page its article, or where it is only part of a name (``has-sidebar``) and most of the page's text is at stake. What
 looks like content but is not, such as a notice in a plain ``div``, shows when the pages of a host are laid over each
 other: at the same path of the tree it has the same layout and the same words on page after page. For every path of a
 host the entropy of its layouts and of its texts is computed, relative to that of the whole page; branches that vary
@@ -18,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -61,9 +63,12 @@ class Page:
         self.elements: list[tuple[int, int, int, int]] = []
         self.articles: list[tuple[int, int]] = []
         self._text: list[str] = []
-        # Open elements: tag, path, child tags, first block, and whether they are left out.
-        self._open = [("", 0, [], 0, False)]
+        # Elements with a furniture word: first block, end, whether the word is a whole name, whether they hold an article.
+        self._doubtful: list[tuple[int, int, bool, bool]] = []
+        # Open elements: tag, path, child tags, first block, whether they are left out, and their names if a furniture word is among them.
+        self._open = [("", 0, [], 0, False, "")]
         self._read(html)
+        self._leave_out_doubtful()
 
     def _end_block(self) -> None:
         text = " ".join(unescape("".join(self._text)).split())
@@ -72,14 +77,32 @@ class Page:
             self.blocks.append(text)
 
     def _close(self) -> None:
-        tag, path, children, first, left_out = self._open.pop()
-        if tag not in INLINE:
+        tag, path, children, first, left_out, doubtful = self._open.pop()
+        if tag not in INLINE or doubtful:
             self._end_block()
         if len(self.blocks) > first and not left_out:
             if tag in CONTENT_TAGS:
                 self.articles.append((first, len(self.blocks)))
             if path:
                 self.elements.append((path, xxh64_intdigest(" ".join(children)), first, len(self.blocks)))
+            if doubtful:
+                self._doubtful.append((first, len(self.blocks), not FURNITURE_NAMES.isdisjoint(doubtful.split()),
+                                       any(start >= first for start, _ in self.articles)))
+
+    def _leave_out_doubtful(self) -> None:
+        """Take out the blocks of furniture by name. Comments may be articles too, but not the only ones of their page."""
+        if not self._doubtful:
+            return
+        elsewhere = any(all(not first <= start < end for first, end, *_ in self._doubtful) for start, _ in self.articles)
+        size = [0, *accumulate(map(len, self.blocks))]
+        keep = [True] * len(self.blocks)
+        for first, end, whole_name, has_article in self._doubtful:
+            if whole_name and (elsewhere or not has_article) or not (whole_name or has_article or 2 * (size[end] - size[first]) > size[-1]):
+                keep[first:end] = [False] * (end - first)
+        at = [0, *accumulate(keep)]
+        self.blocks = [block for block, kept in zip(self.blocks, keep) if kept]
+        self.elements = [(path, layout, at[a], at[b]) for path, layout, a, b in self.elements if at[a] < at[b]]
+        self.articles = [(at[a], at[b]) for a, b in self.articles if at[a] < at[b]]
 
     def _read(self, html: str) -> None:
         at = 0
@@ -124,16 +147,16 @@ class Page:
         parent = self._open[-1]
         names = " ".join(value.strip("\"'").lower() for _, value in _NAMES.findall(attributes)) if attributes else ""
         inside = any(x[0] in CONTENT_TAGS for x in self._open)
-        left_out = parent[4] or tag in FURNITURE_TAGS or (tag == "header" and not inside) or bool(
-            names and tag not in ("html", "body", "main") and FURNITURE_NAMES.intersection(_WORD.findall(names)))
+        left_out = parent[4] or tag in FURNITURE_TAGS or (tag == "header" and not inside)
+        doubtful = not left_out and names and tag not in ("html", "body", "main") and not FURNITURE_NAMES.isdisjoint(_WORD.findall(names))
         if tag not in INLINE:
             parent[2].append(tag)
         # Paragraphs and inline elements without a name of their own are part of the element around them.
         own = names or not (tag in INLINE or tag in SIBLINGS)
         path = xxh64_intdigest(f"{parent[1]}/{tag}.{names}") >> 1 if own and tag not in ("html", "body") else 0
-        if left_out and not parent[4]:
+        if doubtful or left_out and not parent[4]:
             self._end_block()
-        self._open.append((tag, path, [], len(self.blocks), left_out))
+        self._open.append((tag, path, [], len(self.blocks), left_out, names if doubtful else ""))
 
     def main_text(self, unimportant: set[int]) -> str:
         """The blocks of the page's articles, or of all of it if it has none, without unimportant branches."""

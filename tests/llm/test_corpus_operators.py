@@ -210,6 +210,17 @@ def test_main_text(spark):
     assert got == {**{k: f"{k} Title One & two three four" for k in range(60)}, 100: "kept 1 Title One & two three four", 101: "", 102: "plain", 103: ""}
 
 
+@pytest.mark.parametrize("html, text", [
+    ('<div class="layout has-sidebar"><div class="sidebar">no</div><article>The text.</article></div>', "The text."),
+    ('<article class="post comments-open">The text.</article>', "The text."),
+    ('<div class="sidebar"><main>The text.</main></div>', "The text."),
+    ('<div class="post comments-open">The text.</div><div class="site-ad">no</div>', "The text."),
+    ('<article>The text.</article><section class="comments"><article class="comment">no</article></section>', "The text."),
+])
+def test_furniture_words_do_not_cost_the_main_text(html, text):
+    assert main_text.Page(html).main_text(set()) == text
+
+
 def test_held_out_accuracy(spark, data_root):
     tables = f"{data_root}/sf0.01"
     table = lambda name: spark.read.parquet(f"{tables}/{name}.parquet")
