@@ -4,7 +4,8 @@ A page is read into blocks of text and into elements, each a run of blocks. Elem
 their tag or by a word in their class or id (menus, footers, adverts, forms and so on) are left out at once. Such a word does not
 count where it would cost the page its article, or where it is only part of a name (``has-sidebar``) and most of the page's text is at stake. What
 looks like content but is not, such as a notice in a plain ``div``, shows when the pages of a host are laid over each
-other: at the same path of the tree it has the same layout and the same words on page after page. For every path of a
+other: at the same path of the tree it has the same layout and the same words on page after page. A path tells elements of the same tag and
+names apart by their place among their siblings. For every path of a
 host the entropy of its layouts and of its texts is computed, relative to that of the whole page; branches that vary
 far less than their pages do are removed from each page.
 
@@ -65,8 +66,9 @@ class Page:
         self._text: list[str] = []
         # Elements with a furniture word: first block, end, whether the word is a whole name, whether they hold an article.
         self._doubtful: list[tuple[int, int, bool, bool]] = []
-        # Open elements: tag, path, child tags, first block, whether they are left out, and their names if a furniture word is among them.
-        self._open = [("", 0, [], 0, False, "")]
+        # Open elements: tag, path, child tags, first block, whether they are left out, their names if a furniture word is among them,
+        # and how many children of each tag and names they have.
+        self._open = [("", 0, [], 0, False, "", Counter())]
         self._read(html)
         self._leave_out_doubtful()
 
@@ -77,7 +79,7 @@ class Page:
             self.blocks.append(text)
 
     def _close(self) -> None:
-        tag, path, children, first, left_out, doubtful = self._open.pop()
+        tag, path, children, first, left_out, doubtful, _ = self._open.pop()
         if tag not in INLINE or doubtful:
             self._end_block()
         if len(self.blocks) > first and not left_out:
@@ -152,11 +154,15 @@ class Page:
         if tag not in INLINE:
             parent[2].append(tag)
         # Paragraphs and inline elements without a name of their own are part of the element around them.
-        own = names or not (tag in INLINE or tag in SIBLINGS)
-        path = xxh64_intdigest(f"{parent[1]}/{tag}.{names}") >> 1 if own and tag not in ("html", "body") else 0
+        own = names or not (tag in INLINE or tag == "p")
+        path = 0
+        if own and tag not in ("html", "body"):
+            kind = f"{tag}.{names}"
+            path = xxh64_intdigest(f"{parent[1]}/{kind}/{parent[6][kind]}") >> 1
+            parent[6][kind] += 1
         if doubtful or left_out and not parent[4]:
             self._end_block()
-        self._open.append((tag, path, [], len(self.blocks), left_out, names if doubtful else ""))
+        self._open.append((tag, path, [], len(self.blocks), left_out, names if doubtful else "", Counter()))
 
     def main_text(self, unimportant: set[int]) -> str:
         """The blocks of the page's articles, or of all of it if it has none, without unimportant branches."""

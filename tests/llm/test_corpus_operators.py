@@ -210,6 +210,19 @@ def test_main_text(spark):
     assert got == {**{k: f"{k} Title One & two three four" for k in range(60)}, 100: "kept 1 Title One & two three four", 101: "", 102: "plain", 103: ""}
 
 
+def _texts(spark, html, pages):
+    """The main texts of pages made up for the test, whose texts differ where ``html`` has {n}."""
+    rows = [(k, "http://a.example/" + str(k), html.format(n=prose(30))) for k in range(pages)]
+    got = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    return [(got[k], html) for k, _, html in rows]
+
+
+def test_site_wide_notices_without_names_go(spark):
+    html = "<body><div>Same notice.</div><div>{n}</div><ul><li>Same item.<li>{n}</ul></body>"
+    assert all("Same" not in text and text.split() == main_text.Page(page.replace("Same notice.", "").replace("Same item.", "")).main_text(set()).split()
+               for text, page in _texts(spark, html, 30))
+
+
 @pytest.mark.parametrize("html, text", [
     ('<div class="layout has-sidebar"><div class="sidebar">no</div><article>The text.</article></div>', "The text."),
     ('<article class="post comments-open">The text.</article>', "The text."),
