@@ -7,9 +7,10 @@ looks like content but is not, such as a notice in a plain ``div``, shows when t
 other: at the same path of the tree it has the same layout and the same words on page after page. A path tells elements of the same tag and
 names apart by their place among their siblings. For every path of a
 host the entropy of its layouts and of its texts is computed, relative to that of the whole page; branches that vary
-far less than their pages do are removed from each page.
+far less than their pages do are removed from each page. On few pages a branch can be the same by chance or because a text is there twice, so
+its importance is drawn toward that of a whole page, the more so the fewer pages have it and the more of their text it holds.
 
-Defined cases: null or empty html gives an empty text; a page without a host, or of a host with few pages, is cleaned by tags
+Defined cases: null or empty html gives an empty text; a page without a host, or the only one of its host, is cleaned by tags
 and names alone, and so are hosts whose pages are all alike; unclosed and cut-off markup is read as far as it goes; of repeated rows each is
 returned; other columns are ignored.
 """
@@ -30,7 +31,8 @@ from xxhash import xxh64_intdigest
 from starloom.llm.joins import join_measured
 from starloom.operators.staging import stage
 
-MIN_PAGES = 20
+MIN_PAGES = 2
+PRIOR_PAGES = 2  # as many pages speak for a branch that holds all their text, fewer for a smaller one
 MIN_IMPORTANCE = 0.2
 TEXT_WEIGHT = 0.9
 
@@ -194,19 +196,25 @@ def unimportant_branches(pages: DataFrame, min_pages: int = MIN_PAGES, min_impor
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen: Counter = Counter()
+            shares: Counter = Counter()  # of the pages' text, summed
             for name, html in zip(batch["host"], batch["html"]):
                 page = Page(html)
                 seen[name, 0, True, _signed(xxh64_intdigest("\n".join(page.blocks)))] += 1
+                size = [0, *accumulate(map(len, page.blocks))]
                 for path, layout, first, end in page.elements:
-                    seen[name, path, True, _signed(xxh64_intdigest("\n".join(page.blocks[first:end])))] += 1
+                    text = name, path, True, _signed(xxh64_intdigest("\n".join(page.blocks[first:end])))
+                    seen[text] += 1
+                    shares[text] += (size[end] - size[first]) / size[-1]
                     seen[name, path, False, _signed(layout)] += 1
-            yield pd.DataFrame([(*key, n) for key, n in seen.items()], columns=["host", "path", "is_text", "value", "n"])
+            yield pd.DataFrame([(*key, n, float(shares[key])) for key, n in seen.items()],
+                               columns=["host", "path", "is_text", "value", "n", "share"])
 
     known = pages.select(host(F.col("url")).alias("host"), "html").where(F.col("host").isNotNull() & F.col("html").isNotNull())
-    counts = known.mapInPandas(count, "host string, path long, is_text boolean, value long, n long").groupBy(
-        "host", "path", "is_text", "value").agg(F.sum("n").alias("n"))
+    counts = known.mapInPandas(count, "host string, path long, is_text boolean, value long, n long, share double").groupBy(
+        "host", "path", "is_text", "value").agg(F.sum("n").alias("n"), F.sum("share").alias("share"))
     kinds = {"text": F.col("is_text"), "layout": ~F.col("is_text")}
     varied = counts.groupBy("host", "path").agg(
+        F.sum("share").alias("share"),
         *[F.sum(F.when(kind, F.col("n"))).alias(f"{name}_n") for name, kind in kinds.items()],
         *[F.sum(F.when(kind, F.col("n") * F.log("n"))).alias(f"{name}_s") for name, kind in kinds.items()])
 
@@ -215,10 +223,14 @@ def unimportant_branches(pages: DataFrame, min_pages: int = MIN_PAGES, min_impor
         n = F.col(f"{name}_n")
         return (1 - F.col(f"{name}_s") / (n * F.log(n))).alias(name)
 
-    measured = varied.where(F.col("text_n") >= max(2, min_pages)).select("host", "path", entropy("text"), entropy("layout"))
+    # Read twice below: stored, so that pages are not parsed again.
+    measured = stage(pages.sparkSession, varied.where(F.col("text_n") >= max(2, min_pages)).select(
+        "host", "path", "text_n", (PRIOR_PAGES * F.col("share") / F.col("text_n")).alias("prior_n"), entropy("text"), entropy("layout")
+    ), "style-entropies")
     whole = measured.where("path = 0").select(F.col("host").alias("_host"), F.col("text").alias("_page"))
     importance = TEXT_WEIGHT * F.col("text") + (1 - TEXT_WEIGHT) * F.col("layout")
-    low = measured.where("path != 0").join(whole, F.col("host") == F.col("_host")).where(importance < min_importance * F.col("_page"))
+    drawn = (importance * F.col("text_n") + F.col("_page") * F.col("prior_n")) / (F.col("text_n") + F.col("prior_n"))
+    low = measured.where("path != 0").join(whole, F.col("host") == F.col("_host")).where(drawn < min_importance * F.col("_page"))
     return low.groupBy("host").agg(F.collect_list("path").alias("paths"))
 
 

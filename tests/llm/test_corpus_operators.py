@@ -223,6 +223,17 @@ def test_site_wide_notices_without_names_go(spark):
                for text, page in _texts(spark, html, 30))
 
 
+@pytest.mark.parametrize("pages", [2, 5])
+def test_notices_of_small_hosts_go(spark, pages):
+    texts = _texts(spark, "<body><div class=x1>Same notice.</div><div class=x2>{n}</div></body>", pages)
+    assert all(text and "Same" not in text for text, _ in texts)
+
+
+def test_a_text_on_two_pages_stays(spark):
+    text = prose(100)
+    assert all(text in got for got, _ in _texts(spark, f"<body><div>{text}</div><div>{{n}}</div></body>", 2))
+
+
 @pytest.mark.parametrize("html, text", [
     ('<div class="layout has-sidebar"><div class="sidebar">no</div><article>The text.</article></div>', "The text."),
     ('<article class="post comments-open">The text.</article>', "The text."),
