@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontamination, language_id, line_quality, main_text, mixing, quality_rules, repeated_text, secret_scan, simhash, token_counts
+from starloom.llm import decontamination, language_id, line_quality, main_text, mixing, quality_rules, repeated_text, secret_scan, simhash, token_counts, token_files
+from starloom.workspace import new_run_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -90,3 +91,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts of each document and whether it passes its own rules and those of its host."""
     return quality_rules.judge_documents(_table(spark, tables_dir, "documents"))
+
+
+def token_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the tokenised corpus, and their checksum, read back from the files written."""
+    folder = new_run_dir(spark, "token-files")
+    token_files.write_tokens(_table(spark, tables_dir, "documents"), folder)
+    return token_files.read_tokens(spark, folder).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
