@@ -6,10 +6,10 @@ could sort the suffixes of a whole corpus, so texts are first cut where equal st
 same smallest gram, so
 
 1. only pieces whose gram occurs in two documents or more can repeat; to find those, grams travel as packed numbers;
-2. equal windows meet in one bucket of pieces. A gram that is common in many documents or surroundings can fill its
-   bucket; the pieces of such a bucket are compared window by window instead, spread by the windows themselves.
+2. equal windows meet in one bucket of pieces. A gram that is common in many surroundings can fill its bucket. The pieces
+   of such a bucket are cut once more, by the longest gram there is, a whole window, and dealt out to buckets anew.
 
-A bucket is transformed as a whole. Starting from single bytes, each round extends all intervals of the transform backward by a byte;
+Every bucket is transformed as a whole. Starting from single bytes, each round extends all intervals of the transform backward by a byte;
 a boundary that appears in round n separates neighbours whose common prefix is n bytes. The rounds stop at the
 minimum length, when every interval still whole is one repeated string. Its owner is the smallest doc_id
 that holds it, and it is removed from all others.
@@ -41,6 +41,7 @@ SHARE_BYTES = 16 << 20  # of text, whose grams are compared by one task
 HELD_GRAMS = 1 << 20  # collected in a task before they are dealt out
 CODE_BYTES = 5  # tells the grams of a share apart; a mix-up would only compare more pieces
 _CHUNK = 1 << 20
+TEXT_END, BUCKET_END = 256, 257  # symbols that no byte equals
 _FACTOR = 0x9E3779B97F4A7C15
 
 
@@ -73,12 +74,12 @@ def pieces(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
-    """Suffix starts in order of at least their first MATCH_BYTES bytes, by doubling the length compared."""
-    padded = np.r_[text, np.zeros(8, np.uint8)].astype(np.uint64)
+    """Suffix starts in order of at least their first MATCH_BYTES symbols, by doubling the length compared."""
+    length, bits = 7, 9  # so many symbols fill a number
+    padded = np.r_[text, np.zeros(length, text.dtype)].astype(np.int64)
     keys = padded[:len(text)].copy()
-    for k in range(1, 8):
-        keys = (keys << np.uint64(8)) | padded[k:len(text) + k]
-    length = 8
+    for k in range(1, length):
+        keys = (keys << bits) | padded[k:len(text) + k]
     while True:
         order = np.argsort(keys)
         if length >= MATCH_BYTES:
@@ -91,10 +92,13 @@ def _sorted_suffixes(text: np.ndarray) -> np.ndarray:
 
 
 def repeated_intervals(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Suffix starts in order, and for each the number of its interval: suffixes share one if their first MATCH_BYTES bytes agree."""
+    """Suffix starts in order, and for each the number of its interval: suffixes share one if their first MATCH_BYTES symbols agree.
+
+    The last symbol must occur only once, so that no suffix runs on past the end.
+    """
     order = _sorted_suffixes(text)
-    transform = text[order - 1]  # the byte before each suffix; the first suffix has the last byte
-    back = np.argsort(transform, kind="stable")  # from a suffix to the one a byte shorter
+    transform = text[order - 1]  # the symbol before each suffix; the first suffix has the last one
+    back = np.argsort(transform, kind="stable")  # from a suffix to the one a symbol shorter
     first = transform[back]
     boundary = np.r_[True, first[1:] != first[:-1]]
     undecided = np.flatnonzero(~boundary)  # a boundary stays one, so only the others are looked at again
@@ -110,7 +114,9 @@ def repeated_intervals(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def window_owners(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
     """For each window of each text the smallest owner of any text that holds the same window."""
     sizes = np.array([len(t) for t in texts])
-    text = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
+    text = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int16)
+    text[np.cumsum(sizes + 1) - 1] = TEXT_END
+    text[-1] = BUCKET_END
     windows = np.arange(len(text)) - np.repeat(np.cumsum(sizes + 1) - sizes - 1, sizes + 1) <= np.repeat(sizes, sizes + 1) - MATCH_BYTES
     order, interval = repeated_intervals(text)
     of = np.where(windows, np.repeat(owners, sizes + 1), np.iinfo(np.int64).max)[order]
@@ -121,18 +127,20 @@ def window_owners(texts: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
 
 
 def _owned_runs(bucket: pd.DataFrame) -> pd.DataFrame:
-    """(gram, piece, start, end, owner): runs of windows with one owner, for each distinct piece that a later document holds."""
+    """(gram, piece, starts, ends, owners): runs of windows with one owner, for each distinct piece that a later document holds."""
     bucket = bucket.groupby(["gram", "piece"], as_index=False).agg({"owner": "min", "last": "max", "text": "first"})
     alone = ~bucket["gram"].duplicated(keep=False)
-    rows = [(g, p, 0, len(t) - MATCH_BYTES + 1, o)
+    rows = [(g, p, [0], [len(t) - MATCH_BYTES + 1], [o])
             for g, p, t, o, last in bucket.loc[alone, ["gram", "piece", "text", "owner", "last"]].itertuples(index=False) if o < last]
     shared = bucket[~alone]
     if len(shared):
         found = window_owners(shared["text"].tolist(), shared["owner"].to_numpy(np.int64))
         for gram, piece, last, owners in zip(shared["gram"], shared["piece"], shared["last"], found):
             starts = np.flatnonzero(np.r_[True, owners[1:] != owners[:-1]])
-            rows += [(gram, piece, a, b, o) for a, b, o in zip(starts.tolist(), [*starts[1:].tolist(), len(owners)], owners[starts].tolist()) if o < last]
-    return pd.DataFrame(rows, columns=["gram", "piece", "start", "end", "owner"])
+            ends, held = np.r_[starts[1:], len(owners)], owners[starts]
+            if (held < last).any():
+                rows.append((gram, piece, starts[held < last], ends[held < last], held[held < last]))
+    return pd.DataFrame(rows, columns=["gram", "piece", "starts", "ends", "owners"])
 
 
 def _stage(df: DataFrame, name: str) -> DataFrame:
@@ -196,15 +204,33 @@ def _common(share: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": doc, "code": code})
 
 
-def _owned_windows(pieces: DataFrame) -> DataFrame:
-    """What ``_owned_runs`` finds, a window at a time, by grouping the windows of all pieces."""
-    pieces = pieces.groupBy("gram", "piece").agg(F.min("owner").alias("owner"), F.max("last").alias("last"), F.first("text").alias("text"))
+RUNS = "gram long, piece long, starts array<long>, ends array<long>, owners array<long>"
+
+
+def _with_buckets(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with a column ``_bucket``, which all pieces of a gram share."""
+    size = pieces.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return pieces.withColumn("_bucket", F.pmod(F.xxhash64("gram"), F.lit(size // BUCKET_BYTES + 1)))
+
+
+def _runs_of_full_buckets(pieces: DataFrame) -> DataFrame:
+    """What ``_owned_runs`` finds, from buckets of single windows.
+
+    A window is dealt out once however many pieces hold it, so these buckets are even. What they find goes back to the windows' pieces.
+    """
+    pieces = _stage(pieces.groupBy("gram", "piece").agg(F.min("owner").alias("owner"), F.max("last").alias("last"), F.first("text").alias("text")),
+                    "crowded-pieces")
     starts = F.explode(F.sequence(F.lit(0), F.octet_length("text") - MATCH_BYTES)).alias("at")
-    windows = pieces.select("gram", "piece", "last", F.col("owner").alias("holder"), "text", starts).withColumn(
-        "window", F.substring("text", F.col("at") + 1, F.lit(MATCH_BYTES))).drop("text")
-    owners = windows.groupBy("window").agg(F.min("holder").alias("owner"))
-    return windows.join(owners, "window").where(F.col("owner") < F.col("last")).select(
-        "gram", "piece", F.col("at").cast("long").alias("start"), (F.col("at") + 1).cast("long").alias("end"), "owner")
+    windows = pieces.select("*", starts).withColumn("text", F.substring("text", F.col("at") + 1, F.lit(MATCH_BYTES)))
+    window = F.xxhash64("text").alias("window"), F.xxhash64(F.lit(1), "text").alias("window_piece")
+    distinct = _stage(windows.groupBy("text").agg(F.min("owner").alias("owner"), F.max("last").alias("last")).where(
+        F.col("owner") < F.col("last")).select(window[0].alias("gram"), window[1].alias("piece"), "owner", "last", "text"), "crowded-windows")
+    owned = _stage(_with_buckets(distinct).groupBy("_bucket").applyInPandas(_owned_runs, RUNS).select(
+        F.col("gram").alias("window"), F.col("piece").alias("window_piece"), F.col("owners")[0].alias("window_owner")), "crowded-owners")
+    found = join_measured(windows.select("gram", "piece", "last", F.col("at").cast("long").alias("at"), *window), owned, ["window", "window_piece"], "inner")
+    runs = F.collect_list(F.struct("at", "window_owner")).alias("runs")
+    return found.where(F.col("window_owner") < F.col("last")).groupBy("gram", "piece").agg(runs).select(
+        "gram", "piece", F.col("runs.at").alias("starts"), F.transform("runs.at", lambda at: at + 1).alias("ends"), F.col("runs.window_owner").alias("owners"))
 
 
 def repeated_spans(texts: DataFrame, n_bytes: int) -> DataFrame:
@@ -258,18 +284,19 @@ def repeated_spans(texts: DataFrame, n_bytes: int) -> DataFrame:
     found = _stage(texts.join(wanted, "doc_id").select("doc_id", "text", "codes").mapInArrow(
         cut, "doc_id long, at long, gram long, piece long, owner long, last long, text binary"), "text-pieces")
     carried = found.where(F.col("text").isNotNull()).select("gram", "piece", "owner", "last", "text")
-    size = carried.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    carried = carried.withColumn("_bucket", F.pmod(F.xxhash64("gram"), F.lit(size // BUCKET_BYTES + 1)))
+    carried = _with_buckets(carried)
     full = _stage(carried.groupBy("_bucket").agg(F.sum(F.octet_length("text")).alias("_bytes")).where(
         F.col("_bytes") > FULL_BUCKET_BYTES).select("_bucket"), "full-buckets")
     crowded = not full.isEmpty()
-    runs = (join_measured(carried, full, "_bucket", "left_anti") if crowded else carried).groupBy("_bucket").applyInPandas(
-        _owned_runs, "gram long, piece long, start long, end long, owner long")
+    runs = (join_measured(carried, full, "_bucket", "left_anti") if crowded else carried).groupBy("_bucket").applyInPandas(_owned_runs, RUNS)
     if crowded:
-        runs = runs.unionByName(_owned_windows(join_measured(carried, full, "_bucket", "left_semi")))
-    repeats = found.select("doc_id", "at", "gram", "piece").join(runs, ["gram", "piece"]).where(F.col("owner") < F.col("doc_id"))
-    span = F.struct((F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"))
-    return _stage(repeats.groupBy("doc_id").agg(F.collect_list(span).alias("spans")), "text-spans")
+        runs = runs.unionByName(_runs_of_full_buckets(join_measured(carried, full, "_bucket", "left_semi")))
+    # A piece has one row of runs, so an occurrence meets one row at most, however many documents hold its piece.
+    repeats = found.select("doc_id", "at", "gram", "piece").join(_stage(runs, "text-runs"), ["gram", "piece"])
+    earlier = F.filter(F.arrays_zip("starts", "ends", "owners"), lambda run: run["owners"] < F.col("doc_id"))
+    spans = F.transform(earlier, lambda run: F.struct((F.col("at") + run["starts"]).alias("start"), (F.col("at") + run["ends"]).alias("end")))
+    return _stage(repeats.select("doc_id", spans.alias("spans")).where(F.size("spans") > 0).groupBy("doc_id").agg(
+        F.flatten(F.collect_list("spans")).alias("spans")), "text-spans")
 
 
 def _removed(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

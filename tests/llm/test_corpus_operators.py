@@ -73,9 +73,13 @@ def test_near_links_lose_none(spark, max_bits):
 
 
 @pytest.mark.parametrize("full_bucket", [repeated_text.FULL_BUCKET_BYTES, 0])
-def test_repeated_text_against_brute_force(docs, rows, empty, monkeypatch, full_bucket):
-    """Also where every bucket counts as too full to be transformed."""
+def test_repeated_text_against_brute_force(spark, docs, rows, empty, monkeypatch, full_bucket):
+    """Also where every bucket counts as too full, and with texts of few letters, NUL among them."""
     monkeypatch.setattr(repeated_text, "FULL_BUCKET_BYTES", full_bucket)
+    nul = ["".join(random.choices(["\0", "\0\0\0", "a", "b" * 30], k=random.randint(1, 90))) for _ in range(30)]
+    nul += ["\0" * 70, "\0" * 49 + "a", "a" + "\0" * 60, nul[0][20:] + "\0", "\0" + nul[1], "\1" * 60, "\0" * 300]
+    more = [(1000 + k, t, None, None, len(t), 0.5) for k, t in enumerate(nul)]
+    rows, docs = rows + more, docs.union(spark.createDataFrame(more, docs.schema))
     size, first, expected = repeated_text.MATCH_BYTES, {}, {}
     for i, text, *_ in rows:
         data = (text or "").encode()
