@@ -308,6 +308,12 @@ def customer_history(spark, tables_dir):
     return history.customer_history(topic(spark, tables_dir))
 
 
+def facts_as_sold(spark, tables_dir, out_dir: str | None = None):
+    """Load the topic into a star with versioned dimensions; the facts name the versions valid when they were sold."""
+    from starloom.operators.as_sold import load_with_history
+    return load_with_history(topic(spark, tables_dir), out_dir or new_run_dir(spark, "star-with-history"))
+
+
 def customer_email_clusters(spark, tables_dir):
     records = quality.loaded_records(topic(spark, tables_dir), ["customer_id", "customer_email"])
     return clusters.email_clusters(records)
@@ -428,6 +434,32 @@ def stream_star_load(spark, tables_dir):
     return _star_stream(spark, tables_dir).table("fact_sales")
 
 
+def star_compaction(spark, tables_dir, batches: int = 4):
+    """Load the topic as a stream in several batches, compacting the star midway and at the end; returns the fact table.
+
+    The topic is first landed in files by offset, so that each batch takes its share of them.
+    """
+    from starloom.sources.topic import read_topic_stream
+    from starloom.streaming import star_stream
+
+    run = new_run_dir(spark, "compacted-star")
+    files = max(batches, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    topic(spark, tables_dir).repartitionByRange(files, "msg_offset").write.parquet(f"{run}/topic")
+    stream = read_topic_stream(spark, f"{run}/topic", max_files_per_trigger=-(-files // batches))
+    store = star_stream.load_topic_stream(spark, stream, f"{run}/star", f"{run}/checkpoint", compact_every=-(-batches // 2))
+    star_stream.compact(store)
+    return store.table("fact_sales")
+
+
+def stream_customer_history(spark, tables_dir):
+    """The customers' history after the topic has streamed in."""
+    from starloom.streaming import history_stream
+
+    run = new_run_dir(spark, "history-stream")
+    return history_stream.read_history(
+        history_stream.load_history_stream(spark, _topic_stream(spark, tables_dir), f"{run}/history", f"{run}/checkpoint"))
+
+
 def stream_reject_quarantine(spark, tables_dir):
     return _star_stream(spark, tables_dir).quarantine()
 

@@ -18,12 +18,24 @@ from starloom.operators.star import DIM_CUSTOMER, ORDER_COL
 
 # Width of the time blocks the history scan cuts each customer's records into.
 HISTORY_BLOCK_SECONDS = 1
+# What the history reads of a record: whose it is, when it came and the attributes it carried.
+CUSTOMER_RECORD = ["customer_id", "msg_timestamp", "_v", ORDER_COL]
 # Offsets per block for the per-partition late-record scan.
 OFFSET_BLOCK = 100_000
 
 
 def customer_history(topic: DataFrame, block_seconds: int = HISTORY_BLOCK_SECONDS) -> DataFrame:
-    recs = loaded_records(topic, ["customer_id", "msg_timestamp", customer_version().alias("_v"), F.col(ORDER_COL)])
+    """One row per run of unchanged attributes of each customer, over the whole topic."""
+    return customer_runs(customer_records(topic), block_seconds)
+
+
+def customer_records(topic: DataFrame) -> DataFrame:
+    """The loadable records narrowed to CUSTOMER_RECORD, each position once."""
+    return loaded_records(topic, ["customer_id", "msg_timestamp", customer_version().alias("_v"), F.col(ORDER_COL)]).select(*CUSTOMER_RECORD)
+
+
+def customer_runs(recs: DataFrame, block_seconds: int = HISTORY_BLOCK_SECONDS) -> DataFrame:
+    """The history of the customers in ``recs``, which has the columns of CUSTOMER_RECORD."""
     block = F.floor(F.unix_micros(F.col("msg_timestamp")) / F.lit(block_seconds * 1_000_000))
     runs = change_runs(recs, "customer_id", ORDER_COL, "msg_timestamp", "_v", block)
     attrs = [n for n, _, _ in DIM_CUSTOMER.columns if n != "customer_id"]

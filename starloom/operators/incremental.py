@@ -63,8 +63,7 @@ def check_integrity(store: StarStore, batch_id: int) -> None:
     A batch brings the dimension rows of all its facts, and a table's current rows are one per key. So the whole star
     is sound when every batch is, and no check reads more than its batch.
     """
-    bad = {k: v for k, v in star_violations(
-        Star(**{spec.name: store.log.read(spec.name, only=batch_id) for spec in SALES_STAR})).items() if v}
+    bad = {k: v for k, v in star_violations(store.batch(batch_id)).items() if v}
     if bad:
         raise IntegrityError(f"star integrity violated: {bad}")
 
@@ -86,7 +85,7 @@ def load_in_batches(spark: SparkSession, records: DataFrame, store: StarStore,
         if store.log.is_committed(k):
             continue
         store.write_batch(k, numbered.where(F.col("_batch_no") == F.lit(k)))
-        store.commit(k)
         if check:
             check_integrity(store, k)
+        store.commit(k)
     return store

@@ -34,13 +34,16 @@ def prior_running_max(df: DataFrame, keys: list[str], order_col: str, value_col:
     return joined.withColumn(out, F.greatest("_local_max", "_before")).drop("_local_max", "_before", BLOCK)
 
 
-def change_runs(df: DataFrame, key: str, order: str, time_col: str, value: str, block: Column) -> DataFrame:
+def change_runs(df: DataFrame, key: str, order: str, time_col: str, value: str, block: Column, every_row: bool = False) -> DataFrame:
     """Runs of consecutive equal ``value`` per ``key`` in ``order`` (a sortable struct or scalar).
 
     Returns one row per run: ``key``, ``version`` (1-based run number), ``value``,
     ``valid_from`` (``time_col`` of the run's first row) and ``valid_to`` (the
     next run's ``valid_from``, null for the last run). ``block`` must grow with
     ``order`` (for example the second of ``time_col``).
+
+    With ``every_row`` all rows are returned, each with the ``version`` of the run that holds it, its
+    ``order`` and, in ``starts``, whether it is the run's first row; only then are its validity times those of the run.
     """
     rows = df.select(key, order, time_col, value).withColumn(BLOCK, block)
     w_in = Window.partitionBy(key, BLOCK).orderBy(order)
@@ -72,9 +75,9 @@ def change_runs(df: DataFrame, key: str, order: str, time_col: str, value: str,
         F.coalesce(F.sum("_n").over(w_blocks.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
         F.last("_first_start", ignorenulls=True).over(later_blocks).alias("_next_block"),
     )
-    starts = numbered.where(F.col("_start")).join(stitched, [key, BLOCK])
-    return starts.select(
-        key,
+    rows = (numbered if every_row else numbered.where(F.col("_start"))).join(stitched, [key, BLOCK])
+    return rows.select(
+        key, *([order, F.col("_start").alias("starts")] if every_row else []),
         (F.col("_before") + F.col("_cum")).cast("int").alias("version"),
         value,
         F.col(time_col).alias("valid_from"),

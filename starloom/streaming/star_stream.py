@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_all
-from starloom.operators.star import DIMENSIONS, FACT_SALES, SALES_STAR, SPECS, Star, build_table, latest
-from starloom.streaming.batchlog import BatchLog
+from starloom.operators.star import DIMENSIONS, FACT_SALES, ORDER_COL, SALES_STAR, SPECS, Star, TableSpec, build_table, latest
+from starloom.streaming.batchlog import BatchLog, Commits
 
 QUARANTINE = "quarantine"
 TOPIC_REJECTS = "msg_partition int, msg_offset bigint, msg_timestamp timestamp, reason string, msg_value string"
@@ -52,18 +52,26 @@ class StarStore:
         self.log.commit(batch_id)
 
     def table(self, name: str, keep_order: bool = False, also: int | None = None,
-              committed: list[str] | None = None) -> DataFrame:
+              commits: Commits | None = None) -> DataFrame:
         """Current rows of a table; ``also`` includes the batch being written."""
         spec = SPECS[name]
-        rows = self.log.read(name, also=also, committed=committed)
+        rows = self.log.read(name, also=also, commits=commits)
         if rows is None:
             return self.spark.createDataFrame([], spec.schema())
         return latest(rows, spec, keep_order=keep_order)
 
     def star(self) -> Star:
         """All seven tables as of one commit list, so they form one consistent star."""
-        committed = self.log.committed()
-        return Star(**{s.name: self.table(s.name, committed=committed) for s in SALES_STAR})
+        commits = self.log.commits()
+        return Star(**{s.name: self.table(s.name, commits=commits) for s in SALES_STAR})
+
+    def batch(self, batch_id: int) -> Star:
+        """The rows that one batch wrote, committed or not."""
+        return Star(**{s.name: self._batch_table(s, batch_id) for s in SALES_STAR})
+
+    def _batch_table(self, spec: TableSpec, batch_id: int) -> DataFrame:
+        rows = self.log.read(spec.name, only=batch_id)
+        return self.spark.createDataFrame([], spec.schema()) if rows is None else rows
 
     def quarantine(self) -> DataFrame:
         """The rejected records, each once: by position if they came from a topic, else by file and row."""
@@ -118,6 +126,7 @@ def run_available(stream: DataFrame, process: Callable[[DataFrame, int], None],
 
 
 DAILY_DELTAS = "daily_revenue_deltas"
+DAILY_DELTA_COLUMNS = "date_key int, sales bigint, quantity bigint, quantity_n bigint, revenue decimal(38,2), revenue_n bigint"
 
 
 def daily_revenue_delta(store: StarStore, batch_id: int) -> DataFrame:
@@ -129,9 +138,11 @@ def daily_revenue_delta(store: StarStore, batch_id: int) -> DataFrame:
     changes no winner) adds nothing. Rows: date_key, sales, quantity and its
     count of non-null values, revenue and its count of non-null values.
     """
-    batch = store.log.read(FACT_SALES.name, only=batch_id)
+    cols = FACT_SALES.names + [ORDER_COL]
     before = store.log.read(FACT_SALES.name, without=batch_id)
-    cols = FACT_SALES.names + ["_order"]
+    batch = store.log.read(FACT_SALES.name, only=batch_id)
+    if batch is None:  # nothing but rejected records so far
+        return store.spark.createDataFrame([], DAILY_DELTA_COLUMNS)
     touched = before.join(batch.select("sale_id"), "sale_id", "left_semi").select(*cols) \
         if before is not None else None
     after_rows = batch.select(*cols) if touched is None else touched.unionByName(batch.select(*cols))
@@ -144,18 +155,19 @@ def daily_revenue_delta(store: StarStore, batch_id: int) -> DataFrame:
         F.sum(sign).alias("sales"),
         F.sum(sign * F.col("sale_quantity")).alias("quantity"),
         F.sum(F.when(F.col("sale_quantity").isNotNull(), sign)).alias("quantity_n"),
-        F.sum(sign * F.col("sale_total_price")).alias("revenue"),
+        F.sum(sign * F.col("sale_total_price")).cast("decimal(38,2)").alias("revenue"),
         F.sum(F.when(F.col("sale_total_price").isNotNull(), sign)).alias("revenue_n"),
     )
 
 
 def load_topic_stream(spark: SparkSession, stream: DataFrame, store_root: str, checkpoint: str,
-                      with_daily_revenue: bool = False) -> StarStore:
+                      with_daily_revenue: bool = False, compact_every: int | None = None) -> StarStore:
     """Load a topic stream into the star store at ``store_root`` until it has no more data.
 
     Rejected records go to the store's quarantine and the stream keeps going.
     With ``with_daily_revenue`` each batch also writes its change to revenue
-    per sale date, committed together with the batch's tables.
+    per sale date, committed together with the batch's tables. With ``compact_every``
+    the store is compacted after that many batches, time and again.
     """
     from starloom.operators.records import topic_records
     from starloom.streaming.batchlog import writer_id
@@ -166,17 +178,26 @@ def load_topic_stream(spark: SparkSession, stream: DataFrame, store_root: str, c
         def after(batch_id: int) -> None:
             store.log.write(DAILY_DELTAS, daily_revenue_delta(store, batch_id), batch_id)
     loader = star_batch_loader(store, topic_records, topic_quarantine, after)
-    run_available(stream, loader, checkpoint)
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        loader(batch, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(store)
+
+    run_available(stream, load, checkpoint)
     return store
 
 
+def _summed(deltas: DataFrame) -> DataFrame:
+    counted = [F.sum(c).alias(c) for c in ("sales", "quantity", "quantity_n", "revenue_n")]
+    return deltas.groupBy("date_key").agg(*counted, F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+
+
 def current_daily_revenue(store: StarStore) -> DataFrame:
     """Revenue per sale date over the current facts: the sum of all committed batch deltas."""
     from starloom.plans.reports import REVENUE, date_of
 
-    deltas = store.log.read(DAILY_DELTAS)
-    totals = deltas.groupBy("date_key").agg(*[F.sum(c).alias(c) for c in
-                                              ("sales", "quantity", "quantity_n", "revenue", "revenue_n")])
+    totals = _summed(store.log.read(DAILY_DELTAS, empty=DAILY_DELTA_COLUMNS))
     return totals.where(F.col("sales") > 0).select(
         date_of(F.col("date_key")).alias("full_date"), F.col("sales").cast("bigint").alias("sales"),
         F.when(F.col("quantity_n") > 0, F.col("quantity")).cast("bigint").alias("quantity"),
@@ -184,19 +205,25 @@ def current_daily_revenue(store: StarStore) -> DataFrame:
     )
 
 
-def compact(store: StarStore, target_root: str) -> StarStore:
-    """Write the store's current tables as one committed batch of a new store at ``target_root``.
+def compact(store: StarStore) -> None:
+    """Replace the store's batches by one with the current rows of all tables, in one commit.
 
-    Reads of the new store no longer grow with the number of streamed batches.
-    The rows keep their order column, so later batches can still be upserted
-    onto the compacted store. The source store is left as it is.
+    Reads then take as long as for one batch, whatever was loaded before. The rows keep their order column, so that loading goes on
+    from the same checkpoint as if nothing had happened, late records included. Quarantined records and
+    changes of daily revenue are kept too.
     """
-    target = StarStore(store.spark, target_root, "compacted")
-    committed = store.log.committed()
-    for spec in SALES_STAR:
-        target.log.write(spec.name, store.table(spec.name, keep_order=True, committed=committed), 0)
-    quarantine = store.log.read(QUARANTINE, committed=committed)
-    if quarantine is not None:
-        target.log.write(QUARANTINE, quarantine, 0)
-    target.commit(0)
-    return target
+
+    def rows(name: str) -> Callable[[Commits], DataFrame | None]:
+        return lambda commits: store.log.read(name, commits=commits)
+
+    def summed(commits: Commits) -> DataFrame | None:
+        deltas = store.log.read(DAILY_DELTAS, commits=commits)
+        return None if deltas is None else _summed(deltas)
+
+    def current(spec: TableSpec) -> Callable[[Commits], DataFrame | None]:
+        def latest_rows(commits: Commits) -> DataFrame | None:
+            stored = store.log.read(spec.name, commits=commits)
+            return None if stored is None else latest(stored, spec, keep_order=True)
+        return latest_rows
+
+    store.log.compact({spec.name: current(spec) for spec in SALES_STAR} | {QUARANTINE: rows(QUARANTINE), DAILY_DELTAS: summed})

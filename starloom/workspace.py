@@ -38,3 +38,10 @@ def reliable_checkpoint(df):
     if not sc._jsc.sc().getCheckpointDir().isDefined():
         sc.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what lies in the folder at ``path``, none if there is no such folder. Nothing is read."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return sorted(status.getPath().getName() for status in files.listStatus(place)) if files.exists(place) else []

@@ -1,17 +1,21 @@
 """Streaming loads: any batching, a stop and restart, and a full replay give the one-shot results."""
 
 import os
+import shutil
 import tempfile
+from datetime import datetime
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from starloom import jobs
+from starloom.operators.history import customer_history
+from starloom.operators.incremental import load_in_batches
 from starloom.operators.records import topic_records
 from starloom.operators.star import SALES_STAR, build_table
-from starloom.sources.topic import read_topic_stream
-from starloom.streaming import star_stream, topic_streams
+from starloom.sources.topic import read_topic, read_topic_stream
+from starloom.streaming import history_stream, star_stream, topic_streams
 from tests import model
 
 
@@ -100,14 +104,64 @@ def test_stream_daily_revenue_equals_batch(spark, odd_dir, split_topic, tmp_path
     assert _table_rows(star_stream.current_daily_revenue(replayed)) == expected
 
 
-def test_compacted_store_equals_source(spark, odd_dir, split_topic, tmp_path):
-    topic = os.path.join(split_topic, "all")
-    store = star_stream.load_topic_stream(spark, read_topic_stream(spark, topic, max_files_per_trigger=2),
-                                          str(tmp_path / "star"), str(tmp_path / "ckpt"))
-    compacted = star_stream.compact(store, str(tmp_path / "compacted"))
-    assert len(compacted.log.committed()) == 1
-    for s in SALES_STAR:
-        assert _table_rows(compacted.table(s.name)) == _table_rows(store.table(s.name)), s.name
+def test_compaction_between_batches_changes_no_table(spark, odd_dir, split_topic, tmp_path):
+    """Compacted after the first batch, after the third, twice at the end, and broken off once on the way."""
+    topic, staged, root, checkpoint = os.path.join(split_topic, "all"), tmp_path / "staged", str(tmp_path / "star"), str(tmp_path / "ckpt")
+    expected = {s.name: _table_rows(build_table(topic_records(jobs.topic(spark, odd_dir)), s)) for s in SALES_STAR}
+    staged.mkdir()
+    files = sorted(f for f in os.listdir(topic) if f.endswith(".parquet"))
+    for k, name in enumerate(reversed(files)):  # the latest records first, so that later batches bring older ones
+        shutil.copy(os.path.join(topic, name), staged / name)
+        store = star_stream.load_topic_stream(spark, read_topic_stream(spark, str(staged)), root, checkpoint, with_daily_revenue=True)
+        if k in (0, 2):
+            before = {s.name: _table_rows(store.table(s.name)) for s in SALES_STAR}
+            broken = star_stream.StarStore(spark, root, "other")
+            broken.log._write("fact_sales", store.table("fact_sales", keep_order=True).limit(1), broken.log.generation() + 1, "compacted")
+            assert _table_rows(store.table("fact_sales")) == before["fact_sales"]
+            star_stream.compact(store)
+            assert len(store.log.committed()) == 1 and store.log.is_committed(k) and not store.log.is_committed(k + 1)
+            assert {s.name: _table_rows(store.table(s.name)) for s in SALES_STAR} == before
+    for _ in range(2):
+        star_stream.compact(store)
+        assert {s.name: _table_rows(store.table(s.name)) for s in SALES_STAR} == expected
+    rejects = {(r.msg_partition, r.msg_offset, r.reason) for r in store.quarantine().collect()}
+    assert rejects == {tuple(r) for r in jobs.reject_bad_records(spark, odd_dir).collect()}
+    assert _table_rows(star_stream.current_daily_revenue(store)) == _table_rows(jobs.daily_revenue(spark, odd_dir))
+    assert _table_rows(jobs.star_compaction(spark, odd_dir)) == expected["fact_sales"]
+
+
+def test_history_stream_puts_late_records_in_their_place(spark, odd_dir, split_topic, tmp_path):
+    """The latest records come first; after every batch the stored history is that of the records read so far."""
+    topic, staged = os.path.join(split_topic, "all"), tmp_path / "staged"
+    staged.mkdir()
+    for k, name in enumerate(sorted((f for f in os.listdir(topic) if f.endswith(".parquet")), reverse=True)):
+        shutil.copy(os.path.join(topic, name), staged / name)
+        log = history_stream.load_history_stream(spark, read_topic_stream(spark, str(staged)), str(tmp_path / "history"), str(tmp_path / "ckpt"))
+        expected = _table_rows(customer_history(read_topic(spark, str(staged))))
+        assert _table_rows(history_stream.read_history(log)) == expected
+        if k == 1:
+            history_stream.compact_history(log)
+            assert _table_rows(history_stream.read_history(log)) == expected
+    assert expected == _table_rows(jobs.customer_history(spark, odd_dir))
+
+
+def test_first_batches_without_a_loadable_record(spark, tmp_path):
+    """Made-up messages, the first of which cannot be stored."""
+    columns = "msg_partition int, msg_offset bigint, msg_timestamp timestamp, msg_key string, msg_value string"
+    message = lambda k, value: (0, k, datetime(2026, 6, 1, 0, 0, k), None, value)
+    (tmp_path / "empty").mkdir()
+    load = lambda: star_stream.load_topic_stream(spark, read_topic_stream(spark, str(tmp_path / "topic")), str(tmp_path / "star"),
+                                                 str(tmp_path / "ckpt"), with_daily_revenue=True)
+    for k, (value, days) in enumerate([("{broken", 0), ("{broken", 0), ('{"id": "1", "sale_date": "1/2/2024", "sale_total_price": "3.00"}', 1)]):
+        spark.createDataFrame([message(k, value)], columns).coalesce(1).write.mode("append").parquet(str(tmp_path / "topic"))
+        assert star_stream.current_daily_revenue(load()).count() == days
+    none = star_stream.load_topic_stream(spark, read_topic_stream(spark, str(tmp_path / "empty")), str(tmp_path / "star2"),
+                                         str(tmp_path / "ckpt2"), with_daily_revenue=True)
+    assert star_stream.current_daily_revenue(none).count() == 0 == none.table("fact_sales").count()
+    star_stream.compact(none)
+    assert none.table("fact_sales").count() == 0
+    records = topic_records(spark.createDataFrame([message(0, "{broken"), message(1, '{"id": "1"}'), message(2, None)], columns))
+    assert load_in_batches(spark, records, star_stream.StarStore(spark, str(tmp_path / "steps"), "w"), 1).table("fact_sales").count() == 1
 
 
 def test_topic_monitor_with_offsets_out_of_order_and_a_restart(spark, odd_dir, tmp_path):
