@@ -2,14 +2,20 @@
 
 A page is read into blocks of text and into elements, each a run of blocks. Elements that are furniture by
 their tag or by a word in their class or id (menus, footers, adverts, forms and so on) are left out at once. Such a word does not
-count where it would cost the page its article, or where it is only part of a name (``has-sidebar``) and most of the page's text is at stake. What
-looks like content but is not, such as a notice in a plain ``div``, shows when the pages of a host are laid over each
-other: at the same path of the tree it has the same layout and the same words on page after page. A path tells elements of the same tag and
-names apart by their place among their siblings. For every path of a
-host the entropy of its layouts and of its texts is computed, relative to that of the whole page; branches that vary
-far less than their pages do are removed from each page. On few pages a branch can be the same by chance or because a text is there twice, so
+count where it would cost the page its article, or where it is only part of a name (``has-sidebar``) and most of the page's text is at
+stake; nor is a form furniture that is wrapped around the page.
+
+What looks like content but is not, such as notices and changing adverts in plain ``div``s, shows when the pages of a host are laid over each
+other. At the same path of the tree, the main text is another on every page, while the rest has few layouts and few texts that come again and
+again. A path tells elements of the same tag and names apart by their place among their siblings. For every path of a host, the entropies of its
+layouts and of its texts give how many different ones there are in effect. The more of them for each page, the more
+important the branch, and branches far less important than whole pages are removed from each page. A text's copies count by their logarithm, so one article copied to many pages
+does not make all articles look alike. Inside an article only what hardly ever changes goes, and a branch that holds half of its pages' text or more always stays.
+On few pages a branch can be the same by chance or because a text is there twice, so
 its importance is drawn toward that of a whole page, the more so the fewer pages have it and the more of their text it holds.
 
+Of what is left, the text is that of the page's ``article`` or ``main`` elements, unless there is far more text beside them.
+
 Defined cases: null or empty html gives an empty text; a page without a host, or the only one of its host, is cleaned by tags
 and names alone, and so are hosts whose pages are all alike; unclosed and cut-off markup is read as far as it goes; of repeated rows each is
 returned; other columns are ignored.
@@ -32,20 +38,24 @@ from starloom.llm.joins import join_measured
 from starloom.operators.staging import stage
 
 MIN_PAGES = 2
-PRIOR_PAGES = 2  # as many pages speak for a branch that holds all their text, fewer for a smaller one
-MIN_IMPORTANCE = 0.2
+PRIOR_PAGES = 8  # as many pages speak for a branch that holds all their text, fewer for a smaller one
+MIN_IMPORTANCE = 0.5  # of a branch, relative to whole pages
+MIN_ARTICLE_IMPORTANCE = 0.05  # of a branch inside an article
+MAIN_SHARE = 0.5  # of the pages' text, with which a branch always stays
+MIN_ARTICLE_SHARE = 1 / 3  # of a page's text; with less, its articles are teasers
 TEXT_WEIGHT = 0.9
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())
-FURNITURE_TAGS = frozenset("aside button dialog footer form head menu nav object select svg template".split()) | RAW
+FURNITURE_TAGS = frozenset("aside button dialog footer head menu nav object select svg template".split()) | RAW
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies footer "
     "login masthead menu modal nav navbar navigation newsletter notice notices popup promo related share sharing sidebar "
     "signup social sponsor sponsored subscribe widget".split())
 CONTENT_TAGS = frozenset(("article", "main"))
+PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: Elements that close an open one of the same kind.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
@@ -66,8 +76,8 @@ class Page:
         self.elements: list[tuple[int, int, int, int]] = []
         self.articles: list[tuple[int, int]] = []
         self._text: list[str] = []
-        # Elements with a furniture word: first block, end, whether the word is a whole name, whether they hold an article.
-        self._doubtful: list[tuple[int, int, bool, bool]] = []
+        # Forms and elements with a furniture word: first block, end, tag, whether the word is a whole name, whether they hold an article.
+        self._doubtful: list[tuple[int, int, str, bool, bool]] = []
         # Open elements: tag, path, child tags, first block, whether they are left out, their names if a furniture word is among them,
         # and how many children of each tag and names they have.
         self._open = [("", 0, [], 0, False, "", Counter())]
@@ -90,18 +100,19 @@ class Page:
             if path:
                 self.elements.append((path, xxh64_intdigest(" ".join(children)), first, len(self.blocks)))
             if doubtful:
-                self._doubtful.append((first, len(self.blocks), not FURNITURE_NAMES.isdisjoint(doubtful.split()),
+                self._doubtful.append((first, len(self.blocks), tag, not FURNITURE_NAMES.isdisjoint(doubtful.split()),
                                        any(start >= first for start, _ in self.articles)))
 
     def _leave_out_doubtful(self) -> None:
         """Take out the blocks of furniture by name. Comments may be articles too, but not the only ones of their page."""
         if not self._doubtful:
             return
-        elsewhere = any(all(not first <= start < end for first, end, *_ in self._doubtful) for start, _ in self.articles)
+        elsewhere = any(all(not (whole_name and first <= start < end) for first, end, _, whole_name, _ in self._doubtful) for start, _ in self.articles)
         size = [0, *accumulate(map(len, self.blocks))]
         keep = [True] * len(self.blocks)
-        for first, end, whole_name, has_article in self._doubtful:
-            if whole_name and (elsewhere or not has_article) or not (whole_name or has_article or 2 * (size[end] - size[first]) > size[-1]):
+        for first, end, tag, whole_name, has_article in self._doubtful:
+            most = 2 * (size[end] - size[first]) > size[-1] and not (tag == "form" and elsewhere)
+            if (elsewhere or not has_article) if whole_name else not (has_article or most):
                 keep[first:end] = [False] * (end - first)
         at = [0, *accumulate(keep)]
         self.blocks = [block for block, kept in zip(self.blocks, keep) if kept]
@@ -153,27 +164,32 @@ class Page:
         inside = any(x[0] in CONTENT_TAGS for x in self._open)
         left_out = parent[4] or tag in FURNITURE_TAGS or (tag == "header" and not inside)
         doubtful = not left_out and names and tag not in ("html", "body", "main") and not FURNITURE_NAMES.isdisjoint(_WORD.findall(names))
+        if tag == "form" and not left_out:
+            names, doubtful = f"{names} form", True
         if tag not in INLINE:
             parent[2].append(tag)
-        # Paragraphs and inline elements without a name of their own are part of the element around them.
-        own = names or not (tag in INLINE or tag == "p")
+        # Paragraphs, headings and inline elements without a name of their own are part of the element around them.
+        own = names or not (tag in INLINE or tag in PARAGRAPHS)
         path = 0
         if own and tag not in ("html", "body"):
             kind = f"{tag}.{names}"
-            path = xxh64_intdigest(f"{parent[1]}/{kind}/{parent[6][kind]}") >> 1
+            path = xxh64_intdigest(f"{parent[1]}/{kind}/{parent[6][kind]}") >> 2 << 1 | inside  # odd inside an article
             parent[6][kind] += 1
         if doubtful or left_out and not parent[4]:
             self._end_block()
         self._open.append((tag, path, [], len(self.blocks), left_out, names if doubtful else "", Counter()))
 
     def main_text(self, unimportant: set[int]) -> str:
-        """The blocks of the page's articles, or of all of it if it has none, without unimportant branches."""
-        keep = [not self.articles] * len(self.blocks)
-        for first, end in self.articles:
-            keep[first:end] = [True] * (end - first)
+        """The blocks of the page's articles, or of all of it if these are but a small part, without unimportant branches."""
+        keep, in_article = [True] * len(self.blocks), [False] * len(self.blocks)
         for path, _, first, end in self.elements:
             if path in unimportant:
                 keep[first:end] = [False] * (end - first)
+        for first, end in self.articles:
+            in_article[first:end] = [True] * (end - first)
+        sizes = [len(block) * kept for block, kept in zip(self.blocks, keep)]
+        if sum(size for size, inside in zip(sizes, in_article) if inside) > MIN_ARTICLE_SHARE * sum(sizes):
+            keep = [kept and inside for kept, inside in zip(keep, in_article)]
         return " ".join(block for block, kept in zip(self.blocks, keep) if kept)
 
 
@@ -212,25 +228,31 @@ def unimportant_branches(pages: DataFrame, min_pages: int = MIN_PAGES, min_impor
     known = pages.select(host(F.col("url")).alias("host"), "html").where(F.col("host").isNotNull() & F.col("html").isNotNull())
     counts = known.mapInPandas(count, "host string, path long, is_text boolean, value long, n long, share double").groupBy(
         "host", "path", "is_text", "value").agg(F.sum("n").alias("n"), F.sum("share").alias("share"))
+    weight = 1 + F.log("n")
     kinds = {"text": F.col("is_text"), "layout": ~F.col("is_text")}
     varied = counts.groupBy("host", "path").agg(
         F.sum("share").alias("share"),
         *[F.sum(F.when(kind, F.col("n"))).alias(f"{name}_n") for name, kind in kinds.items()],
-        *[F.sum(F.when(kind, F.col("n") * F.log("n"))).alias(f"{name}_s") for name, kind in kinds.items()])
+        *[F.sum(F.when(kind, weight)).alias(f"{name}_w") for name, kind in kinds.items()],
+        *[F.sum(F.when(kind, weight * F.log(weight))).alias(f"{name}_s") for name, kind in kinds.items()])
 
-    def entropy(name: str) -> Column:
-        """From 0, always the same, to 1, always different."""
-        n = F.col(f"{name}_n")
-        return (1 - F.col(f"{name}_s") / (n * F.log(n))).alias(name)
+    def variety(name: str) -> Column:
+        """From 0, always the same, to 1, always different: the exponential of the entropy is a number of different values."""
+        total = F.col(f"{name}_w")
+        entropy = F.log(total) - F.col(f"{name}_s") / total
+        return ((F.exp(entropy) - 1) / (F.col(f"{name}_n") - 1)).alias(name)
 
     # Read twice below: stored, so that pages are not parsed again.
     measured = stage(pages.sparkSession, varied.where(F.col("text_n") >= max(2, min_pages)).select(
-        "host", "path", "text_n", (PRIOR_PAGES * F.col("share") / F.col("text_n")).alias("prior_n"), entropy("text"), entropy("layout")
+        "host", "path", "text_n", (F.col("share") / F.col("text_n")).alias("share"), variety("text"), variety("layout")
     ), "style-entropies")
     whole = measured.where("path = 0").select(F.col("host").alias("_host"), F.col("text").alias("_page"))
     importance = TEXT_WEIGHT * F.col("text") + (1 - TEXT_WEIGHT) * F.col("layout")
-    drawn = (importance * F.col("text_n") + F.col("_page") * F.col("prior_n")) / (F.col("text_n") + F.col("prior_n"))
-    low = measured.where("path != 0").join(whole, F.col("host") == F.col("_host")).where(drawn < min_importance * F.col("_page"))
+    prior_n = PRIOR_PAGES * F.col("share")
+    drawn = (importance * F.col("text_n") + F.col("_page") * prior_n) / (F.col("text_n") + prior_n)
+    least = F.when(F.col("path") % 2 == 1, min(MIN_ARTICLE_IMPORTANCE, min_importance)).otherwise(min_importance)
+    low = measured.where((F.col("path") != 0) & (F.col("share") < MAIN_SHARE)).join(
+        whole, F.col("host") == F.col("_host")).where(drawn < least * F.col("_page"))
     return low.groupBy("host").agg(F.collect_list("path").alias("paths"))
 
 
