@@ -2,7 +2,7 @@
 
 Sources share a word budget by weight. No source gives more than ``MAX_REPEATS`` times what it has;
 what such sources cannot give goes to the others, again by weight. The budget is counted in blocks of
-``BLOCK_WORDS`` words, which go to sources by highest quotient (a source's target over 1, 3, 5, ...). A source's
+equally many words: ``BLOCK_WORDS``, or fewer where the smallest target would not fill ``LEAST_BLOCKS`` of these. Blocks go to sources by highest quotient (a source's target over 1, 3, 5, ...). A source's
 documents are split by a seeded hash into shards of about ``SHARD_DOCS`` documents, and its blocks go to its
 shards in the same way, so each shard knows how many whole blocks to give. Within a shard
 documents lie in seeded order and blocks are taken from the start, beginning anew if the shard must give more than it has.
@@ -21,12 +21,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.llm.joins import unused_name
 from starloom.operators.staging import stage
 
 WEIGHTS = (5, 2, 1)
 BUDGET = 1.5
 MAX_REPEATS = 2
 BLOCK_WORDS = 64
+LEAST_BLOCKS = 16
 SHARD_DOCS = 10_000
 SEED = 17
 
@@ -84,7 +86,7 @@ def apportion(parties: DataFrame, votes: str, seats: str, within: Sequence[str]
 
 def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, budget: float = BUDGET, max_repeats: float = MAX_REPEATS,
         block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
-    """(doc_id, source, size, source_size, target, taken) for every document, sizes in words.
+    """(doc_id, size, source_size, target, taken, source) for every document, sizes in words.
 
     ``taken`` is how many words of the document the mix holds, repeats counted: all of it once or more, or its
     beginning where a shard's last block ends.
@@ -93,28 +95,33 @@ def mix(docs: DataFrame, weights: Sequence[int] = WEIGHTS, budget: float = BUDGE
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 31)).alias("draw")
     sizes = stage(spark, docs.select("doc_id", "source", word_count().alias("size"), draw), "mix-sizes")
     targets = source_targets(sizes, weights, budget, max_repeats)
-    blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long")
-    sources = stage(spark, apportion(targets.withColumn("_blocks", blocks), "target", "_blocks", order=["place"]).select(
-        F.col("source").alias("_name"), "place", "source_size", "target", F.col("quota").alias("_source_quota"),
+    whole = Window.partitionBy()
+    smallest = F.floor(F.min(F.when(F.col("target") > 0, F.col("target"))).over(whole) / LEAST_BLOCKS)
+    targets = targets.withColumn("_block", F.greatest(F.lit(1), F.least(F.lit(block_words), smallest))).withColumn(
+        "_blocks", F.round(F.sum("target").over(whole) / F.col("_block")).cast("long"))
+    sources = stage(spark, apportion(targets, "target", "_blocks", order=["place"]).select(
+        F.col("source").alias("_name"), "place", "source_size", "target", "_block", F.col("quota").alias("_source_quota"),
         F.ceil(F.col("docs") / SHARD_DOCS).alias("_shards")), "mix-sources")
     placed = sizes.join(sources, F.col("source").eqNullSafe(F.col("_name"))).withColumn(
         "shard", F.floor(F.col("draw") * F.col("_shards") / (1 << 31)))
-    shards = placed.groupBy("place", "shard").agg(F.sum("size").alias("shard_size"), F.first("_source_quota").alias("_source_quota"))
+    shards = placed.groupBy("place", "shard").agg(
+        F.sum("size").alias("shard_size"), *[F.first(name).alias(name) for name in ("_source_quota", "_block")])
     quotas = apportion(shards, "shard_size", "_source_quota", ["place"], ["shard"]).select(
-        "place", "shard", "shard_size", F.least(F.col("quota") * block_words, F.floor(max_repeats * F.col("shard_size"))).alias("_give"))
+        "place", "shard", "shard_size", F.least(F.col("quota") * F.col("_block"), F.floor(max_repeats * F.col("shard_size"))).alias("_give"))
     line = Window.partitionBy("place", "shard").orderBy("draw", "doc_id")
     before = F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     rest = F.col("_give") - F.col("_passes") * F.col("shard_size")
     return placed.withColumn("_before", before).join(quotas, ["place", "shard"]).withColumn(
         "_passes", F.coalesce(F.floor(F.try_divide("_give", "shard_size")), F.lit(0))).select(
-        "doc_id", "source", "size", "source_size", "target",
-        (F.col("_passes") * F.col("size") + F.greatest(F.lit(0), F.least("size", rest - F.col("_before")))).cast("long").alias("taken"))
+        "doc_id", "size", "source_size", "target",
+        (F.col("_passes") * F.col("size") + F.greatest(F.lit(0), F.least("size", rest - F.col("_before")))).cast("long").alias("taken"), "source")
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
     """The documents of which the mix takes any words, with that number in a column ``taken``.
 
-    Rows that share a doc_id all get the largest number of any of them.
+    Rows that share a doc_id all get the largest number of any of them. A column ``taken`` of ``docs`` is replaced.
     """
-    taken = mix(docs, **options).where(F.col("taken") > 0).groupBy(F.col("doc_id").alias("_id")).agg(F.max("taken").alias("_taken"))
-    return docs.join(taken, F.col("doc_id") == F.col("_id")).drop("_id").withColumnRenamed("_taken", "taken")
+    key = unused_name(docs, "id")
+    taken = mix(docs, **options).where(F.col("taken") > 0).groupBy(F.col("doc_id").alias(key)).agg(F.max("taken").alias("taken"))
+    return docs.drop("taken").join(taken, F.col("doc_id") == F.col(key)).drop(key)
