@@ -6,7 +6,8 @@ each line's chance of being good; weighted by the lines' lengths, these add up t
 of good text, which a logistic curve turns into the chance that a reader would call the document good.
 
 The field is fitted to labelled documents, each of whose lines takes the document's label: at most
-``TRAINING_DOCS`` of them, chosen by a hash of their id.
+``TRAINING_DOCS`` of them, chosen by a hash of their id, and of each at most ``TRAINING_LINES`` lines in a row, from a place
+that a checksum of the text chooses. Scores are always those of whole texts.
 
 Defined cases: a null or empty text, or one of white space alone, counts as one empty line and gets a
 score like any other; of repeated rows each is scored; without a labelled document of either kind every
@@ -19,6 +20,7 @@ import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import exp
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRAINING_DOCS = 4000
+TRAINING_LINES = 100
 STEPS = 150
 _SETS = tuple(s.encode() for s in (string.ascii_uppercase, string.digits, "#*$%&|<>", "!?", ".,;:", "/@_=+~^\\{}[]()\"'`-"))
 N_FEATURES = 3 * (len(_SETS) + 7)
@@ -54,6 +57,16 @@ def text_features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     return features, np.array([max(1, len(line)) for line, _ in lines], float)
 
 
+def excerpt(text: bytes | None, max_lines: int) -> bytes | None:
+    """The text, or ``max_lines`` lines in a row of a longer one."""
+    lines = (text or b"").split(b"\n")
+    spare = len(lines) - max_lines
+    if spare <= 0:
+        return text
+    start = crc32(text) % (spare + 1)
+    return b"\n".join(lines[start:start + max_lines])
+
+
 @dataclass(frozen=True)
 class LineModel:
     """Feature weights for a good line, scores of the four label pairs (before, after), and the final curve."""
@@ -134,8 +147,8 @@ def fit(documents: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, step
     return LineModel(model.weights, model.pairs, float(curve[0]), float(curve[1]))
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) -> LineModel:
-    """Fit the field to ``max_docs`` of the documents that ``labels`` (doc_id, quality) names at most.
+def learn(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS, max_lines: int = TRAINING_LINES) -> LineModel:
+    """Fit the field to ``max_docs`` of the documents that ``labels`` (doc_id, quality) names at most, and ``max_lines`` lines of each.
 
     Labels are chosen before texts are read; tasks turn the chosen texts into features, and only these reach the driver.
     """
@@ -144,11 +157,12 @@ def learn(docs: DataFrame, labels: DataFrame, max_docs: int = TRAINING_DOCS) ->
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [text_features(t) for t in batch["text"]]
+            found = [text_features(excerpt(t, max_lines)) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype(str), "quality": batch["quality"],
                                 "features": [f.astype(np.float32).tobytes() for f, _ in found], "sizes": [s.tobytes() for _, s in found]})
 
-    sample = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "quality", F.col("text").cast("binary").alias("text"))
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    sample = texts.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "quality", "text")
     rows = sample.mapInPandas(features, "doc_id string, quality int, features binary, sizes binary").toPandas().sort_values(["doc_id", "features"])
     return fit([(np.frombuffer(f, np.float32).reshape(-1, N_FEATURES).astype(float), np.frombuffer(s)) for f, s in zip(rows["features"], rows["sizes"])],
                rows["quality"].to_numpy(int))
