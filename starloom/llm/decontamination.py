@@ -9,7 +9,8 @@ counts as a match. For each document and item that share seeds, the longest matc
 not yet used is marked as a tile, again and again, until none as long as a seed is left (``TILE_CHARACTERS`` for an item
 mostly in characters, since five of those are often shared by chance).
 An item counts as leaked when tiles cover enough of it. Since tiles may lie in any order, passages that
-were rearranged are found as well.
+were rearranged are found as well. An item shorter than a tile, such as a single common word, is reported wherever it stands, but costs only those
+documents their place in the corpus that consist mostly of it.
 
 Defined cases: null and empty texts match nothing; an item of one or a few words leaks into every document that
 holds these words in a row; an item_id that occurs more than once stands for each of its texts; of repeated documents each is reported once;
@@ -28,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.joins import join_measured
+from starloom.llm.joins import join_measured, unused_name
 from starloom.llm.words import run_hashes, word_hashes
 from starloom.operators.staging import stage
 
@@ -57,10 +58,10 @@ def plain_words(text: bytes | None) -> list[bytes]:
     return plain.split()
 
 
-def _least_tile(words: list[bytes]) -> int:
-    """The fewest words that a tile of an item must have."""
+def _tile_words(words: list[bytes]) -> int:
+    """The fewest words that a tile of an item must have, unless the item itself is shorter."""
     characters = sum(_UNSPACED.match(word.decode("utf-8", "replace")) is not None for word in words)
-    return min(len(words), TILE_CHARACTERS if 2 * characters > len(words) else SEED_WORDS)
+    return TILE_CHARACTERS if 2 * characters > len(words) else SEED_WORDS
 
 
 def _slots(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -70,7 +71,7 @@ def _slots(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
     """One row per item text and distinct seed: item_id, item (a number for the text), item_words,
-    least_tile, seed_words, seed, slot, places."""
+    tile_words, seed_words, seed, slot, places."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -82,18 +83,18 @@ def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
                 slots = _slots(word_hashes(words), length) if words else []
                 for at in range(len(slots)):
                     places.setdefault(b" ".join(words[at:at + length]), []).append(at)
-                least = _least_tile(words)
+                least = _tile_words(words)
                 rows += [(item_id, item, len(words), least, length, seed, slots[at[0]], at) for seed, at in places.items()]
-            yield pd.DataFrame(rows, columns=["item_id", "item", "item_words", "least_tile", "seed_words", "seed", "slot", "places"])
+            yield pd.DataFrame(rows, columns=["item_id", "item", "item_words", "tile_words", "seed_words", "seed", "slot", "places"])
 
     items = benchmark.select("item_id", F.xxhash64("item_id", "text").alias("item"), F.col("text").cast("binary").alias("text"))
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     return items.distinct().mapInPandas(
-        cut, f"item_id {id_type}, item long, item_words int, least_tile int, seed_words int, seed binary, slot long, places array<int>")
+        cut, f"item_id {id_type}, item long, item_words int, tile_words int, seed_words int, seed binary, slot long, places array<int>")
 
 
 def document_seeds(docs: DataFrame, bitmaps: dict[int, bytes]) -> DataFrame:
-    """(doc_id, place, seed) of the documents' runs whose hash is in the bitmap for their number of words.
+    """(doc_id, doc_words, place, seed) of the documents' runs whose hash is in the bitmap for their number of words.
 
     Runs shorter than ``SEED_WORDS`` are whole items, of which a document's first is enough.
     """
@@ -101,7 +102,7 @@ def document_seeds(docs: DataFrame, bitmaps: dict[int, bytes]) -> DataFrame:
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = {length: np.frombuffer(bitmap, np.uint8) for length, bitmap in bitmaps.items()}
         for batch in batches:
-            ids, places, seeds = [], [], []
+            ids, sizes, places, seeds = [], [], [], []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = plain_words(text)
                 hashes = word_hashes(words)
@@ -112,13 +113,14 @@ def document_seeds(docs: DataFrame, bitmaps: dict[int, bytes]) -> DataFrame:
                     if length < SEED_WORDS:
                         found = [(at, seed) for seed, at in {seed: at for at, seed in reversed(found)}.items()]
                     ids += [doc_id] * len(found)
+                    sizes += [len(words)] * len(found)
                     places += [at for at, _ in found]
                     seeds += [seed for _, seed in found]
-            yield pd.DataFrame({"doc_id": ids, "place": places, "seed": seeds})
+            yield pd.DataFrame({"doc_id": ids, "doc_words": sizes, "place": places, "seed": seeds})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
-        cut, f"doc_id {id_type}, place int, seed binary")
+        cut, f"doc_id {id_type}, doc_words int, place int, seed binary")
 
 
 def tiles(matches: list[tuple[int, list[int]]], seed_words: int = SEED_WORDS, least: int = SEED_WORDS) -> list[tuple[int, int, int]]:
@@ -166,7 +168,7 @@ def _tiled(matches: Column, seed_words: Column, least: Column) -> Column:
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """(doc_id, item_id, item_words, n_tiles, covered_words, coverage) where tiles cover ``min_coverage`` of the item."""
+    """(doc_id, item_id, item_words, n_tiles, covered_words, coverage, tile_words, doc_words) where tiles cover ``min_coverage`` of the item."""
     spark = docs.sparkSession
     seeds = stage(spark, benchmark_seeds(benchmark), "benchmark-seeds")
     bitmaps = {}
@@ -175,17 +177,23 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
         bits[slots.to_numpy(np.int64)] = True
         bitmaps[int(length)] = np.packbits(bits, bitorder="little").tobytes()
     shared = document_seeds(docs, bitmaps).distinct().join(seeds, "seed")
-    pairs = shared.groupBy("doc_id", "item_id", "item", "item_words", "least_tile", "seed_words").agg(
-        F.collect_list(F.struct("place", "places")).alias("matches"))
+    pairs = shared.groupBy("doc_id", "item_id", "item", "item_words", "tile_words", "seed_words").agg(
+        F.collect_list(F.struct("place", "places")).alias("matches"), F.max("doc_words").alias("doc_words"))
     # Seeds cover at most SEED_WORDS words each, so pairs with too few of them need no tiling.
     likely = pairs.where(F.size("matches") * SEED_WORDS >= min_coverage * F.col("item_words"))
-    return likely.select("doc_id", "item_id", "item_words", _tiled(F.col("matches"), F.col("seed_words"), F.col("least_tile")).alias("_t")).select(
-        "doc_id", "item_id", "item_words", "_t.*", (F.col("_t.covered_words") / F.col("item_words")).alias("coverage")
+    tiled = _tiled(F.col("matches"), F.col("seed_words"), F.least("tile_words", "item_words"))
+    return likely.select("doc_id", "item_id", "item_words", tiled.alias("_t"), "tile_words", "doc_words").select(
+        "doc_id", "item_id", "item_words", "_t.*", (F.col("_t.covered_words") / F.col("item_words")).alias("coverage"), "tile_words", "doc_words"
     ).where(F.col("coverage") >= min_coverage)
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """The documents that hold no benchmark item, with their columns unchanged."""
-    leaks = stage(docs.sparkSession, leaked_items(docs, benchmark, min_coverage).select(
-        F.col("doc_id").alias("_leaked")).distinct(), "leaked-documents")
-    return join_measured(docs, leaks, F.col("doc_id") == F.col("_leaked"), "left_anti")
+    """The documents that hold no benchmark item, with their columns unchanged.
+
+    An item shorter than a tile counts only where it is more than half of the document.
+    """
+    leaked = unused_name(docs, "leaked")
+    telling = (F.col("item_words") >= F.col("tile_words")) | (2 * F.col("covered_words") > F.col("doc_words"))
+    leaks = stage(docs.sparkSession, leaked_items(docs, benchmark, min_coverage).where(telling).select(
+        F.col("doc_id").alias(leaked)).distinct(), "leaked-documents")
+    return join_measured(docs, leaks, F.col("doc_id") == F.col(leaked), "left_anti")

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one where ``docs`` has a column of that name."""
+    while name.lower() in map(str.lower, docs.columns):
+        name = f"_{name}"
+    return name
+
+
 def join_measured(docs: DataFrame, found: DataFrame, on: str | list[str] | Column, how: str = "left",
                   max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join ``docs`` with ``found``, a stored table of short rows.

@@ -9,7 +9,7 @@ parameters come from the hosts themselves. Host verdicts are joined back to the
 
 Defined cases: a null or empty text has no words and fails; a null source is no host,
 so such a document is judged by its own text alone; of repeated rows each is judged;
-other columns pass through, whatever their names, except those that this module adds.
+other columns pass through, whatever their names.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.joins import join_measured
+from starloom.llm.joins import join_measured, unused_name
 from starloom.llm.words import WHITE_SPACE, covered, repeated, run_hashes, word_hashes
 from starloom.operators.staging import stage
 
@@ -99,7 +99,7 @@ def host_verdicts(judged: DataFrame, max_failure: float = MAX_HOST_FAILURE) -> D
 
 
 def judge_documents(docs: DataFrame, max_failure: float = MAX_HOST_FAILURE) -> DataFrame:
-    """(doc_id, source, the counts, base_failed, host_failure_rate, kept) for every document.
+    """(doc_id, the counts, base_failed, kept, source, host_failure_rate) for every document.
 
     Texts are read once; the counts are stored before they are added up by host.
     """
@@ -109,8 +109,8 @@ def judge_documents(docs: DataFrame, max_failure: float = MAX_HOST_FAILURE) -> D
         any_failed(F.col("_c")).alias("failed")), "quality-rules")
     hosts = stage(docs.sparkSession, host_verdicts(judged, max_failure), "host-verdicts")
     return join_measured(judged, hosts, "source").select(
-        "doc_id", "source", *COUNTS, "base_failed", "host_failure_rate",
-        (~F.col("base_failed") & ~F.coalesce("host_rejected", F.lit(False))).alias("kept"))
+        "doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & ~F.coalesce("host_rejected", F.lit(False))).alias("kept"),
+        "source", "host_failure_rate")
 
 
 def keep_good(docs: DataFrame, max_failure: float = MAX_HOST_FAILURE) -> DataFrame:
@@ -120,7 +120,8 @@ def keep_good(docs: DataFrame, max_failure: float = MAX_HOST_FAILURE) -> DataFra
     """
     judged = docs.select("source", text_counts(F.col("text")).alias("_c")).select("source", any_failed(F.col("_c")).alias("failed"))
     hosts = stage(docs.sparkSession, host_verdicts(judged, max_failure), "host-verdicts")
-    rejected = hosts.where("host_rejected").select(F.col("source").alias("_rejected"))
-    passed = docs.withColumn("_c", text_counts(F.col("text"))).where(
-        ~base_failed(F.col("_c.n_words"), F.col("_c.n_repeat_words"))).drop("_c")
-    return join_measured(passed, rejected, F.col("source") == F.col("_rejected"), "left_anti")
+    host, counts = unused_name(docs, "host"), unused_name(docs, "counts")
+    rejected = hosts.where("host_rejected").select(F.col("source").alias(host))
+    passed = docs.withColumn(counts, text_counts(F.col("text"))).where(
+        ~base_failed(F.col(counts)["n_words"], F.col(counts)["n_repeat_words"])).drop(counts)
+    return join_measured(passed, rejected, F.col("source") == F.col(host), "left_anti")

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from starloom.llm.joins import unused_name
 from starloom.operators.clusters import component_labels
 from starloom.operators.staging import stage
 
@@ -128,5 +129,6 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The documents without those whose group holds a smaller doc_id; columns are unchanged."""
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    copies = groups.where(F.col("doc_id") > F.col("component_id")).select(F.col("doc_id").alias("_copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    copy = unused_name(docs, "copy")
+    copies = groups.where(F.col("doc_id") > F.col("component_id")).select(F.col("doc_id").alias(copy))
+    return docs.join(copies, F.col("doc_id") == F.col(copy), "left_anti")

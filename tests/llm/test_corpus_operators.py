@@ -249,6 +249,83 @@ def test_furniture_words_do_not_cost_the_main_text(html, text):
     assert main_text.Page(html).main_text(set()) == text
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<form id=f1><input type=hidden><div>Long text of the page.</div></form>", "Long text of the page."),
+    ("<form><article>The text.</article><div>beside</div></form>", "The text."),
+    ("<article>The text.</article><form>Subscribe to a letter with a long name</form>", "The text."),
+    ("<form><article>The text.</article><div class=comments><article>no</article></div></form>", "The text."),
+    (f"<article>Teaser</article><div>{'The text. ' * 9}</div>", "Teaser" + " The text." * 9),
+])
+def test_forms_and_teasers_do_not_cost_the_main_text(html, text):
+    assert main_text.Page(html).main_text(set()) == text
+
+
+def test_changing_adverts_without_names_go(spark):
+    """Made-up pages: 120 articles, 40 of them copies of one, below 30 adverts that take turns; the article has a tag of its own or not."""
+    adverts = [prose(12) for _ in range(30)]
+    copied, articles = prose(80), [prose(80) for _ in range(120)]
+    pages = []
+    for k in range(240):
+        article = copied if k % 3 == 0 else articles[k % 120]
+        tag = "article" if k < 120 else "div"
+        pages.append((k, f"http://{tag}.example/{k}", f"<div>{adverts[k * 7 % 30]}</div><{tag}><h2>Summary</h2><p>{article}</p></{tag}>", f"Summary {article}"))
+    table = spark.createDataFrame(pages, "page_id int, url string, html string, expected string")
+    assert {r.page_id: r.text for r in main_text.main_texts(table).collect()} == {k: expected for k, _, _, expected in pages}
+
+
+def test_small_sources_meet_their_targets(spark):
+    rows = [(20 * s + k, f"s{s:02}", "w") for s in range(60) for k in range(20)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id int, source string, text string")).groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(got) == 60 and all(abs(r.taken - r.target) <= 2 for r in got)
+
+
+def test_short_items_cost_only_documents_made_of_them(spark):
+    docs = spark.createDataFrame([(1, "The cat sat on the mat"), (2, "The"), (3, "the, the dog"), (4, None)], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(1, "The")], "item_id int, text string")
+    assert {r.doc_id for r in decontamination.leaked_items(docs, benchmark).collect()} == {1, 2, 3}
+    assert {r.doc_id for r in decontamination.drop_leaked(docs, benchmark).collect()} == {1, 3, 4}
+
+
+def test_long_labelled_texts_are_learnt_from_in_part(spark):
+    long = "\n".join(f"line {k}" for k in range(1_000_000))
+    part = line_quality.excerpt(long.encode(), 100)
+    assert part.count(b"\n") == 99 and part in long.encode() and line_quality.excerpt(b"a\nb", 2) == b"a\nb" and line_quality.excerpt(None, 2) is None
+    docs = spark.createDataFrame([(1, long), (2, "### $$$ ###"), (3, None)], "doc_id int, text string")
+    model = line_quality.learn(docs, spark.createDataFrame([(1, 1), (2, 0), (3, 0)], "doc_id int, quality int"))
+    assert model.score(b"line 5\nline 6") > 0.5 > model.score(b"### $$$ ###")
+
+
+QUERIES = ("quality_scores", "languages", "repeated_passages", "near_duplicates", "benchmark_leaks", "page_texts", "secrets", "source_mix", "quality_verdicts")
+
+
+@pytest.fixture(scope="module")
+def folders(spark, odd_dir, tmp_path_factory):
+    """The odd tables three times: as they are, with further columns whose names the operators might use themselves, and without rows."""
+    root = tmp_path_factory.mktemp("tables")
+    names = ("quality", "_id", "id", "_c", "counts", "_copy", "copy", "_leaked", "leaked", "_rejected", "host", "taken", "size", "label", "paths", "draw")
+    for table in ("documents", "labels", "pages", "benchmark"):
+        rows = spark.read.parquet(f"{odd_dir}/{table}.parquet")
+        more = rows.select("*", *[F.lit("x").alias(name) for name in names if name not in rows.columns])
+        for kind, data in (("plain", rows), ("more", more), ("empty", rows.limit(0))):
+            data.write.parquet(f"{root}/{kind}/{table}.parquet")
+    return root
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_further_columns_change_nothing_and_empty_tables_give_no_rows(spark, folders, query):
+    run = getattr(queries, query)
+    plain, more, empty = (run(spark, f"{folders}/{kind}") for kind in ("plain", "more", "empty"))
+    rows = lambda result: sorted(map(repr, result.collect()))
+    assert plain.columns == more.columns == empty.columns and rows(plain) == rows(more) and rows(empty) == []
+
+
+def test_pipeline_with_further_columns_and_without_rows(spark, folders):
+    plain, more, empty = (corpus_pipeline.run(spark, f"{folders}/{kind}") for kind in ("plain", "more", "empty"))
+    rows = lambda result: sorted(map(repr, result.select(plain.columns).collect()))
+    assert {"_id", "_c", "_copy", "_leaked", "_rejected", "host"} < set(more.columns) and rows(plain) == rows(more) and rows(empty) == []
+
+
 def test_held_out_accuracy(spark, data_root):
     tables = f"{data_root}/sf0.01"
     table = lambda name: spark.read.parquet(f"{tables}/{name}.parquet")
