@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 import re
 import struct
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import lru_cache
 from uuid import uuid4
 
@@ -47,8 +47,29 @@ _WORDS = re.compile(rf"[{_BLANK}]*(?:[A-Za-z0-9]+(?=[!-/:-@\[-`{{-~])|[^{_BLANK}
 _UNSURE = re.compile("[\x1c-\x1f\u180e]").search  # white space to some libraries and none to others
 
 
+class Remembered(dict):
+    """What ``work_out`` gives for a text, kept for the first ``KEPT_WORDS`` texts."""
+
+    def __init__(self, work_out: Callable[[str], bytes]):
+        self.work_out = work_out
+
+    def __missing__(self, text: str) -> bytes:
+        found = self.work_out(text)
+        if len(self) < KEPT_WORDS:
+            self[text] = found
+        return found
+
+
+class LooseSpace(ValueError):
+    """A space that belongs to no word, since white space or nothing follows."""
+
+
 class Encoder:
-    """Texts to token ids. With a byte-level vocabulary, a word's ids are worked out once and remembered."""
+    """Texts to token ids. With a byte-level vocabulary, a word's ids are worked out once and remembered.
+
+    Such a vocabulary cuts before every space that a word follows, so most texts are taken apart at their spaces, and only pieces not seen before
+    are looked at more closely. Texts with other spaces are cut into words at once.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
@@ -56,26 +77,31 @@ class Encoder:
         first = self.tokenizer.pre_tokenizer
         self.by_words = (self.tokenizer.normalizer is None and type(first).__name__ == "ByteLevel"
                          and first.use_regex and not first.add_prefix_space)
-        self.known: dict[str, bytes] = {}
+        self.words, self.pieces = Remembered(self._whole), Remembered(self._after_space)
+
+    def _whole(self, text: str) -> bytes:
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _in_words(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, _WORDS(text)))
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _after_space(self, piece: str) -> bytes:
+        if not piece or piece[0].isspace():
+            raise LooseSpace
+        return self._in_words(f" {piece}")
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as 32-bit little-endian numbers, without an end mark."""
         for text in texts:
             if not self.by_words or _UNSURE(text):
-                yield self._encode([text])[0]
+                yield self._whole(text)
                 continue
-            words = _WORDS(text)
-            new = [word for word in set(words) if word not in self.known]
-            fresh = dict(zip(new, self._encode(new))) if new else {}
-            if len(self.known) < KEPT_WORDS:
-                self.known |= fresh
-                fresh = self.known
-            else:
-                fresh |= {word: self.known[word] for word in words if word in self.known}
-            yield b"".join(map(fresh.__getitem__, words))
+            first, *pieces = text.split(" ")
+            try:
+                yield self._in_words(first) + b"".join(map(self.pieces.__getitem__, pieces))
+            except LooseSpace:
+                yield self._in_words(text)
 
 
 @lru_cache(maxsize=1)
