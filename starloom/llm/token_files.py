@@ -60,8 +60,8 @@ class Remembered(dict):
         return found
 
 
-class LooseSpace(ValueError):
-    """A space that belongs to no word, since white space or nothing follows."""
+class Unsplittable(ValueError):
+    """The text cannot be taken apart at its spaces: one has no word after it, or there are characters that may count as white space."""
 
 
 class Encoder:
@@ -87,21 +87,20 @@ class Encoder:
         return b"".join(map(self.words.__getitem__, _WORDS(text)))
 
     def _after_space(self, piece: str) -> bytes:
-        if not piece or piece[0].isspace():
-            raise LooseSpace
+        if not piece or piece[0].isspace() or _UNSURE(piece):
+            raise Unsplittable
         return self._in_words(f" {piece}")
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as 32-bit little-endian numbers, without an end mark."""
         for text in texts:
-            if not self.by_words or _UNSURE(text):
-                yield self._whole(text)
-                continue
             first, *pieces = text.split(" ")
             try:
+                if not self.by_words or _UNSURE(first):
+                    raise Unsplittable
                 yield self._in_words(first) + b"".join(map(self.pieces.__getitem__, pieces))
-            except LooseSpace:
-                yield self._in_words(text)
+            except Unsplittable:
+                yield self._in_words(text) if self.by_words and not _UNSURE(text) else self._whole(text)
 
 
 @lru_cache(maxsize=1)
