@@ -577,3 +577,47 @@ def dimension_change_counts(spark, tables_dir):
     """Keys, changed keys and versions per dimension over the topic's loadable records."""
     _, records = staged_star(spark, tables_dir)
     return quality.dimension_change_counts(records)
+
+
+def supplier_matches(spark, tables_dir):
+    """Pairs of supplier keys whose names are equal or one typing error apart."""
+    from starloom.operators.supplier_matches import supplier_matches as matches
+    return matches(dim_supplier(spark, tables_dir))
+
+
+def distinct_customers_any_period(spark, tables_dir, summaries_dir: str | None = None):
+    """Write a summary for each sale date; returns sales and estimated customers of every period of whole months, read from these."""
+    from starloom.plans import periods
+    out = summaries_dir or new_run_dir(spark, "daily-summaries")
+    return periods.customers_between_months(periods.write_daily_summaries(_fact(spark, tables_dir), out))
+
+
+def products_bought_together(spark, tables_dir, min_customers: int = 10):
+    from starloom.plans import baskets
+    return baskets.products_bought_together(_fact(spark, tables_dir), min_customers)
+
+
+def fact_lookup_by_customer(spark, tables_dir, out_dir: str | None = None):
+    """Write a copy of the facts for lookups by customer and by date, with a report on the files that these read; returns its facts."""
+    from starloom.operators.lookup_copy import LookupCopy
+    copy = LookupCopy(spark, out_dir or new_run_dir(spark, "fact-lookup"))
+    copy.write(_fact(spark, tables_dir))
+    copy.shares_read().write.parquet(f"{copy.root}/shares_read")
+    return copy.facts()
+
+
+def revenue_as_reported(spark, tables_dir):
+    from starloom.plans import as_reported
+    return as_reported.revenue_as_reported(topic(spark, tables_dir))
+
+
+def star_masked_copy(spark, tables_dir, secret: bytes | None = None, out_dir: str | None = None):
+    """Write a copy of the loaded star without names and email addresses; returns its customers.
+
+    Copies made under one ``secret`` can be joined by ``email_ref``. Without one, a secret is drawn for this copy and forgotten.
+    """
+    import secrets
+
+    from starloom.operators import masked_copy
+    return masked_copy.write_masked_copy(staged_star(spark, tables_dir)[0], secret or secrets.token_bytes(32),
+                                         out_dir or new_run_dir(spark, "masked-star"))
