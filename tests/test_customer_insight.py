@@ -62,6 +62,14 @@ def test_product_sets_equal_counts_over_all_subsets(spark):
     assert products_bought_together(fact.limit(0)).isEmpty()
 
 
+def test_product_sets_with_a_guest_who_bought_thousands_of_common_products(spark):
+    # Made-up sales: the guest has all products, each of which two more customers bought; three sets have company.
+    sales = [(1, p) for p in range(1, 3001)] + [(10 * p + k, p) for p in range(1, 3001) for k in (0, 1)]
+    sales += [(c, p) for c in (50_001, 50_002) for p in (7, 8, 9)] + [(50_003, p) for p in (2000, 2001)]
+    got = products_bought_together(spark.createDataFrame(sales, "customer_id int, product_id int"), 3).collect()
+    assert {tuple(r.products): r.customers for r in got} == {(7, 8): 3, (7, 9): 3, (8, 9): 3, (7, 8, 9): 3}
+
+
 @pytest.mark.parametrize("which", ["odd", "sf0.01"])
 def test_any_period_from_daily_summaries(spark, data_root, which, tmp_path):
     tables = os.path.join(data_root, which)
