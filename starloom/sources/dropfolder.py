@@ -10,7 +10,8 @@ cannot do here, because it binds cells by position while files may order
 their headers differently; it runs as a small per-file helper in
 ``mapInPandas`` with Python's standard ``csv`` module. Each file is split where
 it lies: no shuffle carries a body, and what a record needs to know of its
-file follows from the file's name.
+file follows from the file's name. Spark hands the bodies over line by line, so
+that Python never holds a whole file, let alone the many of a batch.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ import io
 import sys
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -109,48 +112,61 @@ def require_files(selected: DataFrame) -> DataFrame:
     return selected
 
 
-def _rows(body: str) -> Iterator[list[str]]:
-    if body.startswith(BOM):
-        body = body[1:]
+def _lines(files: DataFrame) -> DataFrame:
+    """Each file's lines with their line ends, in order and in one task; an empty file has one empty line."""
+    modified = F.unix_micros("modified_at") if "modified_at" in files.columns else F.lit(None).cast("bigint")
+    body = F.coalesce("body", F.lit(""))
+    return files.select("file_name", modified.alias("modified"), F.posexplode(F.split(body, r"(?<=\n)")).alias("place", "line"))
+
+
+def _files(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, int, Iterator[str]]]:
+    """Name, modification time and lines of each file. The lines are read as they are asked for."""
+    def numbered() -> Iterator[tuple[int, str, int, str]]:
+        number = 0
+        for batch in batches:
+            for name, modified, place, line in zip(batch["file_name"], batch["modified"], batch["place"], batch["line"]):
+                number += place == 0
+                yield number, name, modified, line
+
+    for _, lines in groupby(numbered(), key=itemgetter(0)):
+        first = next(lines)
+        yield first[1], first[2], map(itemgetter(3), chain([first], lines))
+
+
+def _rows(lines: Iterator[str]) -> Iterator[list[str]]:
     csv.field_size_limit(2**31 - 1)  # a cell may be as long as its file
-    for row in csv.reader(io.StringIO(body, newline="")):
+    unmarked = chain([next(lines).removeprefix(BOM)], lines)
+    # A carriage return alone ends a line too.
+    for row in csv.reader(part for line in unmarked for part in io.StringIO(line, newline="")):
         if row:
             yield row
 
 
 def _split_files(batches: Iterator[pd.DataFrame], fields: tuple[str, ...] | None) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for name, modified, body in zip(batch["file_name"], batch["modified"], batch["body"]):
-            rows = _rows(body or "")
-            header = next(rows, None)
-            if header is None:
-                continue
-            last = {h: i for i, h in enumerate(header)}
-            names = list(last) if fields is None else None
-            places = [last.get(f, sys.maxsize) for f in fields or last]
-            out = []
-            for n, row in enumerate(rows, start=1):
-                cells = [row[i] if i < len(row) else None for i in places]
-                out.append((name, n, modified, names, cells, len(row), len(header)))
-                if len(out) >= _CHUNK:
-                    yield pd.DataFrame(out, columns=RECORD_SCHEMA.names)
-                    out = []
-            if out:
+    for name, modified, lines in _files(batches):
+        rows = _rows(lines)
+        header = next(rows, None)
+        if header is None:
+            continue
+        last = {h: i for i, h in enumerate(header)}
+        names = list(last) if fields is None else None
+        places = [last.get(f, sys.maxsize) for f in fields or last]
+        out = []
+        for n, row in enumerate(rows, start=1):
+            cells = [row[i] if i < len(row) else None for i in places]
+            out.append((name, n, modified, names, cells, len(row), len(header)))
+            if len(out) >= _CHUNK:
                 yield pd.DataFrame(out, columns=RECORD_SCHEMA.names)
+                out = []
+        if out:
+            yield pd.DataFrame(out, columns=RECORD_SCHEMA.names)
 
 
 def _headers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for name, body in zip(batch["file_name"], batch["body"]):
-            body = body or ""
-            has_bom = body.startswith(BOM)
-            text = body[1:] if has_bom else body
-            header = next(_rows(text), [])
-            first_line_end = text.find("\n")
-            crlf = first_line_end > 0 and text[first_line_end - 1] == "\r"
-            out.append((name, header, has_bom, crlf))
-        yield pd.DataFrame(out, columns=HEADER_SCHEMA.names)
+    for name, _, lines in _files(batches):
+        first = next(lines)
+        header = next(_rows(chain([first], lines)), [])
+        yield pd.DataFrame([(name, header, first.startswith(BOM), first.removeprefix(BOM).endswith("\r\n"))], columns=HEADER_SCHEMA.names)
 
 
 def split_records(files: DataFrame, fields: tuple[str, ...] | None = SALE_FIELDS) -> DataFrame:
@@ -160,12 +176,11 @@ def split_records(files: DataFrame, fields: tuple[str, ...] | None = SALE_FIELDS
     None it holds all cells the header names, and ``names`` those names (a repeated name keeps its last column). ``modified``
     is the file's modification time in microseconds.
     """
-    modified = F.unix_micros("modified_at") if "modified_at" in files.columns else F.lit(None).cast("bigint")
-    return files.select("file_name", modified.alias("modified"), "body").mapInPandas(partial(_split_files, fields=fields), RECORD_SCHEMA)
+    return _lines(files).mapInPandas(partial(_split_files, fields=fields), RECORD_SCHEMA)
 
 
 def file_headers(files: DataFrame) -> DataFrame:
-    return files.select("file_name", "body").mapInPandas(_headers, HEADER_SCHEMA)
+    return _lines(files).mapInPandas(_headers, HEADER_SCHEMA)
 
 
 def field_columns(empty_as_null: bool) -> list[Column]:

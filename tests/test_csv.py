@@ -89,6 +89,18 @@ def test_record_splitting_and_binding(spark):
     assert values[("MOCK_DATA (2).csv", 1)]["sale_customer_id"] == "Ünal "
 
 
+def test_files_reach_python_line_by_line(spark):
+    """Made-up files: line breaks in quotes and of each kind, an open quote at the end, and files without a record or a line."""
+    bodies = ["\ufeffid,note\r\n1,\"a\nb\r\nc\"\r\n\r\n2,x", "id\r1\r2\n3\n", "\n\nid,note\n1,\"open\n", "id\n", "", None]
+    files = _files_df(spark, [(f"MOCK_DATA ({k}).csv", body) for k, body in enumerate(bodies)])
+    batches = [dropfolder._lines(files.coalesce(1)).toPandas()]
+    assert batches[0]["line"].str.count("\n").max() == 1
+    whole = [[r for r in csv.reader(io.StringIO((b or "").removeprefix("\ufeff"), newline="")) if r] for b in bodies]
+    assert [[*dropfolder._rows(lines)] for _, _, lines in dropfolder._files(iter(batches))] == whole
+    assert {(r.file_name, r.records, r.crlf) for r in dropfolder.header_check(files).collect()} == {
+        (f"MOCK_DATA ({k}).csv", max(0, len(rows) - 1), k == 0) for k, rows in enumerate(whole)}
+
+
 def _model_messages(tables_dir):
     """Messages the producer sends for the drop folder, in send order, from Python's csv reader."""
     files = pd.read_parquet(os.path.join(tables_dir, "mock_files.parquet"))
