@@ -3,9 +3,11 @@
 Records are numbered in arrival order without a single-task window: a range
 partitioned sort spreads them over tasks, each task counts its rows, and a
 running sum over one row per task gives each task's first number. The
-numbered records are stored in one folder per batch, so that batch k (records kB
-to (k+1)B - 1) reads only its own. It is upserted onto the tables the earlier batches
-left, and its keys and foreign keys are checked.
+numbered records are stored in one folder per step of up to ``BATCHES_AT_ONCE`` batches.
+Batch k (records kB to (k+1)B - 1) is upserted onto the tables the earlier batches
+left, and its keys and foreign keys are checked. What a batch writes follows from its own
+records, so the batches of a step are written, and checked, by the same jobs; each has its own
+folder in every table and its own commit.
 """
 
 from __future__ import annotations
@@ -18,74 +20,71 @@ from pyspark.sql import functions as F
 from starloom.operators.sequences import arrival_numbers
 from starloom.operators.staging import star_columns
 from starloom.operators.star import FACT_SALES, SALES_STAR, Star
+from starloom.streaming.batchlog import BATCH_COL
 from starloom.streaming.star_stream import StarStore
 from starloom.workspace import new_run_dir
 
 DEFAULT_BATCH_RECORDS = 10_000
+BATCHES_AT_ONCE = 100
+RECORDS_AT_ONCE = 1_000_000
 
 
 class IntegrityError(RuntimeError):
     pass
 
 
-def star_violations(star: Star) -> dict[str, int]:
-    """Key and foreign-key violations of a star in two jobs.
+def star_violations(batches: Star) -> dict[str, dict[str, int]]:
+    """Key and foreign-key violations of each batch that has any, by the batch's key in ``_batch``.
 
-    Keys: the seven key columns, tagged with their table, in one grouped
-    count (a key that is null or repeated counts every row holding it).
-    Foreign keys: the fact left-joined once to each dimension's keys, with one
-    conditional count per reference.
+    One grouped count over all keys: a table's own, where one that is null or repeated counts every row holding it, and
+    those that facts refer to, which must be among their dimension's in the same batch.
     """
-    tagged = reduce(DataFrame.unionByName, [
-        star.table(spec.name).select(F.lit(spec.name).alias("t"), F.col(spec.key[0]).cast("string").alias("k"))
-        for spec in SALES_STAR
-    ])
-    per_key = tagged.groupBy("t", "k").agg(F.count(F.lit(1)).alias("n"))
-    bad_keys = per_key.groupBy("t").agg(F.sum(F.when(F.col("k").isNull() | (F.col("n") > 1), F.col("n"))).alias("v"))
-    out = {f"{r.t}.primary_key": int(r.v or 0) for r in bad_keys.collect()}
-    joined = star.fact_sales
-    checks = []
-    for col, table, key in FACT_SALES.references:
-        marker = f"_has_{table}"
-        dim = star.table(table).select(F.col(key).alias(col), F.lit(True).alias(marker)).dropDuplicates([col])
-        joined = joined.join(dim, col, "left")
-        checks.append(F.count_if(F.col(col).isNotNull() & F.col(marker).isNull()).alias(f"fact_sales.fk_{table[4:]}"))
-    checks.append(F.count_if(reduce(lambda a, b: a | b, [F.col(c).isNull() for c, _, _ in FACT_SALES.references]))
-                  .alias("fact_sales.not_null"))
-    row = joined.agg(*checks).first()
-    out.update({k: int(v) for k, v in row.asDict().items()})
+    own = [batches.table(s.name).select(BATCH_COL, F.lit(s.name).alias("t"), F.col(s.key[0]).cast("string").alias("k"), F.lit(1).alias("own"))
+           for s in SALES_STAR]
+    named = F.array(*[F.struct(F.lit(table).alias("t"), F.col(c).cast("string").alias("k")) for c, table, _ in FACT_SALES.references])
+    keys = reduce(DataFrame.unionByName, [*own, batches.fact_sales.select(BATCH_COL, F.inline(named)).withColumn("own", F.lit(0))])
+    per_key = keys.groupBy(BATCH_COL, "t", "k").agg(F.sum("own").alias("own"), F.count_if(F.col("own") == 0).alias("named"))
+    counts = per_key.groupBy(BATCH_COL, "t").agg(
+        F.sum(F.when(F.col("k").isNull() | (F.col("own") > 1), F.col("own")).otherwise(0)).alias("primary_key"),
+        F.sum(F.when(F.col("k").isNull() | (F.col("own") == 0), F.col("named")).otherwise(0)).alias("foreign_key"))
+    out: dict[str, dict[str, int]] = {}
+    for r in counts.where("primary_key > 0 OR foreign_key > 0").collect():
+        found = {f"{r.t}.primary_key": r.primary_key, f"fact_sales.fk_{r.t[4:]}": r.foreign_key}
+        out.setdefault(r[BATCH_COL], {}).update({k: v for k, v in found.items() if v})
     return out
 
 
-def check_integrity(store: StarStore, batch_id: int) -> None:
-    """Fail when a batch's rows repeat a key or lack one, or a fact names a key missing from its dimension.
+def load_in_batches(spark: SparkSession, records: DataFrame, store: StarStore,
+                    batch_records: int = DEFAULT_BATCH_RECORDS, check: bool = True) -> StarStore:
+    """Upsert typed records (with ``_order``) into ``store`` in arrival-order batches of ``batch_records``.
 
     A batch brings the dimension rows of all its facts, and a table's current rows are one per key. So the whole star
-    is sound when every batch is, and no check reads more than its batch.
+    is sound when every batch is, and no check reads more than its batches. Batches are committed in order, up to the
+    first that repeats a key or lacks one; the load fails there.
     """
-    bad = {k: v for k, v in star_violations(store.batch(batch_id)).items() if v}
-    if bad:
-        raise IntegrityError(f"star integrity violated: {bad}")
-
-
-def load_in_batches(spark: SparkSession, records: DataFrame, store: StarStore,
-                    batch_records: int = DEFAULT_BATCH_RECORDS, check: bool = True) -> StarStore:
-    """Upsert typed records (with ``_order``) into ``store`` in arrival-order batches of ``batch_records``."""
     if batch_records < 1:
         raise ValueError("batch_records must be at least 1")
+    at_once = max(1, min(BATCHES_AT_ONCE, RECORDS_AT_ONCE // batch_records))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [f"_order.{f}" for f in records.schema["_order"].dataType.fieldNames()]
     keyed = records.select(*star_columns(records)).withColumns({f"_o{i}": F.col(c) for i, c in enumerate(order)})
-    numbered = arrival_numbers(keyed, [f"_o{i}" for i in range(len(order))], partitions)
+    numbered = arrival_numbers(keyed, [f"_o{i}" for i in range(len(order))], partitions).withColumn(
+        BATCH_COL, F.floor(F.col("_n") / F.lit(batch_records)))
     path = new_run_dir(spark, "numbered-records")
-    numbered.withColumn("_batch_no", F.floor(F.col("_n") / F.lit(batch_records))).write.partitionBy("_batch_no").parquet(path)
-    numbered = spark.read.schema(f"{numbered.schema.toDDL()}, _batch_no bigint").parquet(path)
-    batches = numbered.agg(F.max("_batch_no")).first()[0]
-    for k in range(0 if batches is None else int(batches) + 1):
-        if store.log.is_committed(k):
+    numbered.withColumn("_step", F.floor(F.col(BATCH_COL) / F.lit(at_once))).write.partitionBy("_step").parquet(path)
+    numbered = spark.read.schema(f"{numbered.schema.toDDL()}, _step bigint").parquet(path)
+    last = numbered.agg(F.max(BATCH_COL)).first()[0]
+    batches = 0 if last is None else last + 1
+    for first in range(0, batches, at_once):
+        ids = [k for k in range(first, min(first + at_once, batches)) if not store.log.is_committed(k)]
+        if not ids:
             continue
-        store.write_batch(k, numbered.where(F.col("_batch_no") == F.lit(k)))
-        if check:
-            check_integrity(store, k)
-        store.commit(k)
+        rows = numbered.where((F.col("_step") == first // at_once) & F.col(BATCH_COL).isin(ids))
+        # A task takes whole batches, so that each has one file a table, unless a batch is a step of its own.
+        store.write_batches(rows.repartition(BATCH_COL) if at_once > 1 else rows)
+        broken = star_violations(store.batches(ids)) if check else {}
+        for k in ids:
+            if bad := broken.get(store.log.batch_key(k)):
+                raise IntegrityError(f"star integrity violated in batch {k}: {bad}")
+            store.commit(k)
     return store

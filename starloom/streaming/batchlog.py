@@ -3,7 +3,7 @@
 Layout under a root folder::
 
     <root>/generation-<n>/<table>/[<partition cols>=.../]_batch=<writer>-<batch id>/part-*.parquet
-    <root>/generation-<n>/_commits/_batch=<writer>-<batch id>/part-*.parquet
+    <root>/generation-<n>/_commits/_batch=<writer>-<batch id>/committed
     <root>/_generations/_generation=<n>/part-*.parquet
 
 A batch writes its tables with dynamic partition overwrite, so writing the
@@ -27,13 +27,13 @@ This is a folder layout, not a storage engine: tables are read back with ``spark
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.workspace import folder_names
+from starloom.workspace import folder_names, leave_mark
 
 BATCH_COL = "_batch"
 COMPACTED = "compacted"
@@ -69,7 +69,7 @@ class BatchLog:
     def _folder(self, generation: int) -> str:
         return f"{self.root}/generation-{generation:06d}"
 
-    def _write(self, name: str, df: DataFrame, generation: int, key: str, partition_by: tuple[str, ...] = ()) -> None:
+    def _write(self, name: str, df: DataFrame, generation: int, key: str | Column, partition_by: tuple[str, ...] = ()) -> None:
         (
             df.withColumn(BATCH_COL, F.lit(key))
             .write.mode("overwrite")
@@ -81,11 +81,16 @@ class BatchLog:
     def write(self, name: str, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
         self._write(name, df, self.generation(), self.batch_key(batch_id), partition_by)
 
-    def _marker(self) -> DataFrame:
-        return self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
+    def write_batches(self, name: str, df: DataFrame) -> None:
+        """Write the rows of several batches in one job; the column ``_batch`` holds the id of each row's batch."""
+        key = F.concat(F.lit(f"{self.writer}-"), F.lpad(F.col(BATCH_COL).cast("string"), 12, "0"))
+        self._write(name, df, self.generation(), key)
+
+    def _mark(self, generation: int, key: str) -> None:
+        leave_mark(self.spark, f"{self._folder(generation)}/_commits/{BATCH_COL}={key}/committed")
 
     def commit(self, batch_id: int) -> None:
-        self.write("_commits", self._marker(), batch_id)
+        self._mark(self.generation(), self.batch_key(batch_id))
 
     def commits(self) -> Commits:
         generation = self.generation()
@@ -123,7 +128,7 @@ class BatchLog:
             df = rows(now)
             if df is not None:
                 self._write(name, df, following, COMPACTED)
-        self._write("_commits", self._marker(), following, COMPACTED)
+        self._mark(following, COMPACTED)
         last = self._last_batches(now.generation)
         for key in now.batches:
             if key != COMPACTED:
@@ -135,24 +140,28 @@ class BatchLog:
 
     def read(self, name: str, also: int | None = None, without: int | None = None,
              keep_batch: bool = False, commits: Commits | None = None,
-             only: int | None = None, empty: str | None = None) -> DataFrame | None:
+             only: int | Collection[int] | None = None, empty: str | None = None) -> DataFrame | None:
         """Rows of committed batches of ``name``; where none was written yet, no rows with the
         columns that ``empty`` names, or None without it.
 
         ``also`` adds one uncommitted batch of this writer (the batch being
         written); ``without`` leaves one batch out (the batch being replayed);
+        ``only`` reads one or several of this writer's batches, committed or not, and no other batch's files;
         ``commits`` passes what was in force at a moment, to read several
         tables as of then.
         """
         commits = commits or self.commits()
-        keys = {self.batch_key(only)} if only is not None else set(commits.batches)
+        chosen = [only] if isinstance(only, int) else only
+        keys = set(commits.batches) if chosen is None else {self.batch_key(k) for k in chosen}
         if also is not None:
             keys.add(self.batch_key(also))
         if without is not None:
             keys.discard(self.batch_key(without))
         path = f"{self._folder(commits.generation)}/{name}"
         # Batches without rows leave no folders, only Spark's mark of success.
-        if not any("=" in found for found in folder_names(self.spark, path)):
+        folders = folder_names(self.spark, path)
+        if not any("=" in found for found in folders):
             return None if empty is None else self.spark.createDataFrame([], empty)
-        df = self.spark.read.parquet(path).where(F.col(BATCH_COL).isin(sorted(keys)))
+        places = [f"{path}/{found}" for found in folders if chosen is not None and found.removeprefix(f"{BATCH_COL}=") in keys]
+        df = self.spark.read.option("basePath", path).parquet(*places or [path]).where(F.col(BATCH_COL).isin(sorted(keys)))
         return df if keep_batch else df.drop(BATCH_COL)

@@ -11,15 +11,17 @@ record.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from starloom.concurrency import run_all
 from starloom.operators.star import DIMENSIONS, FACT_SALES, ORDER_COL, SALES_STAR, SPECS, Star, TableSpec, build_table, latest
-from starloom.streaming.batchlog import BatchLog, Commits
+from starloom.streaming.batchlog import BATCH_COL, BatchLog, Commits
 
 QUARANTINE = "quarantine"
 TOPIC_REJECTS = "msg_partition int, msg_offset bigint, msg_timestamp timestamp, reason string, msg_value string"
@@ -48,6 +50,17 @@ class StarStore:
             writes.append(lambda: self.log.write(QUARANTINE, quarantine, batch_id))
         run_all(writes)
 
+    def write_batches(self, records: DataFrame) -> None:
+        """Write several batches as ``write_batch`` would one after the other, with one job for each table.
+
+        The column ``_batch`` of ``records`` holds the id of each record's batch.
+        """
+        def of_batches(spec: TableSpec) -> TableSpec:
+            return replace(spec, key=(BATCH_COL, *spec.key), columns=((BATCH_COL, BATCH_COL, LongType()), *spec.columns))
+
+        run_all([lambda spec=spec: self.log.write_batches(spec.name, build_table(records, of_batches(spec), keep_order=True))
+                 for spec in SALES_STAR])
+
     def commit(self, batch_id: int) -> None:
         self.log.commit(batch_id)
 
@@ -65,13 +78,13 @@ class StarStore:
         commits = self.log.commits()
         return Star(**{s.name: self.table(s.name, commits=commits) for s in SALES_STAR})
 
-    def batch(self, batch_id: int) -> Star:
-        """The rows that one batch wrote, committed or not."""
-        return Star(**{s.name: self._batch_table(s, batch_id) for s in SALES_STAR})
+    def batches(self, batch_ids: Collection[int]) -> Star:
+        """The rows that these batches wrote, committed or not, each with its batch's key in ``_batch``."""
+        return Star(**{s.name: self._batch_rows(s, batch_ids) for s in SALES_STAR})
 
-    def _batch_table(self, spec: TableSpec, batch_id: int) -> DataFrame:
-        rows = self.log.read(spec.name, only=batch_id)
-        return self.spark.createDataFrame([], spec.schema()) if rows is None else rows
+    def _batch_rows(self, spec: TableSpec, batch_ids: Collection[int]) -> DataFrame:
+        rows = self.log.read(spec.name, only=batch_ids, keep_batch=True)
+        return self.spark.createDataFrame([], spec.schema().add(BATCH_COL, "string")) if rows is None else rows
 
     def quarantine(self) -> DataFrame:
         """The rejected records, each once: by position if they came from a topic, else by file and row."""

@@ -40,6 +40,12 @@ def reliable_checkpoint(df):
     return df.checkpoint()
 
 
+def leave_mark(spark: SparkSession, path: str) -> None:
+    """Make an empty file at ``path``, and the folders above it, unless it is there."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).createNewFile(place)
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """The names of what lies in the folder at ``path``, none if there is no such folder. Nothing is read."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -2,11 +2,13 @@
 
 import datetime
 import json
+from dataclasses import replace
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from starloom.operators.incremental import load_in_batches
+from starloom.operators.incremental import load_in_batches, star_violations
 from starloom.operators.merge import create_star
 from starloom.operators.records import topic_records
 from starloom.operators.star import SALES_STAR, build_table
@@ -74,6 +76,23 @@ def test_uncommitted_batch_is_invisible(spark, tmp_path):
     assert store.table("fact_sales").count() == 2
 
 
+def test_batches_of_a_step_share_their_jobs(spark, tmp_path):
+    """One job writes a table's rows of all batches, each to its own folder; faults are counted by batch. Messages are made up."""
+    topic, _ = _topic(spark, [({"id": str(k), "sale_product_id": "7", "sale_total_price": "1.00"}, k) for k in range(6)])
+    store = StarStore(spark, str(tmp_path), "w")
+    load_in_batches(spark, topic_records(topic), store, 1)
+    assert store.log.committed() == [store.log.batch_key(k) for k in range(6)]
+    for s in SALES_STAR:
+        files = [*tmp_path.glob(f"generation-*/{s.name}/_batch=*/part-*.parquet")]
+        assert len(files) == 6 and len({f.name.split("-", 2)[2] for f in files}) == 1, s.name  # names end in the job's id
+    sound = store.batches(range(6))
+    assert star_violations(sound) == {}
+    key = "w-000000000003"
+    lacking = replace(sound, dim_product=sound.dim_product.where(F.col("_batch") != key), dim_date=sound.dim_date.unionAll(
+        sound.dim_date.where(F.col("_batch") == key)))
+    assert star_violations(lacking) == {key: {"fact_sales.fk_product": 1, "dim_date.primary_key": 2}}
+
+
 def test_create_star_is_idempotent(spark, tmp_path):
     star = create_star(spark, str(tmp_path / "star"))
     for name, df in star.items():
