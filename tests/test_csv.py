@@ -220,3 +220,10 @@ def test_latest_modified_file_wins_the_stream(spark, tmp_path):
     batches = store.log.committed()
     store, facts = load()
     assert facts == [(2000007, 5)] and store.log.committed() == batches
+
+
+@pytest.mark.parametrize("job", ["csv_records"])
+def test_no_python_step_takes_a_whole_file(spark, small_dir, job):
+    plan = getattr(jobs, job)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    steps = [line for line in plan.splitlines() if "MapInPandas" in line]
+    assert steps and all("line#" in step and "body#" not in step for step in steps)
