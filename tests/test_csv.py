@@ -222,7 +222,7 @@ def test_latest_modified_file_wins_the_stream(spark, tmp_path):
     assert facts == [(2000007, 5)] and store.log.committed() == batches
 
 
-@pytest.mark.parametrize("job", ["csv_records", "json_encode", "global_sale_id"])
+@pytest.mark.parametrize("job", ["csv_records", "json_encode", "global_sale_id", "csv_header_check"])
 def test_no_python_step_takes_a_whole_file(spark, small_dir, job):
     plan = getattr(jobs, job)(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     steps = [line for line in plan.splitlines() if "MapInPandas" in line]
