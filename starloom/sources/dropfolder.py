@@ -133,7 +133,9 @@ def _files(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, int, Iterator
         yield first[1], first[2], map(itemgetter(3), chain([first], lines))
 
 
-def _rows(lines: Iterator[str]) -> Iterator[list[str]]:
+def _rows(text: str | Iterator[str]) -> Iterator[list[str]]:
+    """The rows of a file's text, given whole or as its lines."""
+    lines = iter([text]) if isinstance(text, str) else text
     csv.field_size_limit(2**31 - 1)  # a cell may be as long as its file
     unmarked = chain([next(lines).removeprefix(BOM)], lines)
     # A carriage return alone ends a line too.
