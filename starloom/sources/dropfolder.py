@@ -113,10 +113,13 @@ def require_files(selected: DataFrame) -> DataFrame:
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """Each file's lines with their line ends, in order and in one task; an empty file has one empty line."""
+    """Each file's lines with their line ends, in order and in one task; an empty file has one empty line.
+
+    A carriage return alone ends a line too, else a file that has no other line end would be one line.
+    """
     modified = F.unix_micros("modified_at") if "modified_at" in files.columns else F.lit(None).cast("bigint")
     body = F.coalesce("body", F.lit(""))
-    return files.select("file_name", modified.alias("modified"), F.posexplode(F.split(body, r"(?<=\n)")).alias("place", "line"))
+    return files.select("file_name", modified.alias("modified"), F.posexplode(F.split(body, r"(?<=\n)|(?<=\r)(?!\n)")).alias("place", "line"))
 
 
 def _files(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, int, Iterator[str]]]:
@@ -135,11 +138,9 @@ def _files(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, int, Iterator
 
 def _rows(text: str | Iterator[str]) -> Iterator[list[str]]:
     """The rows of a file's text, given whole or as its lines."""
-    lines = iter([text]) if isinstance(text, str) else text
+    lines = io.StringIO(text, newline="") if isinstance(text, str) else text
     csv.field_size_limit(2**31 - 1)  # a cell may be as long as its file
-    unmarked = chain([next(lines).removeprefix(BOM)], lines)
-    # A carriage return alone ends a line too.
-    for row in csv.reader(part for line in unmarked for part in io.StringIO(line, newline="")):
+    for row in csv.reader(chain([next(lines, "").removeprefix(BOM)], lines)):
         if row:
             yield row
 

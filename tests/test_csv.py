@@ -101,6 +101,16 @@ def test_files_reach_python_line_by_line(spark):
         (f"MOCK_DATA ({k}).csv", max(0, len(rows) - 1), k == 0) for k, rows in enumerate(whole)}
 
 
+def test_carriage_returns_alone_end_lines(spark):
+    """A made-up file with all three line ends reaches Python line by line, and its header line does not end in CR LF."""
+    files = _files_df(spark, [("MOCK_DATA (1).csv", "id,note\r1,\"a\rb\"\r\r\n2,x\n3,y\r")])
+    lines = [r.line for r in dropfolder._lines(files).orderBy("place").collect()]
+    assert lines == ["id,note\r", '1,"a\r', 'b"\r', "\r\n", "2,x\n", "3,y\r", ""]
+    assert [r.cells for r in dropfolder.split_records(files, ("id", "note")).orderBy("row_in_file").collect()] == [
+        ["1", "a\rb"], ["2", "x"], ["3", "y"]]
+    assert [(r.records, r.crlf) for r in dropfolder.header_check(files).collect()] == [(3, False)]
+
+
 def _model_messages(tables_dir):
     """Messages the producer sends for the drop folder, in send order, from Python's csv reader."""
     files = pd.read_parquet(os.path.join(tables_dir, "mock_files.parquet"))
