@@ -46,6 +46,13 @@ _BLANK = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORDS = re.compile(rf"[{_BLANK}]*(?:[A-Za-z0-9]+(?=[!-/:-@\[-`{{-~])|[^{_BLANK}]+)|[{_BLANK}]+").findall
 _UNSURE = re.compile("[\x1c-\x1f\u180e]").search  # white space to some libraries and none to others
 
+# Byte-level vocabularies never cut between these letters, nor between them and one space before. They write each byte as one character:
+# itself if it is visible, else the next one from U+0100 on.
+_LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af\u0400-\u0481"
+_ONE_WORD = re.compile(f" ?[{_LETTERS}]+").fullmatch
+_BYTES = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], map(chr, range(0x100, 0x144))))
+_WRITTEN = {c: "".join(_BYTES.get(b, chr(b)) for b in c.encode()) for c in re.findall(f"[ {_LETTERS}]", "".join(map(chr, range(0x482))))}
+
 
 class Remembered(dict):
     """What ``work_out`` gives for a text, kept for the first ``KEPT_WORDS`` texts."""
@@ -77,16 +84,28 @@ class Encoder:
         first = self.tokenizer.pre_tokenizer
         self.by_words = (self.tokenizer.normalizer is None and type(first).__name__ == "ByteLevel"
                          and first.use_regex and not first.add_prefix_space)
-        self.words, self.pieces = Remembered(self._whole), Remembered(self._after_space)
+        self.model = self.tokenizer.model
+        added = self.tokenizer.get_added_tokens_decoder().values()  # found before words are cut, so one of letters may lie in any word
+        self.letters_by_model = self.by_words and all(re.search(f"[^ {_LETTERS}]", token.content) for token in added)
+        self.words, self.pieces = Remembered(self._word), Remembered(self._after_space)
 
     def _whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
+    def _word(self, text: str) -> bytes:
+        """As ``_whole``. A word of letters goes to the vocabulary's model at once, as there is nothing to cut."""
+        if not (self.letters_by_model and _ONE_WORD(text)):
+            return self._whole(text)
+        ids = [token.id for token in self.model.tokenize("".join(map(_WRITTEN.__getitem__, text)))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _in_words(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, _WORDS(text)))
 
     def _after_space(self, piece: str) -> bytes:
+        if piece.isalpha():
+            return self._word(f" {piece}")
         if not piece or piece[0].isspace() or _UNSURE(piece):
             raise Unsplittable
         return self._in_words(f" {piece}")

@@ -28,6 +28,26 @@ def test_remembered_words_change_no_id(monkeypatch):
         assert list(token_files.Encoder(PATH).encode(texts)) == [np.array(w.ids, "<u4").tobytes() for w in whole]
 
 
+def test_words_of_letters_need_the_model_alone(monkeypatch):
+    """All letters that go to the model directly, in made-up words, give the tokenizer's own ids without a call of it."""
+    draw = random.Random(5)
+    letters = [c for c in token_files._WRITTEN if c != " "]
+    texts = [" ".join("".join(draw.choices(letters, k=draw.randint(1, 9))) for _ in range(20)) for _ in range(200)] + letters
+    encoder = token_files.Encoder(PATH)
+    monkeypatch.setattr(encoder, "_whole", None)
+    assert list(encoder.encode(texts)) == [np.array(ids(text), "<u4").tobytes() for text in texts]
+
+
+def test_added_words_are_still_found(tmp_path):
+    """A made-up vocabulary with an added token of letters, which is found inside words."""
+    own = Tokenizer.from_file(PATH)
+    own.add_tokens(["cat"])
+    own.save(f"{tmp_path}/own.json")
+    text = "the concatenated cat sat"
+    assert list(token_files.Encoder(f"{tmp_path}/own.json").encode([text])) == [
+        np.array(own.encode(text, add_special_tokens=False).ids, "<u4").tobytes()]
+
+
 @pytest.fixture(scope="module")
 def written(spark, tmp_path_factory):
     """Rows with odd texts, a null and a repeated doc_id, and the folder with their tokens."""
