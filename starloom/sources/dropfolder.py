@@ -94,7 +94,9 @@ def with_send_order(rows: DataFrame, selected: DataFrame) -> DataFrame:
     """``rows`` with send_order: the place of their file among the selected ones (1-based, code-point name order).
 
     The order is numbered over the names alone, by a distributed sort, and
-    joined to ``rows``, so the list of names never gathers in one task.
+    joined to ``rows``, so the list of names never gathers in one task. Every
+    row's file is selected; the join is an outer one because Spark then never
+    gathers ``rows`` to broadcast them, however small it takes them to be.
     """
     from starloom.operators.sequences import arrival_numbers
 
@@ -102,7 +104,7 @@ def with_send_order(rows: DataFrame, selected: DataFrame) -> DataFrame:
     partitions = int(selected.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = arrival_numbers(names, ["file_name"], partitions).select(
         "file_name", (F.col("_n") + 1).cast("int").alias("send_order"))
-    return rows.join(order, "file_name")
+    return rows.join(order, "file_name", "left")
 
 
 def require_files(selected: DataFrame) -> DataFrame:

@@ -211,6 +211,15 @@ def test_no_shuffle_carries_a_file(spark, small_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
 
+def test_send_order_never_gathers_the_records(spark):
+    """Not even where Spark takes them for less than the files' names, as it may with a well compressed drop folder."""
+    files = spark.range(1, 101).select(F.format_string("MOCK_DATA (%d).csv", "id").alias("file_name"))
+    records = spark.range(1).select(F.lit("MOCK_DATA (2).csv").alias("file_name"), F.col("id").alias("row_in_file"))
+    ordered = dropfolder.with_send_order(records, files)
+    assert "BuildLeft" not in ordered._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in ordered.collect()] == [("MOCK_DATA (2).csv", 0, 13)]
+
+
 def test_latest_modified_file_wins_the_stream(spark, tmp_path):
     """Files are made up for the test. The first by name is the last modified, by a microsecond."""
     from starloom.streaming.csv_stream import file_table_stream, load_drop_folder_stream
